@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from patlink.functions.names import pair_id
 from patlink.operators.ordering import with_position
 
-QUEUE_ORDER = [F.col("ambiguous").desc(), F.col("score").asc(), F.col("pair_id").asc()]
+def queue_order() -> list:
+    """Inspection order of a review queue: ambiguous first, then lowest score, then pair_id."""
+    return [F.col("ambiguous").desc(), F.col("score").asc(), F.col("pair_id").asc()]
 
 
 def _with_pair_id(verdicts: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def apply_review(queue: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def review_queue(queue: DataFrame) -> DataFrame:
     """Queue rows with their inspection position: ambiguous first, then lowest score."""
-    return with_position(queue, QUEUE_ORDER)
+    return with_position(queue, queue_order())
 
 
 def route_counts(matches: DataFrame) -> DataFrame:

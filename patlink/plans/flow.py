@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.functions.names import legal_form_words
+from patlink.functions.names import clean_name, legal_form_words
 from patlink.operators import dictionary as dic
 from patlink.operators import matching, panel, review
 from patlink.operators.identifiers import registry_identifiers
@@ -54,6 +54,32 @@ class LinkageFlow:
         return legal_form_words(self.tables.legal_forms)
 
     # stage 1
+    @cached_property
+    def patent_names(self) -> DataFrame:
+        """(name, n_records, key): distinct raw assignee names with rows and non-null keys."""
+        return (matching.name_counts(self.patents, "assignee_name")
+                .withColumn("key", clean_name(F.col("name"), self.forms))
+                .where(F.col("key").isNotNull()))
+
+    @cached_property
+    def patent_keys(self) -> DataFrame:
+        """(key, n_records): distinct non-null assignee keys with their patent rows."""
+        return self.patent_names.groupBy("key").agg(F.sum("n_records").cast("long").alias("n_records"))
+
+    @cached_property
+    def acquiror_names(self) -> DataFrame:
+        """(name, key): distinct raw acquiror names with non-null keys."""
+        return matching.keyed_names(self.acquirors, "acquiror_name", self.forms)
+
+    @cached_property
+    def acquiror_keys(self) -> DataFrame:
+        return self.acquiror_names.select("key").distinct()
+
+    @cached_property
+    def unmatched_keys(self) -> DataFrame:
+        """Assignee keys equal to no acquiror key, with their patent rows."""
+        return matching.unmatched_keys(self.patent_keys, self.acquiror_keys)
+
     def stage1_for(self, patents: DataFrame, tiers: list[Tier] | None = None) -> DataFrame:
         pairs = matching.match_patent_names(patents, self.acquirors, self.forms, tiers or self.tiers)
         return matching.route(pairs)

@@ -29,6 +29,21 @@ def ingest_acquirors(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("string") for c in ("gvkey", "cusip", "cik")})
 
 
+def read_acquirors(spark: SparkSession, path: str) -> DataFrame:
+    """Deal table from Parquet: required columns checked against the file, identifiers as text.
+
+    The file's own schema is checked first (a declared read schema would fill
+    a missing column with nulls instead of failing).  Identifier columns keep
+    their stored text; any non-text identifier column is refused rather than
+    cast, since a number has already lost its leading zeros.
+    """
+    df = require_columns(spark.read.parquet(path), ACQUIROR_REQUIRED, "acquirors")
+    for c in ("gvkey", "cusip", "cik"):
+        if df.schema[c].dataType.typeName() != "string":
+            raise ValueError(f"acquirors.{c} must be stored as text, found {df.schema[c].dataType.simpleString()}")
+    return df
+
+
 def read_acquirors_csv(spark: SparkSession, path: str) -> DataFrame:
     """Deal table from CSV with every column read as text (no inference), then checked."""
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -55,15 +70,19 @@ def read_patent_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def split_usable(patents: DataFrame, first: int = 1900, last: int = 2100) -> tuple[DataFrame, DataFrame]:
-    """(typed usable rows with exact copies collapsed, quarantined rows with a reason)."""
+    """(typed usable rows with exact copies collapsed, quarantined rows with a reason).
+
+    Copies are collapsed on the raw rows, before the year is typed, so rows
+    that differ only in how their year is written both stay.
+    """
     year = typed_year(F.col("patent_year"))
     reason = (F.when(is_blank(F.col("patent_id")), "no_id")
               .when(year.isNull() | ~year.between(first, last), "bad_year"))
     tagged = patents.withColumn("quarantine_reason", reason)
     usable = (tagged.where(F.col("quarantine_reason").isNull())
-              .withColumn("patent_year", year)
               .drop("quarantine_reason")
-              .distinct())
+              .distinct()
+              .withColumn("patent_year", year))
     quarantine = tagged.where(F.col("quarantine_reason").isNotNull())
     return usable, quarantine
 
