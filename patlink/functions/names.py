@@ -85,7 +85,7 @@ def sort_words(key: Column) -> Column:
 def typed_year(col: Column) -> Column:
     """Year text trimmed and read as an integer when it is digits with an optional '.0'."""
     t = F.trim(col)
-    return F.when(t.rlike(r"^[0-9]+(\.0)?$"),
+    return F.when(t.rlike(r"^[0-9]+(\.0)?\z"),
                   F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("int"))
 
 

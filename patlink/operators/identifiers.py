@@ -80,7 +80,8 @@ def registry_name_history(registry: DataFrame) -> DataFrame:
                     (F.col("last_year") == F.col("top_year")).alias("is_current")))
 
 
-_FORMATS = {"gvkey": r"^[0-9]{6}$", "cusip": r"^[A-Z0-9]{9}$", "cik": r"^[0-9]{10}$"}
+# Valid identifier formats, anchored at the very end of the text (``\z``).
+_FORMATS = {"gvkey": r"^[0-9]{6}\z", "cusip": r"^[A-Z0-9]{9}\z", "cik": r"^[0-9]{10}\z"}
 
 
 def identifier_format_check(tables: dict[str, DataFrame]) -> DataFrame:

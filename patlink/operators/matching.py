@@ -15,16 +15,28 @@ from patlink.functions.names import DEFAULT_LEGAL_FORMS, clean_name, pair_id, so
 from patlink.operators.joins import lookup_join
 from patlink.operators.names import DEFAULT_TIERS, Tier, tier_columns
 from patlink.operators.similarity_join import similarity_join
+from patlink.session import materialize
 
 MATCH_COLUMNS = ["pair_id", "source_name", "target_name", "match_type", "tier", "score",
                  "n_records", "ambiguous"]
 
 
+def keyed_name_counts(records: DataFrame, col: str, forms: Sequence[str]) -> DataFrame:
+    """(name, n_records, key) for each distinct raw value of ``col``; key null when nothing is left.
+
+    Rows are counted per raw name first (map-side partial aggregation, so a
+    name owning a third of all rows costs one row per task), then each
+    distinct name is cleaned once.  The result is checkpointed: it is the hub
+    every match join reads, and a checkpoint keeps later key filters from
+    being pushed back onto every input row.
+    """
+    counts = records.groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).cast("long").alias("n_records"))
+    return materialize(counts.withColumn("key", clean_name(F.col("name"), forms)))
+
+
 def keyed_names(names: DataFrame, col: str, forms: Sequence[str]) -> DataFrame:
     """Distinct raw names of ``col`` with their non-null keys (null keys never match)."""
-    return (names.select(F.col(col).alias("name")).distinct()
-            .withColumn("key", clean_name(F.col("name"), forms))
-            .where(F.col("key").isNotNull()))
+    return keyed_name_counts(names, col, forms).where(F.col("key").isNotNull()).select("name", "key")
 
 
 def name_counts(records: DataFrame, col: str) -> DataFrame:
@@ -88,26 +100,23 @@ def tiered_key_pairs(source_keys: DataFrame, target_keys: DataFrame,
     return pairs.join(tiered.select(F.col("key").alias("source_key"), "tier"), "source_key")
 
 
-def link_names(sources: DataFrame, targets: DataFrame, forms: Sequence[str] = DEFAULT_LEGAL_FORMS,
-               tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
+def link_names(sources: DataFrame, targets: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Raw source names linked to raw target names.
 
-    ``sources``: (name, n_records) with distinct names; ``targets``: raw target
-    names in column ``name``.  One row per linked (source_name, target_name)
-    with match_type, tier, score, n_records of the source name, ambiguous (the
-    source name has several target names) and pair_id.
+    ``sources``: (name, n_records, key) with distinct names and non-null keys;
+    ``targets``: (name, key) with distinct names and non-null keys.  One row
+    per linked (source_name, target_name) with match_type, tier, score,
+    n_records of the source name, ambiguous (the source name has several
+    target names) and pair_id.
     """
-    src = (sources.withColumn("key", clean_name(F.col("name"), forms))
-           .where(F.col("key").isNotNull()))
-    tgt = keyed_names(targets, "name", forms)
-    src_keys = src.groupBy("key").agg(F.sum("n_records").alias("n_records"))
-    tgt_keys = tgt.select("key").distinct()
+    src_keys = sources.groupBy("key").agg(F.sum("n_records").alias("n_records"))
+    tgt_keys = targets.select("key").distinct()
     key_pairs = tiered_key_pairs(src_keys, tgt_keys, tiers)
 
     expanded = (key_pairs
-                .join(src.select(F.col("key").alias("source_key"), F.col("name").alias("source_name"),
-                                 "n_records"), "source_key")
-                .join(tgt.select(F.col("key").alias("target_key"), F.col("name").alias("target_name")),
+                .join(sources.select(F.col("key").alias("source_key"), F.col("name").alias("source_name"),
+                                     "n_records"), "source_key")
+                .join(targets.select(F.col("key").alias("target_key"), F.col("name").alias("target_name")),
                       "target_key"))
     per_source = Window.partitionBy("source_name")
     return expanded.select(
@@ -129,8 +138,8 @@ def match_patent_names(patents: DataFrame, acquirors: DataFrame,
                        forms: Sequence[str] = DEFAULT_LEGAL_FORMS,
                        tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Patent assignee names linked to acquiror names (the stage-1 pairs)."""
-    return link_names(name_counts(patents, "assignee_name"),
-                      acquirors.select(F.col("acquiror_name").alias("name")), forms, tiers)
+    sources = keyed_name_counts(patents, "assignee_name", forms).where(F.col("key").isNotNull())
+    return link_names(sources, keyed_names(acquirors, "acquiror_name", forms), tiers)
 
 
 def match_registry_names(acquirors: DataFrame, registry: DataFrame,
@@ -139,9 +148,8 @@ def match_registry_names(acquirors: DataFrame, registry: DataFrame,
 
     Only the registry's name column is read.
     """
-    return link_names(name_counts(acquirors, "acquiror_name"),
-                      registry.select(F.col("conm").alias("name")), forms,
-                      [("Tier 1", 1, threshold)])
+    sources = keyed_name_counts(acquirors, "acquiror_name", forms).where(F.col("key").isNotNull())
+    return link_names(sources, keyed_names(registry, "conm", forms), [("Tier 1", 1, threshold)])
 
 
 def token_sort_pairs(source_keys: DataFrame, target_keys: DataFrame, threshold: int = 90) -> DataFrame:
@@ -163,6 +171,6 @@ def token_sort_pairs(source_keys: DataFrame, target_keys: DataFrame, threshold:
     return best_pairs(expanded).select("source_key", "target_key", "score")
 
 
-__all__ = ["MATCH_COLUMNS", "keyed_names", "name_counts", "strict_pairs", "unmatched_keys",
+__all__ = ["MATCH_COLUMNS", "keyed_name_counts", "keyed_names", "name_counts", "strict_pairs", "unmatched_keys",
            "fuzzy_pairs", "best_pairs", "tiered_key_pairs", "link_names", "route",
            "match_patent_names", "match_registry_names", "token_sort_pairs", "lookup_join"]

@@ -22,19 +22,17 @@ def clean_names(patents: DataFrame, forms: Sequence[str] = DEFAULT_LEGAL_FORMS,
             .withColumn("clean_name", clean_name(F.col(col), forms)))
 
 
-def name_frequencies(patents: DataFrame, forms: Sequence[str] = DEFAULT_LEGAL_FORMS,
-                     col: str = "assignee_name") -> DataFrame:
+def name_frequencies(keyed: DataFrame) -> DataFrame:
     """Distinct non-null keys with their row counts and number of raw spellings.
 
-    Rows are first reduced to (raw name, count) with a map-side partial
-    aggregate, so a name owning a third of all rows costs one row per task.
+    ``keyed`` holds (name, n_records, key) per distinct raw name, as
+    ``matching.keyed_name_counts`` builds it: rows were already reduced to one
+    per raw name, so a name owning a third of all rows is one row here.
     """
-    per_name = patents.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_name.withColumn("clean_name", clean_name(F.col(col), forms))
-    return (keyed.where(F.col("clean_name").isNotNull())
-            .groupBy("clean_name")
-            .agg(F.sum("n").cast("long").alias("n_records"),
-                 F.count(F.col(col)).cast("long").alias("n_spellings")))
+    return (keyed.where(F.col("key").isNotNull())
+            .groupBy(F.col("key").alias("clean_name"))
+            .agg(F.sum("n_records").cast("long").alias("n_records"),
+                 F.count(F.col("name")).cast("long").alias("n_spellings")))
 
 
 def tier_columns(n_records: Column, tiers: Sequence[Tier]) -> tuple[Column, Column]:

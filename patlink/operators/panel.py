@@ -48,6 +48,24 @@ def resolve_patents(patents: DataFrame, dictionary: DataFrame, first: int | None
             .select("patent_id", "assignee_name", "patent_year", "acquiror_name", "inventor_count"))
 
 
+def resolve_with_rows(patents: DataFrame, dictionary: DataFrame, first: int | None = 1993,
+                      last: int | None = 1997) -> DataFrame:
+    """``resolve_patents`` plus n_rows, the patent rows behind each resolved record.
+
+    One scan and one aggregation feed both the yearly counts (from the
+    records) and the alias ranking (from n_rows summed per spelling).
+    """
+    return (resolved_rows(patents, dictionary, first, last)
+            .groupBy("patent_id", "assignee_name", "patent_year", "acquiror_name")
+            .agg(F.max("inventor_count").alias("inventor_count"), F.count(F.lit(1)).alias("n_rows")))
+
+
+def alias_counts(resolved: DataFrame) -> DataFrame:
+    """(acquiror_name, assignee_name, n_records) from ``resolve_with_rows`` output."""
+    return (resolved.groupBy("acquiror_name", "assignee_name")
+            .agg(F.sum("n_rows").cast("long").alias("n_records")))
+
+
 def patent_panel(resolved: DataFrame) -> DataFrame:
     """(acquiror_name, patent_year, n_patents, n_inventors): a patent counts once per acquiror
     and year; inventors are the largest stated count per patent, null as 0."""
@@ -112,14 +130,18 @@ def pivot_years(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     return in_years.groupBy("acquiror_name").agg(*aggs)
 
 
-def rank_aliases(resolved: DataFrame) -> DataFrame:
+def rank_aliases(resolved: DataFrame, counted: bool = False) -> DataFrame:
     """Each acquiror's raw patent-side spellings with a stable position: most rows first, then name.
 
-    ``resolved`` holds one row per usable patent row (repeats included).  The
-    window sees one acquiror's distinct spellings, never its patent rows.
+    ``resolved`` holds one row per usable patent row (repeats included), or,
+    with ``counted``, the output of ``resolve_with_rows``.  The window sees one
+    acquiror's distinct spellings, never its patent rows.
     """
-    counts = (resolved.groupBy("acquiror_name", "assignee_name")
-              .agg(F.count(F.lit(1)).alias("n_records")))
+    if counted:
+        counts = alias_counts(resolved)
+    else:
+        counts = (resolved.groupBy("acquiror_name", "assignee_name")
+                  .agg(F.count(F.lit(1)).alias("n_records")))
     w = Window.partitionBy("acquiror_name").orderBy(F.col("n_records").desc(), F.col("assignee_name"))
     return counts.withColumn("position", F.row_number().over(w).cast("int"))
 

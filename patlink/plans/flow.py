@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.functions.names import clean_name, legal_form_words
+from patlink.functions.names import legal_form_words
 from patlink.operators import dictionary as dic
 from patlink.operators import matching, panel, review
 from patlink.operators.identifiers import registry_identifiers
@@ -57,8 +57,7 @@ class LinkageFlow:
     @cached_property
     def patent_names(self) -> DataFrame:
         """(name, n_records, key): distinct raw assignee names with rows and non-null keys."""
-        return (matching.name_counts(self.patents, "assignee_name")
-                .withColumn("key", clean_name(F.col("name"), self.forms))
+        return (matching.keyed_name_counts(self.patents, "assignee_name", self.forms)
                 .where(F.col("key").isNotNull()))
 
     @cached_property
@@ -81,13 +80,15 @@ class LinkageFlow:
         return matching.unmatched_keys(self.patent_keys, self.acquiror_keys)
 
     def stage1_for(self, patents: DataFrame, tiers: list[Tier] | None = None) -> DataFrame:
-        pairs = matching.match_patent_names(patents, self.acquirors, self.forms, tiers or self.tiers)
-        return matching.route(pairs)
+        """Stage-1 pairs (with route) of a subset of the patent rows."""
+        sources = (matching.keyed_name_counts(patents, "assignee_name", self.forms)
+                   .where(F.col("key").isNotNull()))
+        return matching.route(matching.link_names(sources, self.acquiror_names, tiers or self.tiers))
 
     @cached_property
     def stage1(self) -> DataFrame:
         """Stage-1 pairs with their route ('auto' or 'review')."""
-        return self.stage1_for(self.patents)
+        return matching.route(matching.link_names(self.patent_names, self.acquiror_names, self.tiers))
 
     @cached_property
     def match_decisions(self) -> DataFrame:

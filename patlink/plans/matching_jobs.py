@@ -37,14 +37,13 @@ def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct assignee keys with patent rows and number of raw spellings."""
-    fl = LinkageFlow(spark, tables_dir)
-    return names.name_frequencies(fl.patents, fl.forms)
+    return names.name_frequencies(LinkageFlow(spark, tables_dir).patent_names)
 
 
 def assign_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each assignee key with its tier under the graded tiers (busy names match loosest)."""
-    fl = LinkageFlow(spark, tables_dir)
-    return names.assign_tiers(names.name_frequencies(fl.patents, fl.forms), names.GRADED_TIERS)
+    return names.assign_tiers(names.name_frequencies(LinkageFlow(spark, tables_dir).patent_names),
+                              names.GRADED_TIERS)
 
 
 def strict_match(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,10 +91,11 @@ def statistics_table(fl: LinkageFlow, dictionary: DataFrame, years=STUDY_YEARS)
     """
     spark = fl.spark
     out = new_run_dir(spark, "aggregate")
-    rows = panel.resolved_rows(fl.patents, dictionary, min(years), max(years))
-    resolved = panel.resolve_patents(fl.patents, dictionary, min(years), max(years))
-    long_panel = store_table(panel.patent_panel(resolved), os.path.join(out, "panel"))
-    aliases = store_table(panel.collect_aliases(panel.rank_aliases(rows)), os.path.join(out, "aliases"))
+    resolved = store_table(panel.resolve_with_rows(fl.patents, dictionary, min(years), max(years)),
+                           os.path.join(out, "resolved"))
+    long_panel = panel.patent_panel(resolved)
+    aliases = store_table(panel.collect_aliases(panel.rank_aliases(resolved, counted=True)),
+                          os.path.join(out, "aliases"))
     width = panel.alias_width(aliases)
     wide = panel.pivot_years(long_panel, years)
     attached = panel.attach_statistics(fl.acquirors, wide, panel.alias_columns(aliases, width), years, width)
@@ -106,16 +107,22 @@ def statistics_table(fl: LinkageFlow, dictionary: DataFrame, years=STUDY_YEARS)
 def attach_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal rows with yearly counts and alias columns; the row count never changes."""
     fl = LinkageFlow(spark, tables_dir)
-    full = statistics_table(fl, fl.dictionary)
+    dictionary = store_table(fl.dictionary, os.path.join(new_run_dir(spark, "attach_statistics"), "dictionary"))
+    full = statistics_table(fl, dictionary)
     keep = [c for c in full.columns if c not in fl.acquirors.columns or c in ("row_id", "acquiror_name")]
     return full.select(*keep)
 
 
 def aggregate_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage 3: every deal row with yearly patent and inventor counts and alias columns."""
+    """Stage 3: every deal row with yearly patent and inventor counts and alias columns.
+
+    The dictionary is stored first, so stage 1 runs once however often the
+    statistics read it.
+    """
     fl = LinkageFlow(spark, tables_dir)
-    return store_table(statistics_table(fl, fl.dictionary), os.path.join(new_run_dir(spark, "aggregate_stage"),
-                                                                           "outcome"))
+    run = new_run_dir(spark, "aggregate_stage")
+    dictionary = store_table(fl.dictionary, os.path.join(run, "dictionary"))
+    return store_table(statistics_table(fl, dictionary), os.path.join(run, "outcome"))
 
 
 def resolution_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC timestamps (decisions and
 # loads are compared in UTC), adaptive execution for runtime re-planning and
@@ -59,3 +59,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared root, for one job run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return os.path.join(shared_root(spark), "runs", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small hub tables (distinct names with their keys) that several
+    joins read: the name cleaning then runs once per distinct name, and no
+    filter from a later join can be pushed back below the per-name
+    aggregation onto every input row.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
