@@ -63,9 +63,9 @@ def patent_year_quality(patents: DataFrame) -> DataFrame:
     y = F.col("patent_year")
     cls = (F.when(y.isNull(), "null")
            .when(F.trim(y) == "", "empty")
-           .when((y != F.trim(y)) & F.trim(y).rlike(r"^[0-9]{4}$"), "padded")
-           .when(y.rlike(r"^[0-9]{4}\.0$"), "decimal")
-           .when(y.rlike(r"^[0-9]{4}$"), "clean")
+           .when((y != F.trim(y)) & F.trim(y).rlike(r"^[0-9]{4}\z"), "padded")
+           .when(y.rlike(r"^[0-9]{4}\.0\z"), "decimal")
+           .when(y.rlike(r"^[0-9]{4}\z"), "clean")
            .otherwise("junk"))
     ty = typed_year(y)
     mismatch = ty.isNotNull() & F.col("grant_date").isNotNull() & (ty != F.year("grant_date"))

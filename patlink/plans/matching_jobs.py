@@ -18,6 +18,7 @@ from patlink.operators.components import connected_components
 from patlink.operators.ordering import top_k
 from patlink.operators.similarity_join import similarity_join
 from patlink.plans.flow import LinkageFlow
+from patlink.plans.flow_sql import FORM_PATTERN_CTE, PATENT_KEYS_CTE, clean_key_sql
 from patlink.session import new_run_dir
 from patlink.sources.ingest import require_columns
 from patlink.sources.sinks import write_report
@@ -278,3 +279,37 @@ def acquiror_name_clusters(spark: SparkSession, tables_dir: str, threshold: int
     return (labelled.join(deals, "company_key")
             .select(F.col("name").alias("acquiror_name"), F.col("key").alias("clean_name"),
                     "company_key", "n_deals"))
+
+
+# Reference SQL (DuckDB, over views named after the input tables) for the jobs
+# whose result plain SQL can state: cleaning, frequencies, tiers, strict pairs.
+CLEAN_NAMES_SQL = (
+    f"WITH {FORM_PATTERN_CTE} "
+    f"SELECT assignee_name, {clean_key_sql('assignee_name')} AS clean_name "
+    f"FROM (SELECT DISTINCT assignee_name FROM patents) d"
+)
+
+NAME_FREQUENCIES_SQL = (
+    f"WITH {PATENT_KEYS_CTE} SELECT key AS clean_name, n_records, n_spellings FROM freq"
+)
+
+ASSIGN_TIERS_SQL = (
+    f"WITH {PATENT_KEYS_CTE} "
+    f"SELECT key AS clean_name, n_records, "
+    f"CASE WHEN n_records >= 3 THEN 'Tier 1' WHEN n_records >= 2 THEN 'Tier 2' ELSE 'Tier 3' END AS tier, "
+    f"CAST(CASE WHEN n_records >= 3 THEN 90 WHEN n_records >= 2 THEN 95 END AS INTEGER) AS threshold "
+    f"FROM freq"
+)
+
+STRICT_MATCH_SQL = (
+    f"WITH {PATENT_KEYS_CTE} "
+    f"SELECT k.name AS source_name, d.name AS target_name, k.key AS clean_name, "
+    f"CAST(100.0 AS DOUBLE) AS score, CAST(k.n AS BIGINT) AS n_records "
+    f"FROM keyed k JOIN deal_keys d ON k.key = d.key"
+)
+
+UNMATCHED_NAMES_SQL = (
+    f"WITH {PATENT_KEYS_CTE} "
+    f"SELECT key AS clean_name, n_records FROM freq "
+    f"WHERE key NOT IN (SELECT key FROM deal_keys WHERE key IS NOT NULL)"
+)

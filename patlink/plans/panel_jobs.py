@@ -16,6 +16,7 @@ from patlink.operators import names, panel
 from patlink.operators.identifiers import ID_COLUMNS
 from patlink.operators.ordering import top_k
 from patlink.plans.flow import STUDY_FIRST, STUDY_LAST, STUDY_YEARS, LinkageFlow
+from patlink.plans.flow_sql import FORM_PATTERN_CTE, blank_sql, clean_key_sql, typed_year_sql
 from patlink.session import new_run_dir
 from patlink.sources.sinks import store_table
 
@@ -191,3 +192,20 @@ def top_acquirors_by_patents(spark: SparkSession, tables_dir: str, k: int = TOP_
     top = top_k(totals, [F.col("n_patents").desc(), F.col("acquiror_name").asc()], k)
     return top.select(F.col("rank").cast("int"), "acquiror_name", "n_patents",
                       F.try_divide(F.col("n_patents").cast("double"), F.lit(float(resolved_total))).alias("share"))
+
+
+# Reference SQL (DuckDB) for the row-level jobs of the patent table.
+SELECT_YEARS_SQL = (
+    f"SELECT patent_id, assignee_name, {typed_year_sql('patent_year')} AS patent_year, source_file, loaded_at "
+    f"FROM patents WHERE {typed_year_sql('patent_year')} BETWEEN 1993 AND 1997"
+)
+
+USABLE_PATENTS_SQL = (
+    f"WITH {FORM_PATTERN_CTE} "
+    f"SELECT patent_id, assignee_name, {typed_year_sql('patent_year')} AS patent_year, "
+    f"CASE WHEN {blank_sql('patent_id')} THEN 'no_id' "
+    f"WHEN {clean_key_sql('assignee_name')} IS NULL THEN 'no_name' "
+    f"WHEN {typed_year_sql('patent_year')} IS NULL THEN 'no_year' "
+    f"WHEN {typed_year_sql('patent_year')} NOT BETWEEN 1976 AND 2024 THEN 'out_of_range' END AS reason "
+    f"FROM patents"
+)

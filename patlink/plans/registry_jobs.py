@@ -96,3 +96,61 @@ def ingest_acquirors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct registry names with their row counts, scanning only the name column."""
     return registry_names(spark.read.parquet(table_path(tables_dir, "registry")))
+
+
+# Reference SQL (DuckDB) for the jobs over the deal and registry tables alone.
+REGISTRY_IDENTIFIERS_SQL = (
+    "SELECT conm, gvkey, cusip, cik, record_year, CAST(n_gvkeys AS BIGINT) AS n_gvkeys, n_gvkeys > 1 AS conflict "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY conm ORDER BY record_year DESC NULLS LAST, "
+    "gvkey DESC NULLS LAST, cusip DESC NULLS LAST, cik DESC NULLS LAST) AS rn, "
+    "count(DISTINCT gvkey) OVER (PARTITION BY conm) AS n_gvkeys FROM registry) r WHERE rn = 1"
+)
+
+REGISTRY_NAME_CONFLICTS_SQL = (
+    "WITH p AS (SELECT conm, gvkey, min(record_year) AS first_year, max(record_year) AS last_year, "
+    "CAST(count(*) AS BIGINT) AS n_rows FROM registry WHERE gvkey IS NOT NULL GROUP BY conm, gvkey) "
+    "SELECT * FROM p WHERE conm IN (SELECT conm FROM p GROUP BY conm HAVING count(*) > 1)"
+)
+
+REGISTRY_NAME_HISTORY_SQL = (
+    "WITH p AS (SELECT gvkey, conm, min(record_year) AS first_year, max(record_year) AS last_year, "
+    "CAST(count(DISTINCT record_year) AS BIGINT) AS n_years FROM registry GROUP BY gvkey, conm), "
+    "k AS (SELECT gvkey, CAST(count(DISTINCT conm) AS BIGINT) AS n_names, max(record_year) AS top "
+    "FROM registry GROUP BY gvkey) "
+    "SELECT p.gvkey, conm, first_year, last_year, n_years, n_names, last_year = top AS is_current "
+    "FROM p JOIN k ON p.gvkey = k.gvkey"
+)
+
+_FORMAT_CHECKS = {"gvkey": "[0-9]{6}", "cusip": "[A-Z0-9]{9}", "cik": "[0-9]{10}"}
+IDENTIFIER_FORMAT_CHECK_SQL = (
+    "SELECT table_name, column_name, status, CAST(count(*) AS BIGINT) AS n_values FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CASE WHEN trim({c}) = '' THEN 'blank' "
+        f"WHEN regexp_full_match({c}, '{rx}') THEN 'valid' ELSE 'invalid' END AS status "
+        f"FROM {t} WHERE {c} IS NOT NULL"
+        for t in ("acquirors", "registry") for c, rx in _FORMAT_CHECKS.items())
+    + ") v GROUP BY 1, 2, 3"
+)
+
+ACQUIROR_IDENTIFIER_CONFLICTS_SQL = (
+    "WITH e AS (SELECT DISTINCT acquiror_name, trim(gvkey) AS g FROM acquirors "
+    "WHERE acquiror_name IS NOT NULL AND gvkey IS NOT NULL AND trim(gvkey) <> ''), "
+    "known AS (SELECT DISTINCT gvkey FROM registry WHERE gvkey IS NOT NULL) "
+    "SELECT acquiror_name, CAST(count(*) AS BIGINT) AS n_gvkeys, list_sort(list(g)) AS gvkeys, "
+    "CAST(count(*) FILTER (WHERE known.gvkey IS NULL) AS BIGINT) AS unknown, "
+    "count(*) > 1 OR count(*) FILTER (WHERE known.gvkey IS NULL) > 0 AS conflict "
+    "FROM e LEFT JOIN known ON e.g = known.gvkey GROUP BY acquiror_name"
+)
+
+DUPLICATE_DEALS_SQL = (
+    "SELECT deal_id, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(row_id)) AS row_ids, "
+    "count(DISTINCT (acquiror_name, target_name, announce_date, deal_value_musd, acquiror_nation, gvkey, cusip, "
+    "cik)) = 1 AS same_content FROM acquirors GROUP BY deal_id HAVING count(*) > 1"
+)
+
+INGEST_ACQUIRORS_SQL = (
+    "SELECT row_id, deal_id, acquiror_name, target_name, announce_date, deal_value_musd, acquiror_nation, "
+    "gvkey, cusip, cik FROM acquirors"
+)
+
+INGEST_REGISTRY_NAMES_SQL = "SELECT conm, CAST(count(*) AS BIGINT) AS n_rows FROM registry GROUP BY conm"

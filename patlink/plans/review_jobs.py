@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patlink.operators import matching, review
 from patlink.operators.sampling import stratified_sample
 from patlink.plans.flow import LinkageFlow
+from patlink.plans.flow_sql import pair_id_sql
 from patlink.session import new_run_dir
 from patlink.sources.sinks import write_report
 
@@ -63,3 +64,35 @@ def audit_sample_auto_matches(spark: SparkSession, tables_dir: str, fraction: fl
     """A seeded random sample of ceil(fraction * n) auto-approved pairs from each tier."""
     auto = LinkageFlow(spark, tables_dir).stage1.where(F.col("route") == "auto").select(*matching.MATCH_COLUMNS)
     return stratified_sample(auto, "tier", "pair_id", fraction, seed)
+
+
+# Reference SQL (DuckDB) for the jobs over the decision log alone.
+_DECIDED_CTE = (
+    f"decided AS (SELECT *, coalesce(pair_id, {pair_id_sql('source_name', 'target_name')}) AS pid "
+    f"FROM review_verdicts WHERE keep IS NOT NULL), "
+    f"ranked AS (SELECT *, row_number() OVER (PARTITION BY stage, pid ORDER BY decided_at DESC, review_id DESC) "
+    f"AS rn, count(*) OVER (PARTITION BY stage, pid) AS n FROM decided)"
+)
+
+LATEST_REVIEW_DECISIONS_SQL = (
+    f"WITH {_DECIDED_CTE} "
+    f"SELECT stage, pid AS pair_id, source_name, target_name, keep, reviewer, decided_at, "
+    f"CAST(n AS BIGINT) AS n_decisions FROM ranked WHERE rn = 1"
+)
+
+REVIEWER_DISAGREEMENTS_SQL = (
+    f"WITH {_DECIDED_CTE}, "
+    f"counts AS (SELECT stage, pid, count(*) FILTER (WHERE keep) AS n_true, "
+    f"count(*) FILTER (WHERE NOT keep) AS n_false, count(DISTINCT reviewer) AS n_reviewers "
+    f"FROM decided GROUP BY stage, pid) "
+    f"SELECT c.stage, c.pid AS pair_id, CAST(n_true AS BIGINT) AS n_true, CAST(n_false AS BIGINT) AS n_false, "
+    f"CAST(n_reviewers AS BIGINT) AS n_reviewers, r.keep AS final_keep "
+    f"FROM counts c JOIN ranked r ON r.stage = c.stage AND r.pid = c.pid AND r.rn = 1 "
+    f"WHERE n_true > 0 AND n_false > 0"
+)
+
+PAIR_ID_CHECK_SQL = (
+    f"SELECT review_id, pair_id, {pair_id_sql('source_name', 'target_name')} AS expected, "
+    f"CASE WHEN pair_id IS NULL THEN 'missing' ELSE 'mismatch' END AS problem FROM review_verdicts "
+    f"WHERE pair_id IS NULL OR pair_id <> {pair_id_sql('source_name', 'target_name')}"
+)
