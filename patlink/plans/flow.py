@@ -17,6 +17,7 @@ from patlink.operators import dictionary as dic
 from patlink.operators import matching, panel, review
 from patlink.operators.identifiers import registry_identifiers
 from patlink.operators.names import DEFAULT_TIERS, Tier
+from patlink.session import materialize
 from patlink.sources.tables import Tables
 
 STUDY_FIRST, STUDY_LAST = 1993, 1997
@@ -83,12 +84,16 @@ class LinkageFlow:
         """Stage-1 pairs (with route) of a subset of the patent rows."""
         sources = (matching.keyed_name_counts(patents, "assignee_name", self.forms)
                    .where(F.col("key").isNotNull()))
-        return matching.route(matching.link_names(sources, self.acquiror_names, tiers or self.tiers))
+        return materialize(matching.route(matching.link_names(sources, self.acquiror_names, tiers or self.tiers)))
 
     @cached_property
     def stage1(self) -> DataFrame:
-        """Stage-1 pairs with their route ('auto' or 'review')."""
-        return matching.route(matching.link_names(self.patent_names, self.acquiror_names, self.tiers))
+        """Stage-1 pairs with their route ('auto' or 'review').
+
+        The pairs are few (one per linked raw name pair) and every later
+        stage reads them, so they are computed once and checkpointed.
+        """
+        return materialize(matching.route(matching.link_names(self.patent_names, self.acquiror_names, self.tiers)))
 
     @cached_property
     def match_decisions(self) -> DataFrame:
@@ -125,7 +130,8 @@ class LinkageFlow:
     # stage 4
     @cached_property
     def registry_pairs(self) -> DataFrame:
-        return matching.match_registry_names(self.acquirors, self.registry, self.forms, REGISTRY_THRESHOLD)
+        return materialize(matching.match_registry_names(self.acquirors, self.registry, self.forms,
+                                                         REGISTRY_THRESHOLD))
 
     @cached_property
     def registry_ids(self) -> DataFrame:
