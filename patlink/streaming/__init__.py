@@ -1,0 +1 @@
+"""Streaming jobs: the batch rules applied as rows and decisions arrive."""
