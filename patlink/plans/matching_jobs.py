@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patlink.functions.names import clean_name
-from patlink.operators import matching, names, review
+from patlink.operators import matching, minhash, names, review
 from patlink.operators.components import connected_components
 from patlink.operators.ordering import top_k
 from patlink.operators.similarity_join import similarity_join
@@ -281,6 +281,17 @@ def acquiror_name_clusters(spark: SparkSession, tables_dir: str, threshold: int
                     "company_key", "n_deals"))
 
 
+
+def approx_similar_names(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Assignee and acquiror keys whose word sets have Jaccard similarity of at least 0.8.
+
+    Candidates come from banded MinHash over all keys; every returned pair is
+    verified exactly.  A pair at the threshold is found with probability
+    ``minhash.recall_at(0.8)`` (above 0.999), higher pairs more surely.
+    """
+    fl = LinkageFlow(spark, tables_dir)
+    return minhash.similar_word_sets(fl.patent_keys.select("key"), fl.acquiror_keys, threshold)
+
 # Reference SQL (DuckDB, over views named after the input tables) for the jobs
 # whose result plain SQL can state: cleaning, frequencies, tiers, strict pairs.
 CLEAN_NAMES_SQL = (

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.operators import matching, review
+from patlink.operators import matching, review, review_model
+from patlink.operators.ordering import with_position
 from patlink.operators.sampling import stratified_sample
 from patlink.plans.flow import LinkageFlow
 from patlink.plans.flow_sql import pair_id_sql
@@ -66,6 +67,32 @@ def audit_sample_auto_matches(spark: SparkSession, tables_dir: str, fraction: fl
     return stratified_sample(auto, "tier", "pair_id", fraction, seed)
 
 
+
+def _held_out(pair: F.Column) -> F.Column:
+    """Pairs kept aside for checking the model: those whose id's second character is 'e' or 'f'."""
+    return F.substring(pair, 2, 1).isin("e", "f")
+
+
+def review_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """P(keep) for every reviewed stage-1 pair, from a model fitted on the pairs not held out."""
+    fl = LinkageFlow(spark, tables_dir)
+    labelled = (review.latest_decisions(fl.verdicts.where(F.col("stage") == "match"))
+                .select("pair_id", "source_name", "target_name", "keep")
+                .withColumn("held_out", _held_out(F.col("pair_id"))))
+    model = review_model.fit_keep_model(labelled.where(~F.col("held_out")), fl.forms)
+    return review_model.score_pairs(model, labelled, fl.forms).select("pair_id", "p_keep", "held_out")
+
+
+def model_prioritized_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage-1 review queue ordered by the learned chance that a pair is wrong, highest first."""
+    fl = LinkageFlow(spark, tables_dir)
+    labelled = (review.latest_decisions(fl.verdicts.where(F.col("stage") == "match"))
+                .select("source_name", "target_name", "keep"))
+    model = review_model.fit_keep_model(labelled, fl.forms)
+    queue = fl.stage1.where(F.col("route") == "review").select(*matching.MATCH_COLUMNS)
+    scored = review_model.score_pairs(model, queue, fl.forms).withColumn("p_wrong", 1.0 - F.col("p_keep"))
+    return with_position(scored.drop("p_keep"), [F.col("p_wrong").desc(), F.col("pair_id").asc()])
+
 # Reference SQL (DuckDB) for the jobs over the decision log alone.
 _DECIDED_CTE = (
     f"decided AS (SELECT *, coalesce(pair_id, {pair_id_sql('source_name', 'target_name')}) AS pid "

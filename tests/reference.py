@@ -8,6 +8,7 @@ Spark, so the Spark plans can be checked against it on small tables.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 from compare import duckdb_rows
@@ -145,3 +146,41 @@ def dictionary(stage1: list[tuple], decisions: dict) -> dict:
         if alias not in out or rank < out[alias][0]:
             out[alias] = (rank, (acq, mtype, origin, score, seq))
     return {k: v[1] for k, v in out.items()}
+
+
+def typed_year(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if re.fullmatch(r"[0-9]+(\.0)?", t):
+        return int(t.split(".")[0])
+    return None
+
+
+def aggregate(tables_dir: str, dictionary_map: dict, years=range(1993, 1998)) -> dict:
+    """row_id -> (counts..., aliases tuple) for every deal row, from a given alias -> acquiror map."""
+    _, patents = duckdb_rows(tables_dir, "SELECT patent_id, assignee_name, patent_year, inventor_count FROM patents")
+    _, deals = duckdb_rows(tables_dir, "SELECT row_id, acquiror_name FROM acquirors")
+    years = list(years)
+    inv = {}
+    alias_rows = defaultdict(lambda: defaultdict(int))
+    for pid, name, year_text, n_inv in patents:
+        y = typed_year(year_text)
+        if pid is None or pid.strip(" ") == "" or y is None or y not in years or name not in dictionary_map:
+            continue
+        acq = dictionary_map[name]
+        key = (acq, y, pid)
+        inv[key] = max(inv.get(key, 0), n_inv or 0)
+        alias_rows[acq][name] += 1
+    n_pat = defaultdict(int)
+    n_inv = defaultdict(int)
+    for (acq, y, _), v in inv.items():
+        n_pat[(acq, y)] += 1
+        n_inv[(acq, y)] += v
+    aliases = {acq: tuple(n for n, _ in sorted(c.items(), key=lambda kv: (-kv[1], kv[0])))
+               for acq, c in alias_rows.items()}
+    out = {}
+    for row_id, acq in deals:
+        out[row_id] = (tuple(n_pat[(acq, y)] for y in years) + tuple(n_inv[(acq, y)] for y in years),
+                       aliases.get(acq, ()))
+    return out
