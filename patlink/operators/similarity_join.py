@@ -36,18 +36,21 @@ def _grams(key: str) -> F.Column:
                                         lambda i: F.substring(padded, i, 3)))
 
 
-def _prefixes(keys: DataFrame, freq: DataFrame, threshold_col: str) -> DataFrame:
-    """Each key with its 3*tau+1 rarest trigrams (as (frequency, trigram) structs)."""
-    n = F.char_length("key")
-    tau = F.floor((F.lit(100) - F.col(threshold_col)) * n / F.col(threshold_col)).cast("int")
-    exploded = keys.select("key", F.explode(_grams("key")).alias("gram"))
+def _prefixes(keys: DataFrame, freq: DataFrame) -> DataFrame:
+    """(key, t, n, prefix): each key with its 3*tau+1 rarest trigrams, rarest first.
+
+    ``keys`` has distinct ``key`` values and their threshold ``t``.  Trigrams
+    are ordered globally by (frequency, trigram), the same order on both
+    sides of the join.
+    """
+    exploded = keys.select("key", "t", F.explode(_grams("key")).alias("gram"))
     ranked = lookup_join(exploded, freq, "gram")
-    per_key = ranked.groupBy("key").agg(
+    per_key = ranked.groupBy("key", "t").agg(
         F.array_sort(F.collect_list(F.struct("cnt", "gram"))).alias("grams"))
-    return (keys.join(per_key, "key")
-            .withColumn("n", n)
-            .withColumn("prefix", F.slice("grams", 1, F.lit(3) * tau + 1))
-            .drop("grams"))
+    n = F.char_length("key")
+    tau = F.floor((F.lit(100) - F.col("t")) * n / F.col("t")).cast("int")
+    return per_key.select("key", "t", n.alias("n"),
+                          F.transform(F.slice("grams", 1, F.lit(3) * tau + 1), lambda x: x["gram"]).alias("prefix"))
 
 
 def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str = "threshold",
@@ -74,11 +77,10 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
     self_join = right is None
     lkeys = left.select("key", F.col(threshold_col).cast("int").alias("t"))
     if self_join:
-        all_keys = lkeys.select("key")
-        freq = (all_keys.select(F.explode(_grams("key")).alias("gram"))
+        freq = (lkeys.select(F.explode(_grams("key")).alias("gram"))
                 .groupBy("gram").agg(F.count(F.lit(1)).alias("cnt")))
-        lp = _prefixes(lkeys, freq, "t")
-        rp = lp.select("key", "n", "prefix")
+        lp = _prefixes(lkeys, freq)
+        rp = lp
     else:
         if right_threshold is None:
             raise ValueError("right_threshold is required for a two-sided join")
@@ -86,17 +88,13 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
         all_keys = lkeys.select("key").unionByName(rkeys.select("key"))
         freq = (all_keys.select(F.explode(_grams("key")).alias("gram"))
                 .groupBy("gram").agg(F.count(F.lit(1)).alias("cnt")))
-        lp = _prefixes(lkeys, freq, "t")
-        rp = _prefixes(rkeys, freq, "t").select("key", "n", "prefix")
-
-    l_tok = lp.select(F.col("key").alias("lkey"), F.col("n").alias("ln"), "t",
-                      F.col("prefix").alias("lprefix"),
-                      F.explode("prefix").alias("tok")).select(
-        "lkey", "ln", "t", "lprefix", F.col("tok.gram").alias("lgram"))
-    r_tok = rp.select(F.col("key").alias("rkey"), F.col("n").alias("rn"),
-                      F.col("prefix").alias("rprefix"),
-                      F.explode("prefix").alias("tok")).select(
-        "rkey", "rn", "rprefix", F.col("tok.gram").alias("rgram"))
+        lp = _prefixes(lkeys, freq)
+        rp = _prefixes(rkeys, freq)
+
+    l_tok = lp.select(F.col("key").alias("lkey"), F.col("n").alias("ln"), "t", F.col("prefix").alias("lprefix"),
+                      F.posexplode("prefix").alias("lpos", "lgram"))
+    r_tok = rp.select(F.col("key").alias("rkey"), F.col("n").alias("rn"), F.col("prefix").alias("rprefix"),
+                      F.explode("prefix").alias("rgram"))
 
     shorter = F.least(F.col("ln"), F.col("rn"))
     longer = F.greatest(F.col("ln"), F.col("rn"))
@@ -104,8 +102,9 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
     joined = l_tok.join(r_tok, on=cond, how="inner")
     if self_join:
         joined = joined.where(F.col("lkey") < F.col("rkey"))
-    first_common = F.element_at(F.array_intersect("lprefix", "rprefix"), 1).getField("gram")
-    candidates = joined.where(first_common == F.col("lgram"))
+    # Keep a pair only at its first common trigram: no trigram before this one
+    # in the left prefix occurs in the right prefix.
+    candidates = joined.where(~F.arrays_overlap(F.slice("lprefix", 1, F.col("lpos")), F.col("rprefix")))
 
     bound = max_edits(longer, F.col("t"))
     scored = candidates.select(

@@ -19,7 +19,7 @@ from patlink.operators.ordering import top_k
 from patlink.operators.similarity_join import similarity_join
 from patlink.plans.flow import LinkageFlow
 from patlink.plans.flow_sql import FORM_PATTERN_CTE, PATENT_KEYS_CTE, clean_key_sql
-from patlink.session import new_run_dir
+from patlink.session import materialize, new_run_dir
 from patlink.sources.ingest import require_columns
 from patlink.sources.sinks import write_report
 
@@ -224,9 +224,9 @@ def best_scores(fl: LinkageFlow, cascade=SCORE_CASCADE) -> DataFrame:
     found = []
     for t in cascade:
         pairs = matching.fuzzy_pairs(remaining, fl.acquiror_keys, t)
-        best = pairs.groupBy(F.col("source_key").alias("key")).agg(F.max("score").alias("best"))
+        best = materialize(pairs.groupBy(F.col("source_key").alias("key")).agg(F.max("score").alias("best")))
         found.append(best)
-        remaining = remaining.join(best.select("key"), "key", "left_anti")
+        remaining = materialize(remaining.join(best.select("key"), "key", "left_anti"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
