@@ -12,10 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def longer_length(a: Column, b: Column) -> Column:
-    return F.greatest(F.char_length(a), F.char_length(b))
-
-
 def edit_score(distance: Column, longer: Column) -> Column:
     return (F.lit(100.0) * (longer - distance) / longer).cast("double")
 

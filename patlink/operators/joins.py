@@ -1,36 +1,17 @@
-"""Join helpers that broadcast only behind a size check.
-
-A lookup side (a dictionary, a trigram table) is broadcast only once its size
-is known.  Two checks are available:
-
-* ``lookup_join`` leaves the decision to adaptive execution: the lookup side
-  is shuffled first, its measured size is compared with
-  ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and the join becomes a
-  broadcast join only below it.  Above it the join stays a sort-merge join
-  whose skewed partitions (one assignee may own a third of all patent rows)
-  adaptive execution splits.  No extra job runs.
-* ``checked_broadcast`` counts at most ``max_rows + 1`` rows first, for
-  callers that must decide before planning.
+"""Lookup joins whose broadcast is decided on measured sizes.
+
+A lookup side (a dictionary, a trigram table) is joined without a forced
+broadcast hint.  Adaptive execution shuffles it first, compares its measured
+size with ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and turns the join
+into a broadcast join only below it.  Above it the join stays a sort-merge
+join whose skewed partitions (one assignee may own a third of all patent
+rows) adaptive execution splits.  The size check is the measurement itself,
+so nothing that grows with the data is ever broadcast unchecked.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which checked_broadcast broadcasts.  A lookup row is well under
-# 1 KiB, so this keeps a broadcast below a few hundred MiB.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when a bounded count proves it small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str] | Column,

@@ -88,11 +88,6 @@ def token_sort_match(spark: SparkSession, tables_dir: str, threshold: int = FUZZ
     return matching.token_sort_pairs(fl.unmatched_keys, fl.acquiror_keys, threshold)
 
 
-def match_stage_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage-1 pairs with their route, as a lazy plan (no files written)."""
-    return LinkageFlow(spark, tables_dir).stage1
-
-
 def write_match_stage(stage1: DataFrame, out_dir: str) -> DataFrame:
     """Write stage 1's outputs under ``out_dir`` and return the stored pairs.
 

@@ -29,6 +29,16 @@ def readable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_writer(df: DataFrame):
+    """A header CSV writer that keeps text as it is: no trimming of leading or trailing spaces.
+
+    CSV has one spelling for an empty string and a null, so empty text reads
+    back as null; the typed Parquet copy beside a report keeps the difference.
+    """
+    return (df.write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE,
                  sort_cols: list | None = None) -> str:
     """Write ``df`` as a header CSV file set (readable) beside an unedited Parquet copy.
@@ -41,7 +51,7 @@ def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_
     df.write.mode("errorifexists").parquet(typed_path)
     typed = df.sparkSession.read.parquet(typed_path)
     out = typed.orderBy(*sort_cols) if sort_cols else typed
-    (readable(out).write.mode("errorifexists").option("header", True)
+    (csv_writer(readable(out)).mode("errorifexists")
      .option("maxRecordsPerFile", int(rows_per_file)).csv(os.path.join(path, "readable")))
     return path
 
