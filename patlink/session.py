@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC timestamps (decisions and
 # loads are compared in UTC), adaptive execution for runtime re-planning and
-# skew splitting, and no web UI.
+# skew splitting, and no web UI.  The name tables are small in bytes but costly
+# per row (trigrams, sorting, edit distances), so coalescing may shrink a
+# shuffle only down to 16 KiB partitions; large shuffles keep their advisory
+# partition size.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
