@@ -96,3 +96,19 @@ def pair_id_check(verdicts: DataFrame) -> DataFrame:
     return (verdicts.select("review_id", "pair_id", expected.alias("expected"))
             .where(F.col("pair_id").isNull() | (F.col("pair_id") != F.col("expected")))
             .withColumn("problem", F.when(F.col("pair_id").isNull(), "missing").otherwise("mismatch")))
+
+
+def apply_reviewed_file(queue: DataFrame, kept_ids: DataFrame) -> DataFrame:
+    """Queue rows marked 'accepted' when a reviewer left them in the edited file, else 'rejected'.
+
+    ``kept_ids`` holds the pair_id column of the rows left in the file.  An
+    id that is not in the queue means the file belongs to another queue and
+    is refused.  An empty file (header only) rejects every pair.
+    """
+    unknown = kept_ids.join(queue.select("pair_id"), "pair_id", "left_anti")
+    if unknown.limit(1).count() > 0:
+        raise ValueError("the reviewed file holds pair ids that are not in this queue")
+    kept = kept_ids.select("pair_id").distinct().withColumn("_kept", F.lit(True))
+    return (queue.join(kept, "pair_id", "left")
+            .withColumn("outcome", F.when(F.col("_kept"), "accepted").otherwise("rejected"))
+            .drop("_kept"))

@@ -55,3 +55,19 @@ def test_report_round_trip_and_reviewed_ids(spark, tmp_path):
     edited = str(tmp_path / "edited")
     spark.createDataFrame([(r.pair_id,) for r in kept], "pair_id string").write.option("header", True).csv(edited)
     assert {r.pair_id for r in read_reviewed(spark, edited).collect()} == {r.pair_id for r in kept}
+
+
+def test_reviewed_file_splits_the_queue(spark, tmp_path):
+    from patlink.operators.review import apply_reviewed_file
+
+    queue = LinkageFlow(spark, ODD).stage1.where("route = 'review'")
+    ids = sorted(r.pair_id for r in queue.select("pair_id").collect())
+    kept = spark.createDataFrame([(p,) for p in ids[::3]], "pair_id string")
+    outcome = {r.pair_id: r.outcome for r in apply_reviewed_file(queue, kept).collect()}
+    assert outcome == {p: ("accepted" if i % 3 == 0 else "rejected") for i, p in enumerate(ids)}
+    empty = spark.createDataFrame([], "pair_id string")
+    assert {r.outcome for r in apply_reviewed_file(queue, empty).collect()} == {"rejected"}
+    # an id from some other queue, made up for the test
+    stray = spark.createDataFrame([("p" + "0" * 32,)], "pair_id string")
+    with pytest.raises(ValueError):
+        apply_reviewed_file(queue, stray)
