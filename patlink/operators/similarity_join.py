@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patlink.functions.similarity import bounded_distance, edit_score, max_edits, passes
+from patlink.functions.similarity import bounded_distance, edit_score, max_edits
 from patlink.operators.joins import lookup_join
 
 MIN_THRESHOLD = 67
@@ -98,19 +98,21 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
 
     shorter = F.least(F.col("ln"), F.col("rn"))
     longer = F.greatest(F.col("ln"), F.col("rn"))
-    cond = (F.col("lgram") == F.col("rgram")) & (F.lit(100) * shorter >= F.col("t") * longer)
-    joined = l_tok.join(r_tok, on=cond, how="inner")
+    length_ok = F.lit(100) * shorter >= F.col("t") * longer
+    joined = l_tok.join(r_tok, on=(F.col("lgram") == F.col("rgram")) & length_ok, how="inner")
     if self_join:
         joined = joined.where(F.col("lkey") < F.col("rkey"))
-    # Keep a pair only at its first common trigram: no trigram before this one
-    # in the left prefix occurs in the right prefix.
-    candidates = joined.where(~F.arrays_overlap(F.slice("lprefix", 1, F.col("lpos")), F.col("rprefix")))
-
+    # A pair meets once per common prefix trigram; keep it only at its first:
+    # no trigram before this one in the left prefix occurs in the right prefix.
+    first_meeting = ~F.arrays_overlap(F.slice("lprefix", 1, F.col("lpos")), F.col("rprefix"))
+    # The optimizer merges the checks below into the join condition; guarding
+    # the edit distance with the cheap checks keeps it from running on pairs
+    # that fail them.  With the bound set to the most edits that still pass,
+    # the bounded distance is -1 exactly when the pair fails the threshold.
     bound = max_edits(longer, F.col("t"))
-    scored = candidates.select(
-        F.col("lkey").alias("source_key"), F.col("rkey").alias("target_key"), "t",
-        longer.alias("L"),
-        bounded_distance(F.col("lkey"), F.col("rkey"), bound).alias("distance"))
-    return (scored.where(passes(F.col("distance"), F.col("L"), F.col("t")))
+    distance = F.when(length_ok & first_meeting, bounded_distance(F.col("lkey"), F.col("rkey"), bound))
+    scored = joined.select(F.col("lkey").alias("source_key"), F.col("rkey").alias("target_key"),
+                           longer.alias("L"), distance.alias("distance"))
+    return (scored.where(F.col("distance") >= 0)
             .select("source_key", "target_key", F.col("distance").cast("int").alias("distance"),
                     edit_score(F.col("distance"), F.col("L")).alias("score")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patlink.functions.names import clean_name
+from patlink.functions.similarity import passes
 from patlink.operators import matching, minhash, names, review
 from patlink.operators.components import connected_components
 from patlink.operators.ordering import top_k
@@ -179,7 +180,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = (fuzzy_key_pairs(fl, lowest)
              .withColumn("L", F.greatest(F.char_length("source_key"), F.char_length("target_key"))))
     swept = (pairs.withColumn("threshold", F.explode(F.array(*[F.lit(t) for t in SWEEP_THRESHOLDS])))
-             .where(F.lit(100) * F.col("distance") <= (F.lit(100) - F.col("threshold")) * F.col("L")))
+             .where(passes(F.col("distance"), F.col("L"), F.col("threshold"))))
     per_source = (swept.groupBy("threshold", "source_key")
                   .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("top")))
     top_pairs = (swept.join(per_source.select("threshold", "source_key", "top"), ["threshold", "source_key"])
