@@ -42,7 +42,7 @@ def legal_form_words(legal_forms: DataFrame | None, column: str = "form",
                      max_forms: int = MAX_LEGAL_FORMS) -> list[str]:
     """The cleaned, distinct legal forms of a legal-form table.
 
-    The table is a short reference list; its size is checked before it is
+    The table is a short lookup list; its size is checked before it is
     brought to the driver, where it becomes one regular expression.
     """
     if legal_forms is None:

@@ -1,8 +1,9 @@
-"""DuckDB SQL fragments that restate the flow's shared rules, for reference queries.
+"""DuckDB SQL fragments that restate the flow's shared rules in plain SQL.
 
-The reference queries beside each job state in plain SQL what the job
-returns, over views named after the input tables.  They share these pieces:
-the legal-form pattern, the match key, the typed year and the pair id.
+The SQL statements beside the jobs say in plain SQL what each job returns,
+over views named after the input tables; tests run them with DuckDB and
+compare.  They share these pieces: the legal-form pattern, the match key,
+the typed year and the pair id.
 """
 
 from __future__ import annotations

@@ -288,8 +288,8 @@ def approx_similar_names(spark: SparkSession, tables_dir: str, threshold: float
     fl = LinkageFlow(spark, tables_dir)
     return minhash.similar_word_sets(fl.patent_keys.select("key"), fl.acquiror_keys, threshold)
 
-# Reference SQL (DuckDB, over views named after the input tables) for the jobs
-# whose result plain SQL can state: cleaning, frequencies, tiers, strict pairs.
+# What the cleaning, frequency, tier and strict-pair jobs return, stated in
+# plain SQL for DuckDB over views named after the input tables.
 CLEAN_NAMES_SQL = (
     f"WITH {FORM_PATTERN_CTE} "
     f"SELECT assignee_name, {clean_key_sql('assignee_name')} AS clean_name "

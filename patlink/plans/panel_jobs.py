@@ -194,7 +194,7 @@ def top_acquirors_by_patents(spark: SparkSession, tables_dir: str, k: int = TOP_
                       F.try_divide(F.col("n_patents").cast("double"), F.lit(float(resolved_total))).alias("share"))
 
 
-# Reference SQL (DuckDB) for the row-level jobs of the patent table.
+# What the row-level jobs of the patent table return, stated in plain SQL for DuckDB.
 SELECT_YEARS_SQL = (
     f"SELECT patent_id, assignee_name, {typed_year_sql('patent_year')} AS patent_year, source_file, loaded_at "
     f"FROM patents WHERE {typed_year_sql('patent_year')} BETWEEN 1993 AND 1997"

@@ -83,7 +83,7 @@ def store_patents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, over views named after the input tables).
+# What these jobs return, stated in plain SQL for DuckDB over views named after the input tables.
 APPROX_TOP_ASSIGNEES_SQL = (
     f"WITH {PATENT_KEYS_CTE} "
     f"SELECT key AS clean_name, n_records AS est_rows FROM freq ORDER BY n_records DESC, key LIMIT 100"

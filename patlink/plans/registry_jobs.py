@@ -98,7 +98,7 @@ def ingest_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_names(spark.read.parquet(table_path(tables_dir, "registry")))
 
 
-# Reference SQL (DuckDB) for the jobs over the deal and registry tables alone.
+# What the jobs over the deal and registry tables alone return, stated in plain SQL for DuckDB.
 REGISTRY_IDENTIFIERS_SQL = (
     "SELECT conm, gvkey, cusip, cik, record_year, CAST(n_gvkeys AS BIGINT) AS n_gvkeys, n_gvkeys > 1 AS conflict "
     "FROM (SELECT *, row_number() OVER (PARTITION BY conm ORDER BY record_year DESC NULLS LAST, "

@@ -93,7 +93,7 @@ def model_prioritized_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = review_model.score_pairs(model, queue, fl.forms).withColumn("p_wrong", 1.0 - F.col("p_keep"))
     return with_position(scored.drop("p_keep"), [F.col("p_wrong").desc(), F.col("pair_id").asc()])
 
-# Reference SQL (DuckDB) for the jobs over the decision log alone.
+# What the jobs over the decision log alone return, stated in plain SQL for DuckDB.
 _DECIDED_CTE = (
     f"decided AS (SELECT *, coalesce(pair_id, {pair_id_sql('source_name', 'target_name')}) AS pid "
     f"FROM review_verdicts WHERE keep IS NOT NULL), "

@@ -1,8 +1,8 @@
-"""Brute-force reference implementations for tests: every pair compared, plain Python.
+"""Brute-force versions of the jobs for tests: every pair compared, plain Python.
 
-Keys come from the reference SQL for cleaning (checked separately against the
-Spark job); everything after that is written from the rules directly, without
-Spark, so the Spark plans can be checked against it on small tables.
+Keys come from the plain-SQL statement of cleaning (checked separately against
+the Spark job); everything after that is written from the rules directly,
+without Spark, so the Spark plans can be checked against it on small tables.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-import reference as ref
+import brute_force as ref
 from compare import data_dir, normalised
 
 from patlink.operators import names

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-import reference as ref
+import brute_force as ref
 from compare import data_dir, duckdb_rows
 
 from patlink.plans import dictionary_jobs, matching_jobs, panel_jobs, review_jobs

@@ -42,7 +42,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, name, scale):
+def test_job_equals_its_sql(spark, name, scale):
     job, sql = CASES[name]
     tables = data_dir(scale)
     exp_cols, exp_rows = duckdb_rows(tables, sql)

@@ -1,4 +1,4 @@
-"""Dictionary, aggregation and identifier stages against plain-Python references."""
+"""Dictionary, aggregation and identifier stages against plain-Python recomputation."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 import re
 from collections import defaultdict
 
-import reference as ref
+import brute_force as ref
 from compare import data_dir, duckdb_rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ ODD = data_dir("odd")
 SMALL = data_dir("sf0.001")
 
 
-def test_dictionary_equals_reference(spark):
+def test_dictionary_equals_brute_force(spark):
     stage1 = ref.match_stage(ODD)
     expected = ref.dictionary(stage1, ref.latest_decisions(ODD, "match"))
     got = {r.alias: (r.acquiror_name, r.match_type, r.origin, r.score, r.batch_seq)
@@ -52,7 +52,7 @@ def test_extending_equals_rebuilding(spark):
     assert sorted(map(tuple, extended.collect())) == sorted(map(tuple, rebuilt.collect()))
 
 
-def test_aggregate_stage_equals_reference(spark):
+def test_aggregate_stage_equals_brute_force(spark):
     dictionary = {r.alias: r.acquiror_name for r in dictionary_jobs.build_dictionary(spark, ODD).collect()}
     expected = ref.aggregate(ODD, dictionary)
     got = panel_jobs.aggregate_stage(spark, ODD)
