@@ -53,6 +53,21 @@ def _prefixes(keys: DataFrame, freq: DataFrame) -> DataFrame:
                           F.transform(F.slice("grams", 1, F.lit(3) * tau + 1), lambda x: x["gram"]).alias("prefix"))
 
 
+def _length_band(lowest: int | None):
+    """A monotone band of key lengths: floor(log_q(length)) with q = 100 / lowest threshold.
+
+    Lengths a key can match lie within a factor q of its own, so they span at
+    most three bands.  Without a declared threshold there is no banding; at
+    threshold 100 every length is its own band.
+    """
+    if lowest is None:
+        return None
+    if lowest >= 100:
+        return lambda n: n.cast("int")
+    ratio = 100.0 / lowest
+    return lambda n: F.floor(F.log(ratio, n)).cast("int")
+
+
 def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str = "threshold",
                     right_threshold: int | None = None,
                     thresholds: list[int] | None = None) -> DataFrame:
@@ -73,6 +88,8 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
         if not MIN_THRESHOLD <= int(t) <= 100:
             raise ValueError(f"similarity thresholds must lie in {MIN_THRESHOLD}..100, got {t}")
     left = left.where(F.col(threshold_col).between(MIN_THRESHOLD, 100))
+    declared = list(thresholds or []) + ([right_threshold] if right_threshold is not None else [])
+    lowest = min(int(t) for t in declared) if declared else None
 
     self_join = right is None
     lkeys = left.select("key", F.col(threshold_col).cast("int").alias("t"))
@@ -99,7 +116,17 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
     shorter = F.least(F.col("ln"), F.col("rn"))
     longer = F.greatest(F.col("ln"), F.col("rn"))
     length_ok = F.lit(100) * shorter >= F.col("t") * longer
-    joined = l_tok.join(r_tok, on=(F.col("lgram") == F.col("rgram")) & length_ok, how="inner")
+    on = F.col("lgram") == F.col("rgram")
+    band_of = _length_band(lowest)
+    if band_of is not None:
+        # Length bands join only keys of compatible lengths, so a frequent
+        # trigram no longer meets every key holding it.
+        lo = F.floor((F.col("t") * F.col("ln") + 99) / 100).cast("int")
+        hi = F.floor(F.lit(100) * F.col("ln") / F.col("t")).cast("int")
+        l_tok = l_tok.withColumn("band", F.explode(F.sequence(band_of(lo), band_of(hi))))
+        r_tok = r_tok.withColumn("rband", band_of(F.col("rn")))
+        on = on & (F.col("band") == F.col("rband"))
+    joined = l_tok.join(r_tok, on=on & length_ok, how="inner")
     if self_join:
         joined = joined.where(F.col("lkey") < F.col("rkey"))
     # A pair meets once per common prefix trigram; keep it only at its first:

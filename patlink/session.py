@@ -20,6 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    # Broadcast only what is measured small: no broadcast from plan-time size
+    # estimates (checkpointed and exploded tables are often far larger than
+    # estimated); adaptive execution still turns a join into a broadcast join
+    # once the shuffle has measured one side below this size.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
