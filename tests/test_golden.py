@@ -161,3 +161,28 @@ def test_replacing_one_year_leaves_other_years_alone(spark):
     assert sorted(os.listdir(os.path.join(root, "patent_year=1994"))) == before
     got = {(r.patent_year, r.source_file): r.n_rows for r in stored_year_counts(spark, root).collect()}
     assert got == {(1994, "patents_1994.csv"): 1, (1995, "patents_1995.csv"): 1}
+
+
+def test_dictionary_precedence_conflicts_and_statistics(spark):
+    from patlink.operators import dictionary as dic
+
+    cols = "alias string, acquiror_name string, match_type string, origin string, score double"
+    reviewed = spark.createDataFrame([("Acme", "ACME INC", "fuzzy", "review", 92.0),
+                                      ("Beta", "BETA CORP", "fuzzy", "review", 91.0)], cols)
+    auto = spark.createDataFrame([("Acme", "ACME HOLDINGS", "strict", "auto", 100.0),
+                                  ("Beta", "BETA CORP", "strict", "auto", 100.0),
+                                  ("Gamma", "GAMMA AG", "strict", "auto", 100.0),
+                                  ("Gamma", "GAMMA SA", "strict", "auto", 100.0)], cols)
+    mappings = dic.union_results([reviewed, auto])
+    dictionary = dic.build_dictionary(mappings)
+    assert {r.alias: (r.acquiror_name, r.batch_seq) for r in dictionary.collect()} == \
+        {"Acme": ("ACME INC", 1), "Beta": ("BETA CORP", 1), "Gamma": ("GAMMA AG", 2)}
+    conflicts = {(r.alias, r.acquiror_name): (r.first_batch, r.n_targets, r.is_winner)
+                 for r in dic.dictionary_conflicts(mappings, dictionary).collect()}
+    assert conflicts == {("Acme", "ACME INC"): (1, 2, True), ("Acme", "ACME HOLDINGS"): (2, 2, False),
+                         ("Gamma", "GAMMA AG"): (2, 2, True), ("Gamma", "GAMMA SA"): (2, 2, False)}
+    stats = {r.batch_seq: (r.n_rows, r.n_aliases, r.n_targets, r.n_kept, r.n_duplicate, r.n_overruled)
+             for r in dic.dictionary_statistics(mappings, dictionary).collect()}
+    assert stats == {1: (2, 2, 2, 2, 0, 0), 2: (4, 3, 4, 1, 1, 2), None: (6, 3, 5, 3, 1, 2)}
+    extended = dic.extend_dictionary(dictionary, [auto], 3)
+    assert sorted(map(tuple, extended.collect())) == sorted(map(tuple, dictionary.collect()))
