@@ -151,11 +151,20 @@ def _pair_key_types(fl: LinkageFlow) -> DataFrame:
 def match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of assignee keys and patent rows matched strictly, fuzzily or not at all, per tier."""
     fl = LinkageFlow(spark, tables_dir)
-    label, _ = names.tier_columns(F.col("n_records"), fl.tiers)
-    keys = (fl.patent_keys.withColumn("tier", label)
-            .join(_pair_key_types(fl), "key", "left")
-            .withColumn("match_type", F.coalesce("match_type", F.lit("none"))))
-    by_type = keys.groupBy("tier", "match_type").agg(
+    return rates_by_type(fl.patent_keys, _pair_key_types(fl), fl.tiers)
+
+
+def rates_by_type(keys: DataFrame, key_types: DataFrame, tiers) -> DataFrame:
+    """Keys and rows per (tier, match type), plus a total row per tier, with their shares.
+
+    ``keys`` holds (key, n_records); ``key_types`` (key, match_type) for keys
+    that got a pair.  Keys without a pair count as 'none'.
+    """
+    label, _ = names.tier_columns(F.col("n_records"), tiers)
+    typed = (keys.withColumn("tier", label)
+             .join(key_types, "key", "left")
+             .withColumn("match_type", F.coalesce("match_type", F.lit("none"))))
+    by_type = typed.groupBy("tier", "match_type").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("n_records").cast("long").alias("n_records"))
     totals = by_type.groupBy("tier").agg(F.sum("n_keys").cast("long").alias("t_keys"),
                                           F.sum("n_records").cast("long").alias("t_records"))
@@ -168,6 +177,17 @@ def match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
                     _share("n_records", "t_records").alias("record_share")))
 
 
+def registry_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of acquiror keys and deal rows matched to registry names strictly, fuzzily or not at all."""
+    fl = LinkageFlow(spark, tables_dir)
+    deal_names = (matching.keyed_name_counts(fl.acquirors, "acquiror_name", fl.forms)
+                  .where(F.col("key").isNotNull()))
+    deal_keys = deal_names.groupBy("key").agg(F.sum("n_records").cast("long").alias("n_records"))
+    key_types = (fl.registry_pairs.join(deal_names.select(F.col("name").alias("source_name"), "key"), "source_name")
+                 .select("key", "match_type").distinct())
+    return rates_by_type(deal_keys, key_types, [("Tier 1", 1, 90)])
+
+
 def _share(part: str, whole: str):
     """part / whole as a double, 0 when the whole is 0."""
     return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))

@@ -162,3 +162,22 @@ def test_dictionary_view_positions(spark):
     assert [(r.acquiror_name, r.alias) for r in ordered] == sorted((r.acquiror_name, r.alias) for r in view)
     counts = Counter(r.acquiror_name for r in view)
     assert all(r.n_aliases == counts[r.acquiror_name] for r in view)
+
+
+def test_registry_match_rates(spark):
+    src = ref.keyed(ODD, "acquirors", "acquiror_name")
+    key_rows = defaultdict(int)
+    for key, n in src.values():
+        if key is not None:
+            key_rows[key] += n
+    kind = {src[p[1]][0]: p[3] for p in ref.registry_match_stage(ODD)}
+    by = defaultdict(lambda: [0, 0])
+    for key, n in key_rows.items():
+        by[kind.get(key, "none")][0] += 1
+        by[kind.get(key, "none")][1] += n
+    total_k, total_r = len(key_rows), sum(key_rows.values())
+    expected = {("Tier 1", t): (k, r, round(k / total_k, 9), round(r / total_r, 9)) for t, (k, r) in by.items()}
+    expected[("Tier 1", None)] = (total_k, total_r, 1.0, 1.0)
+    got = {(r.tier, r.match_type): (r.n_keys, r.n_records, round(r.key_share, 9), round(r.record_share, 9))
+           for r in matching_jobs.registry_match_rates(spark, ODD).collect()}
+    assert got == expected
