@@ -17,7 +17,7 @@ from patlink.operators import dictionary as dic
 from patlink.operators import matching, panel, review
 from patlink.operators.identifiers import registry_identifiers
 from patlink.operators.names import DEFAULT_TIERS, Tier
-from patlink.session import materialize
+from patlink.session import apply_job_settings, materialize
 from patlink.sources.tables import Tables
 
 STUDY_FIRST, STUDY_LAST = 1993, 1997
@@ -29,7 +29,7 @@ class LinkageFlow:
     """All derived tables of the flow for one input folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, tiers: list[Tier] | None = None):
-        self.spark = spark
+        self.spark = apply_job_settings(spark)
         self.tables = Tables(spark, tables_dir)
         self.tiers = list(tiers or DEFAULT_TIERS)
 

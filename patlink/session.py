@@ -33,6 +33,26 @@ DEFAULT_CONF = {
 }
 
 
+# The settings above that jobs need whatever session they are given: they are
+# runtime SQL settings, so applying them to an existing session is allowed.
+JOB_CONF_KEYS = (
+    "spark.sql.session.timeZone",
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.skewJoin.enabled",
+)
+
+
+def apply_job_settings(spark: SparkSession) -> SparkSession:
+    """Set on ``spark`` the SQL settings the jobs rely on (UTC times, broadcast policy, adaptive execution)."""
+    for key in JOB_CONF_KEYS:
+        spark.conf.set(key, DEFAULT_CONF[key])
+    return spark
+
+
 def build_session(master: str | None = None, app_name: str = "patlink",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a SparkSession with the library's settings applied."""
