@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patlink.functions.names import clean_name
@@ -194,6 +194,24 @@ def top_acquirors_by_patents(spark: SparkSession, tables_dir: str, k: int = TOP_
                       F.try_divide(F.col("n_patents").cast("double"), F.lit(float(resolved_total))).alias("share"))
 
 
+
+def alias_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquiror and year, the patent-side spellings that resolve to it for the first time.
+
+    Over all usable years: each (acquiror, spelling) pair's first year, with
+    the spelling's rows in that year and the acquiror's spellings seen before.
+    """
+    fl = LinkageFlow(spark, tables_dir)
+    per_year = (panel.resolved_rows(fl.patents, fl.dictionary, None, None)
+                .groupBy("acquiror_name", "assignee_name", "patent_year")
+                .agg(F.count(F.lit(1)).alias("n_records")))
+    first = (per_year.groupBy("acquiror_name", "assignee_name")
+             .agg(F.min_by(F.struct("patent_year", "n_records"), F.col("patent_year")).alias("f"))
+             .select("acquiror_name", "assignee_name", F.col("f.patent_year").alias("first_year"),
+                     F.col("f.n_records").alias("n_records")))
+    earlier = Window.partitionBy("acquiror_name").orderBy("first_year").rangeBetween(Window.unboundedPreceding, -1)
+    return first.withColumn("n_known_before", F.coalesce(F.count(F.lit(1)).over(earlier), F.lit(0)).cast("long"))
+
 # What the row-level jobs of the patent table return, stated in plain SQL for DuckDB.
 SELECT_YEARS_SQL = (
     f"SELECT patent_id, assignee_name, {typed_year_sql('patent_year')} AS patent_year, source_file, loaded_at "

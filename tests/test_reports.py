@@ -181,3 +181,19 @@ def test_registry_match_rates(spark):
     got = {(r.tier, r.match_type): (r.n_keys, r.n_records, round(r.key_share, 9), round(r.record_share, 9))
            for r in matching_jobs.registry_match_rates(spark, ODD).collect()}
     assert got == expected
+
+
+def test_alias_drift(spark):
+    dictionary = _dictionary()
+    first = {}
+    for pid, name, year_text, _, _ in _patent_rows():
+        y = ref.typed_year(year_text)
+        if pid.strip(" ") == "" or y is None or name not in dictionary:
+            continue
+        key = (dictionary[name], name)
+        first.setdefault(key, defaultdict(int))[y] += 1
+    rows = {k: (min(c), c[min(c)]) for k, c in first.items()}
+    before = {k: sum(1 for k2, v2 in rows.items() if k2[0] == k[0] and v2[0] < v[0]) for k, v in rows.items()}
+    got = {(r.acquiror_name, r.assignee_name): (r.first_year, r.n_records, r.n_known_before)
+           for r in panel_jobs.alias_drift(spark, ODD).collect()}
+    assert got == {k: (v[0], v[1], before[k]) for k, v in rows.items()}
