@@ -21,7 +21,6 @@ from patlink.operators.similarity_join import similarity_join
 from patlink.plans.flow import LinkageFlow
 from patlink.plans.flow_sql import FORM_PATTERN_CTE, PATENT_KEYS_CTE, clean_key_sql
 from patlink.session import materialize, new_run_dir
-from patlink.sources.ingest import require_columns
 from patlink.sources.sinks import write_report
 
 FUZZY_THRESHOLD = 90
@@ -113,10 +112,11 @@ def write_match_stage(stage1: DataFrame, out_dir: str) -> DataFrame:
 
 
 def match_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage 1: clean, match by tier, route; writes auto results, review queue and tier counts."""
+    """Stage 1: clean, match by tier, route; writes auto results, review queue and tier counts.
+
+    Reading the tables checks their required columns first.
+    """
     fl = LinkageFlow(spark, tables_dir)
-    require_columns(fl.patents, ("patent_id", "assignee_name"), "patents")
-    require_columns(fl.acquirors, ("row_id", "acquiror_name"), "acquirors")
     return write_match_stage(fl.stage1, new_run_dir(spark, "match_stage"))
 
 

@@ -69,13 +69,32 @@ SCHEMAS = {
 }
 
 
+# Columns each table must carry in its files; the others may be absent and read as null.
+REQUIRED = {
+    "acquirors": ("row_id", "acquiror_name", "gvkey", "cusip", "cik"),
+    "patents": ("patent_id", "assignee_name", "patent_year"),
+    "registry": ("conm", "gvkey", "cusip", "cik", "record_year"),
+    "review_verdicts": ("review_id", "stage", "pair_id", "source_name", "target_name", "keep", "decided_at"),
+    "legal_forms": ("form",),
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one input table of ``tables_dir`` with its declared schema.
+
+    A declared schema would read a column missing from the files as nulls, so
+    the files' own columns (from the Parquet footer) are checked first.
+    """
+    path = table_path(tables_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in REQUIRED[name] if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -186,3 +186,13 @@ def test_dictionary_precedence_conflicts_and_statistics(spark):
     assert stats == {1: (2, 2, 2, 2, 0, 0), 2: (4, 3, 4, 1, 1, 2), None: (6, 3, 5, 3, 1, 2)}
     extended = dic.extend_dictionary(dictionary, [auto], 3)
     assert sorted(map(tuple, extended.collect())) == sorted(map(tuple, dictionary.collect()))
+
+
+def test_tables_missing_a_required_column_are_refused(spark, tmp_path):
+    from patlink.plans.flow import LinkageFlow
+
+    folder = str(tmp_path / "tables")
+    patents = spark.createDataFrame([("US1", "1994")], "patent_id string, patent_year string")
+    patents.write.parquet(os.path.join(folder, "patents.parquet"))
+    with pytest.raises(ValueError, match="assignee_name"):
+        LinkageFlow(spark, folder).patents
