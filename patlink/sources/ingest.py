@@ -23,12 +23,6 @@ def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFr
     return df
 
 
-def ingest_acquirors(df: DataFrame) -> DataFrame:
-    """The deal table as the output template: required columns checked, identifiers as text."""
-    require_columns(df, ACQUIROR_REQUIRED, "acquirors")
-    return df.withColumns({c: F.col(c).cast("string") for c in ("gvkey", "cusip", "cik")})
-
-
 def read_acquirors(spark: SparkSession, path: str) -> DataFrame:
     """Deal table from Parquet: required columns checked against the file, identifiers as text.
 
