@@ -55,3 +55,13 @@ def test_name_keys_are_computed_once_per_distinct_name(spark):
     fl = LinkageFlow(spark, ODD)
     text = plan(fl.patent_keys)
     assert "regexp_replace" not in text
+
+
+def test_patent_scans_read_only_needed_columns(spark):
+    from patlink.operators import panel
+
+    fl = LinkageFlow(spark, ODD)
+    text = plan(panel.resolve_with_rows(fl.patents, fl.dictionary))
+    schemas = {line.split("ReadSchema: ")[1] for line in text.splitlines() if "ReadSchema: " in line}
+    assert "struct<patent_id:string,assignee_name:string,patent_year:string,inventor_count:int>" in schemas
+    assert not any("inventor_ids" in s or "loaded_at" in s for s in schemas)
