@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patlink.operators import identifiers as ids
 from patlink.operators import matching, profiles, review
@@ -97,6 +98,24 @@ def ingest_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_names(spark.read.parquet(table_path(tables_dir, "registry")))
 
 
+
+def registry_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per announcement year: deals with a gvkey after filling, and how many have a registry row that year.
+
+    A gvkey without a registry row in the deal's year points at a company the
+    registry does not list then: a wrong match, a renamed company or a gap.
+    """
+    fl = LinkageFlow(spark, tables_dir)
+    filled = fill_from_registry(fl).select("row_id", F.trim("gvkey").alias("gvkey"))
+    deals = (fl.acquirors.select("row_id", F.year("announce_date").alias("announce_year"))
+             .join(filled.where(F.col("gvkey").isNotNull() & (F.col("gvkey") != "")), "row_id"))
+    listed = (fl.registry.select("gvkey", F.col("record_year").alias("announce_year")).distinct()
+              .withColumn("listed", F.lit(True)))
+    return (deals.join(listed, ["gvkey", "announce_year"], "left")
+            .groupBy("announce_year")
+            .agg(F.count(F.lit(1)).alias("n_with_gvkey"), F.count("listed").alias("n_listed"))
+            .withColumn("share", F.col("n_listed") / F.col("n_with_gvkey")))
+
 # What the jobs over the deal and registry tables alone return, stated in plain SQL for DuckDB.
 REGISTRY_IDENTIFIERS_SQL = (
     "SELECT conm, gvkey, cusip, cik, record_year, CAST(n_gvkeys AS BIGINT) AS n_gvkeys, n_gvkeys > 1 AS conflict "

@@ -197,3 +197,20 @@ def test_alias_drift(spark):
     got = {(r.acquiror_name, r.assignee_name): (r.first_year, r.n_records, r.n_known_before)
            for r in panel_jobs.alias_drift(spark, ODD).collect()}
     assert got == {k: (v[0], v[1], before[k]) for k, v in rows.items()}
+
+
+def test_registry_coverage_by_year(spark):
+    from patlink.plans import registry_jobs
+
+    filled = {r.row_id: (r.gvkey or "").strip(" ") for r in registry_jobs.identifier_fill_stage(spark, ODD).collect()}
+    _, deals = duckdb_rows(ODD, "SELECT row_id, year(announce_date) FROM acquirors")
+    _, reg = duckdb_rows(ODD, "SELECT DISTINCT gvkey, record_year FROM registry")
+    listed = set(reg)
+    by = defaultdict(lambda: [0, 0])
+    for row_id, y in deals:
+        g = filled[row_id]
+        if g:
+            by[y][0] += 1
+            by[y][1] += (g, y) in listed
+    got = {r.announce_year: (r.n_with_gvkey, r.n_listed) for r in registry_jobs.registry_coverage_by_year(spark, ODD).collect()}
+    assert got == {y: tuple(v) for y, v in by.items()}
