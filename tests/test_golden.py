@@ -196,3 +196,16 @@ def test_tables_missing_a_required_column_are_refused(spark, tmp_path):
     patents.write.parquet(os.path.join(folder, "patents.parquet"))
     with pytest.raises(ValueError, match="assignee_name"):
         LinkageFlow(spark, folder).patents
+
+
+def test_ingest_quarantine_reasons_and_copies(spark):
+    from patlink.sources.ingest import split_usable
+
+    rows = [("US1", "Acme", "1994"), ("US1", "Acme", "1994"), ("US1", "Acme", "1994.0"), ("  ", "Acme", "n/a"),
+            ("US2", None, " 1995 "), ("US3", "Beta", "3000"), ("US4", "Beta", None)]
+    df = spark.createDataFrame(rows, "patent_id string, assignee_name string, patent_year string")
+    usable, quarantine = split_usable(df)
+    assert sorted((r.patent_id, r.assignee_name, r.patent_year) for r in usable.collect()) == \
+        [("US1", "Acme", 1994), ("US1", "Acme", 1994), ("US2", None, 1995)]
+    assert sorted((r.patent_id, r.quarantine_reason) for r in quarantine.collect()) == \
+        [("  ", "no_id"), ("US3", "bad_year"), ("US4", "bad_year")]
