@@ -209,3 +209,19 @@ def test_ingest_quarantine_reasons_and_copies(spark):
         [("US1", "Acme", 1994), ("US1", "Acme", 1994), ("US2", None, 1995)]
     assert sorted((r.patent_id, r.quarantine_reason) for r in quarantine.collect()) == \
         [("  ", "no_id"), ("US3", "bad_year"), ("US4", "bad_year")]
+
+
+def test_jobs_compute_in_utc_whatever_the_session_says(spark):
+    from compare import data_dir, duckdb_rows, normalised
+
+    from patlink.plans import quality_jobs
+
+    tables = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = normalised(tuple(r) for r in quality_jobs.late_patent_rows(spark, tables).collect())
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _, want = duckdb_rows(tables, quality_jobs.LATE_PATENT_ROWS_SQL)
+    assert got == normalised(want)
