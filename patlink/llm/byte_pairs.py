@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from patlink.llm.batches import add_columns
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Before a single space between two non-blanks every encoding starts anew, so what stands between can be remembered.
 UNIT_START = regex.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 300_000   # units a worker remembers before it starts afresh
+REMEMBERED = 300_000   # words of one generation; a worker remembers two
 SLICE_CHARS = 4 << 20  # characters encoded together
 NONE = np.int64(1) << 62
 
@@ -58,8 +59,7 @@ class BytePairs:
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = np.append(keys[self.ranks], NONE)
         self.ranks = np.append(self.ranks, NONE)
-        self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.known: dict[str, bytes] = {}
+        self.memory = Memory(list(self.special), self.encode_pieces)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.size + right
@@ -123,66 +123,90 @@ class BytePairs:
         ends = np.cumsum((kept >= 0).sum(axis=1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
-    def encode_units(self, units: list[str]) -> dict[str, bytes]:
-        """Ids of text parts that no token crosses."""
-        pieces, owners = [], []
-        for unit in units:
-            parts = self.split.split(unit) if self.special and any(s in unit for s in self.special) else [unit]
-            own = []
-            for part in parts:
-                own += [part] if part in self.special else WORDS.findall(part)
-            pieces += own
-            owners.append(len(own))
-        distinct = list(dict.fromkeys(p for p in pieces if p not in self.special))
-        ids = dict(zip(distinct, self.merge([p.encode() for p in distinct])))
-        ids |= {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
-        made, at = {}, 0
-        for unit, count in zip(units, owners):
-            made[unit] = b"".join([ids[p] for p in pieces[at:at + count]])
-            at += count
-        return made
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        ids = {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
+        made = self.merge([b"" if p in ids else p.encode() for p in pieces])
+        return [ids.get(p, x) for p, x in zip(pieces, made)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return encode_by_units(texts, self.known, self.encode_units)
+        return self.memory.encode(texts)
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def encode_by_units(texts: list[str], known: dict[str, bytes], encode_units) -> list[bytes]:
-    """Ids of whole texts, joined from those of their units; ``known`` remembers units between calls.
+class Memory:
+    """Encodes whole texts from the ids of their words, and remembers the words it met lately.
 
-    Texts whose blanks are all single spaces or inside a unit are cut at the spaces, others by UNIT_START.
+    ``encode_pieces`` gives the ids of parts that no token crosses.  Texts whose blanks are all single spaces or
+    inside a unit are cut at the spaces, others by UNIT_START.
     """
-    found: list[bytes] = []
-    low = 0
-    while low < len(texts):
-        high, size = low, 0
-        while high < len(texts) and (high == low or size < SLICE_CHARS):
-            size += len(texts[high])
-            high += 1
-        if len(known) > REMEMBERED:
-            known.clear()
-        cut = [text.split(" ") for text in texts[low:high]]
-        missing = set().union(*(parts[1:] for parts in cut)) - known.keys()
-        missing = [p for p in missing if p and not p[0].isspace() and not p[-1].isspace()]
-        spaced = encode_units([f" {p}" for p in missing])
-        known.update(zip(missing, map(spaced.__getitem__, (f" {p}" for p in missing))))
-        # Where a text begins, or cannot be cut at every space, units are encoded as they stand.
-        opening, joined, uneven = [], [], []
-        for i, parts in enumerate(cut):
-            try:
-                if not parts[0] or parts[0][-1].isspace():
-                    raise KeyError
-                joined.append(b"".join(map(known.__getitem__, parts[1:])))
-                opening.append([parts[0]])
-            except KeyError:
-                joined.append(b"")
-                opening.append(UNIT_START.split(texts[low + i]) if texts[low + i] else [])
-        plain = encode_units(list(dict.fromkeys(u for units in opening for u in units)))
-        found += [b"".join([*map(plain.__getitem__, units), rest]) for units, rest in zip(opening, joined)]
-        low = high
-    return found
+
+    def __init__(self, special: list[str], encode_pieces: Callable[[list[str]], list[bytes]]):
+        self.special = special
+        self.split_special = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(special, key=len)[::-1]) + ")")
+        self.special_here = False             # whether texts at hand contain a special token's string
+        self.encode_pieces = encode_pieces
+        self.spaced: dict[str, bytes] = {}    # ids of a part with a space before it
+        self.earlier: dict[str, bytes] = {}   # the same, met before the last change of generation
+
+    def pieces(self, unit: str) -> list[str]:
+        if not self.special_here:
+            return WORDS.findall(unit)
+        parts = self.split_special.split(unit)
+        return [p for part in parts for p in ([part] if part in self.special else WORDS.findall(part))]
+
+    def recall(self, parts: set[str]) -> set[str]:
+        """Bring parts of the earlier generation into the present one; returns those still unknown."""
+        parts = parts.difference(self.spaced)
+        new = parts.difference(self.earlier)
+        back = parts - new
+        self.spaced.update(zip(back, map(self.earlier.__getitem__, back)))
+        return new
+
+    def learn(self, parts: set[str], units: set[str]) -> dict[str, bytes]:
+        """Make ``parts`` known with a space before them; returns the ids of ``units`` as they stand."""
+        whole = {part for part in parts if part.isalpha()}
+        cut = {f" {part}": self.pieces(f" {part}") for part in parts - whole}
+        cut |= {unit: self.pieces(unit) for unit in units}
+        met = {piece for own in cut.values() for piece in own}
+        after_space = {p[1:] for p in met if p[0] == " " and len(p) > 1 and not p[1:].isspace()}
+        new = list(self.recall(after_space) | whole)
+        rest = [p for p in met if p[0] != " " or p[1:] not in after_space]
+        ids = self.encode_pieces([*(f" {p}" for p in new), *rest])
+        self.spaced.update(zip(new, ids))
+        known = dict(zip(rest, ids[len(new):])) | {f" {p}": self.spaced[p] for p in after_space}
+        made = {unit: b"".join(map(known.__getitem__, own)) for unit, own in cut.items()}
+        self.spaced.update((part, made[f" {part}"]) for part in parts - whole)
+        return made
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found: list[bytes] = []
+        low = 0
+        while low < len(texts):
+            high, size = low, 0
+            while high < len(texts) and (high == low or size < SLICE_CHARS):
+                size += len(texts[high])
+                high += 1
+            found += self._slice(texts[low:high])
+            low = high
+        return found
+
+    def _slice(self, texts: list[str]) -> list[bytes]:
+        if len(self.spaced) > REMEMBERED:
+            self.spaced, self.earlier = {}, self.spaced
+        self.special_here = any(s in text for text in texts for s in self.special)
+        cut = [text.split(" ") for text in texts]
+        firsts = [parts.pop(0) for parts in cut]
+        missing = self.recall(set().union(*cut))
+        uneven = {p for p in missing if not p or p[0].isspace() or p[-1].isspace()}
+        openings = []  # what is encoded as it stands: a text's first part, or all of a text with uneven blanks
+        for text, first, parts in zip(texts, firsts, cut):
+            even = first and not first[-1].isspace() and (not uneven or uneven.isdisjoint(parts))
+            openings.append(([first], parts) if even else (UNIT_START.split(text) if text else [], []))
+        plain = self.learn(missing - uneven, {unit for units, _ in openings for unit in units})
+        return [b"".join([*map(plain.__getitem__, units), *map(self.spaced.__getitem__, parts)])
+                for units, parts in openings]
 
 
 @lru_cache(maxsize=2)

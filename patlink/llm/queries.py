@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.llm import byte_pairs, fingerprints, html_text, language, licenses, token_files
+from patlink.llm import (byte_pairs, fingerprints, html_text, language, licenses, repeated_windows,
+                         token_files)
 from patlink.llm import personal_data as personal
 from patlink.session import new_run_dir
 
@@ -68,3 +69,8 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     definition = byte_pairs.read_definition(spark, vocabulary())
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return byte_pairs.token_digests(docs, definition).drop("text")
+
+
+def without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document has already."""
+    return repeated_windows.drop_repeats(read(spark, tables_dir, "documents")).drop("kept")

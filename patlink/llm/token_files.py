@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patlink.llm.batches import text_frame
-from patlink.llm.byte_pairs import encode_by_units, read_definition
+from patlink.llm.byte_pairs import Memory, read_definition
 
 SAMPLES, SAMPLE_CHARS = 512, 2000  # texts that the dictionary is trained on, and what is used of each
 DICTIONARY_BYTES = 64 << 10
 SHARD_BYTES = 4 << 20
+SPACE = "\u0120"  # stands for a space in byte-level vocabularies
 SHARD = ("part int, shard int, start long, n_tokens long, dictionary string, doc_ids array<long>, "
          "sizes array<long>, offsets array<long>, payload binary")
 
@@ -43,14 +44,29 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode_units(self, units: list[str]) -> dict[str, bytes]:
-        made = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return {unit: np.array(x.ids, "<u4").tobytes() for unit, x in zip(units, made)}
+        self.opens = np.array([self.tokenizer.id_to_token(i)[:1] == SPACE
+                               for i in range(self.tokenizer.get_vocab_size())])
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.memory = Memory(special, self.encode_pieces)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; those that begin with a space, and have no other, are encoded many at a time."""
+        made = [b""] * len(pieces)
+        joined = [i for i, p in enumerate(pieces) if p[0] == " " and len(p) > 1 and not p[1].isspace()]
+        alone = sorted(set(range(len(pieces))).difference(joined))
+        for i, x in zip(alone, self.tokenizer.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False)):
+            made[i] = np.array(x.ids, "<u4").tobytes()
+        runs = [joined[low:low + 1000] for low in range(0, len(joined), 1000)]
+        texts = ["".join([pieces[i] for i in run]) for run in runs]
+        for run, x in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(x.ids, "<u4")
+            data, starts = ids.tobytes(), (np.flatnonzero(self.opens[ids]) * 4).tolist()
+            for i, low, high in zip(run, starts, [*starts[1:], len(data)], strict=True):
+                made[i] = data[low:high]
+        return made
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(x, "<u4") for x in encode_by_units(texts, self.known, self.encode_units)]
+        return [np.frombuffer(x, "<u4") for x in self.memory.encode(texts)]
 
 
 @lru_cache(maxsize=2)
