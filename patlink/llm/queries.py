@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.llm import (byte_pairs, fingerprints, html_text, language, licenses, repeated_windows,
-                         token_files)
+from patlink.llm import (byte_pairs, fingerprints, html_text, jaccard_join, language, licenses,
+                         repeated_windows, token_files)
 from patlink.llm import personal_data as personal
 from patlink.session import new_run_dir
 
@@ -74,3 +74,8 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the strings of 50 bytes that an earlier document has already."""
     return repeated_windows.drop_repeats(read(spark, tables_dir, "documents")).drop("kept")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, tables_dir, "documents"))

@@ -26,9 +26,12 @@ from patlink.llm.batches import MULTIPLIERS, mix, steps, text_frame, utf8, windo
 from patlink.session import materialize
 
 WIDTH, SEED = 50, 20
-HELD = 1 << 21                # records a task settles among themselves at once
+HELD = 1 << 20                # records a task settles among themselves at once
 MIXED = np.uint64(0)          # second digit of a note that a group has several
+WHOLE = np.uint64(1)          # second digit where the first is all there is
 DIGIT = np.uint64((1 << 48) - 1)
+COPIED, OPEN = 1, 2
+PACKED = (pa.int32(), pa.int32(), pa.binary())
 Records = tuple[np.ndarray, np.ndarray, np.ndarray]  # first digit, second digit, document
 
 
@@ -61,7 +64,7 @@ class Cells:
         self.row = np.searchsorted(offsets, self.first, "right") - 1
         self.seed = seeds[anchor[self.first]]
         self.code = mix(self.windows[self.first] * MULTIPLIERS[0] + self.windows[self.last] * MULTIPLIERS[1]
-                        + (self.last - self.first).astype(np.uint64)) & DIGIT | np.uint64(1)
+                        + (self.last - self.first).astype(np.uint64)) & DIGIT | np.uint64(2)
 
 
 def settle(records: Records) -> tuple[Records, Records, Records]:
@@ -116,7 +119,7 @@ def joined(parts: list[Records]) -> Records:
 
 
 def copies(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Records]], parts: int) -> DataFrame:
-    """Which records of ``rows`` are copies and which stay open: (doc_id, copied, open), each a list of digits."""
+    """Which records of ``rows`` are copies and which stay open, packed as (document, digit) by task of the document."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for records in chain((r for batch in batches for r in find(batch)), [None]):
@@ -151,31 +154,44 @@ def copies(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Records]],
             held[2].append(open_)
         if not held[1]:
             return
-        copied, open_ = joined(held[1]), (joined(held[2]) if held[2] else None)
-        found = {0: (copied[2], copied[1])}
-        if open_ is not None:
-            found[1] = (open_[2], open_[1])
-        rows: dict[int, list] = {}
-        for kind, (docs, digits) in found.items():
-            order = np.argsort(docs, kind="stable")
-            docs, digits = docs[order], digits[order]
-            keys, starts = np.unique(docs, return_index=True)
-            for key, low, high in zip(keys.tolist(), starts.tolist(), [*starts[1:].tolist(), len(docs)]):
-                rows.setdefault(key, [b"", b""])[kind] = np.unique(digits[low:high]).tobytes()
-        keys = list(rows)
-        for low in range(0, len(keys), 10_000):
-            some = keys[low:low + 10_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int64()), pa.array([rows[k][0] for k in some], pa.binary()),
-                 pa.array([rows[k][1] for k in some], pa.binary())], names=["doc_id", "copied", "open"])
+        for kind in (COPIED, OPEN):
+            if held[kind]:
+                group, digit, doc = joined(held[kind])
+                task = (mix(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((doc, task))
+                cuts = np.searchsorted(task[order], np.arange(parts + 1)).tolist()
+                code = np.where(digit == WHOLE, group, digit)
+                found = [(i, kind, pack(doc[order[low:high]], code[order[low:high]]))
+                         for i, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), PACKED)],
+                                                     names=["task", "kind", "records"])
 
     return (rows.mapInArrow(spread, "task int, kind int, records binary").repartitionById(parts, "task")
-            .mapInArrow(gather, "doc_id long, copied binary, open binary"))
+            .mapInArrow(gather, "task int, kind int, records binary"))
+
+
+def by_document(found: DataFrame, parts: int) -> DataFrame:
+    """One row per document of what ``copies`` found: doc_id and ``codes``, its list of digits."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [unpack(x, (np.int64, np.uint64)) for batch in batches for x in batch.column(2).to_pylist()]
+        if held:
+            docs, codes = joined(held)
+            order = np.argsort(docs, kind="stable")
+            keys, starts = np.unique(docs[order], return_index=True)
+            data, ends = codes[order].tobytes(), [*(starts * 8).tolist(), len(codes) * 8]
+            for low in range(0, len(keys), 10_000):
+                cuts = ends[low:low + 10_001]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[low:low + 10_000]), pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    names=["doc_id", "codes"])
+
+    return found.repartitionById(parts, "task").mapInArrow(merge, "doc_id long, codes binary")
 
 
 def listed(column: pa.Array, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-    """The digits that lists of binary values hold for rows ``low`` to ``high``, and their rows."""
-    values = [b"".join(x or ()) for x in column.slice(low, high - low).to_pylist()]
+    """The digits listed for rows ``low`` to ``high``, and their rows."""
+    values = [x or b"" for x in column.slice(low, high - low).to_pylist()]
     sizes = [len(x) // 8 for x in values]
     return np.frombuffer(b"".join(values), np.uint64), np.repeat(np.arange(high - low), sizes)
 
@@ -220,7 +236,7 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, parts: int | None = None,
             first, sizes = cells.first[chosen], (cells.last - cells.first)[chosen] + 1
             place = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
             codes = cells.windows[place]
-            yield codes, codes | np.uint64(1), keys[low + np.repeat(cells.row[chosen], sizes)]
+            yield codes, np.full(len(codes), WHOLE), keys[low + np.repeat(cells.row[chosen], sizes)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,10 +257,9 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, parts: int | None = None,
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     found = materialize(copies(docs, by_cell, parts))
-    open_ = found.where("octet_length(open) > 0").groupBy("doc_id").agg(F.collect_list("open").alias("codes"))
+    open_ = by_document(found.where(F.col("kind") == OPEN), parts)
     windows = copies(docs.join(open_.hint("shuffle_hash"), "doc_id"), by_window, parts)
-    copied = (found.select("doc_id", "copied").unionByName(windows.select("doc_id", "copied"))
-              .where("octet_length(copied) > 0").groupBy("doc_id").agg(F.collect_list("copied").alias("codes")))
+    copied = by_document(found.where(F.col("kind") == COPIED).unionByName(windows), parts)
     return (docs.join(copied.hint("shuffle_hash"), "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
             .withColumn("doc_id", F.when(F.col("doc_id") > least, F.col("doc_id"))))
@@ -258,7 +273,7 @@ def covered_bytes(data: np.ndarray, offsets: np.ndarray, width: int, codes: np.n
         whole = among(cells.code, cells.row, codes, rows)
         sizes = cells.last - cells.first + 1
         place = np.arange(sizes.sum()) + np.repeat(cells.first - np.cumsum(sizes) + sizes, sizes)
-        single = place[among(cells.windows[place] | np.uint64(1), np.repeat(cells.row, sizes), codes, rows)]
+        single = place[among(cells.windows[place], np.repeat(cells.row, sizes), codes, rows)]
         np.add.at(depth, np.concatenate([cells.first[whole], single]), 1)
         np.add.at(depth, np.concatenate([cells.last[whole], single]) + width, -1)
     return np.cumsum(depth[:-1]) > 0
