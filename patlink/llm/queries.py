@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.llm import (byte_pairs, fingerprints, html_text, jaccard_join, language, licenses,
+from patlink.llm import (byte_pairs, decontamination, fingerprints, html_text, jaccard_join, language, licenses,
                          repeated_windows, token_files)
 from patlink.llm import personal_data as personal
 from patlink.session import new_run_dir
@@ -79,3 +79,10 @@ def without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages: one row per document and passage."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    leaks = decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark"))
+    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
