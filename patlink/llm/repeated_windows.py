@@ -62,7 +62,7 @@ class Cells:
         held = inside[first]
         self.first, self.last = first[held], last[held]
         self.row = np.searchsorted(offsets, self.first, "right") - 1
-        self.seed = seeds[anchor[self.first]]
+        self.seed = mix(seeds[anchor[self.first]])  # anchors have small hashes; these use the whole range again
         self.code = mix(self.windows[self.first] * MULTIPLIERS[0] + self.windows[self.last] * MULTIPLIERS[1]
                         + (self.last - self.first).astype(np.uint64)) & DIGIT | np.uint64(2)
 
