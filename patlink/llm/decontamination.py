@@ -23,7 +23,8 @@ WORD = re.compile(r"\w+")
 ITEMS = 1000               # items searched for in one pass; more take more passes
 RANK = 256
 STRIDE, STRETCH = 16, 4    # words of a block, blocks of a stretch
-EVERYWHERE = 0.1           # share of documents from which a word says nothing
+EVERYWHERE = 0.02          # share of documents from which a word says little
+TELLING = 8                # an item's rarest words, which count in any case
 COSINE = 0.4
 SHARED, SHARED_WITH_END = 0.75, 0.6   # share of an item's words in order, without and with its closing words
 CLOSING = 5
@@ -106,20 +107,23 @@ class Retriever:
         if not len(at):
             return []
         blocks, starts = np.unique(at // STRIDE, return_index=True)
-        sums = np.zeros((blocks[-1] + 1 + STRETCH, self.rows.shape[1]), np.float32)
+        sums = np.zeros((blocks[-1] + 2 * STRETCH - 1, self.rows.shape[1]), np.float32)
         sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], starts)
         sums = sum(sums[i:len(sums) - STRETCH + 1 + i] for i in range(STRETCH))  # stretches from STRETCH - 1 blocks earlier
-        norms = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        held = np.flatnonzero(np.bincount((blocks[:, None] + np.arange(STRETCH)).ravel()))
+        sums = sums[held]
+        likely = sums @ self.vectors
         found: dict[int, dict] = {}
-        likely = (sums / norms) @ self.vectors
-        for block, item in np.argwhere(likely >= COSINE).tolist():
+        likely /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        for row, item in np.argwhere(likely >= COSINE).tolist():
+            block = int(held[row])
             number, own = self.items[item]
             first = max(0, (block - STRETCH + 1) * STRIDE - len(own) // 2)
             near = words[first:(block + 1) * STRIDE + len(own) // 2]
             share = self.in_order(item, near) / len(own)
             if share >= SHARED or share >= SHARED_WITH_END and self.closes(own, near):
                 if item not in found or share > found[item]["shared"]:
-                    found[item] = {"item_id": number, "cosine": float(likely[block, item]), "shared": share,
+                    found[item] = {"item_id": number, "cosine": float(likely[row, item]), "shared": share,
                                    "first_word": first}
         return [found[item] for item in sorted(found)]
 
@@ -143,7 +147,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_k
     while block := [(number, words) for number, value in islice(rows, ITEMS) if (words := words_of(value))]:
         codes = {word: i for i, word in enumerate(sorted({w for _, words in block for w in words}))}
         counts, total = document_counts(docs, codes, text)
-        rare = (counts <= max(EVERYWHERE * total, 1))
+        rare = counts <= EVERYWHERE * total
+        for _, words in block:
+            rare[sorted({codes[w] for w in words}, key=lambda code: (counts[code], code))[:TELLING]] = True
         weights = np.where(rare, np.log((total + 1) / (counts + 1)) + 1e-3, 0.0)
         items = docs.sparkSession.createDataFrame([(" ".join(words),) for _, words in block], "text string")
         retriever = Retriever(block, codes, weights, latent_axes(items, codes, weights, RANK))

@@ -26,8 +26,8 @@ from patlink.operators.components import connected_components
 from patlink.session import materialize
 
 WORDS, PERCENT = 5, 75      # words of a shingle, and the least likeness in per cent
-COMMON = 0.002              # share of a batch's documents from which a shingle counts as common
-LEAST_COMMON = 8
+COMMON = 0.0005             # share of a batch's documents from which a shingle counts as common
+LEAST_COMMON = 4
 GROUP = 200                 # documents compared with one other in one group
 HELD = 1 << 20
 NO_KEY = -(1 << 63)
@@ -109,6 +109,7 @@ def shared_shingles(rows: DataFrame, common: np.ndarray, words: int, percent: in
                     continue
                 seen.add(name)
                 first, often = rare_first(codes, common, percent)
+                first = mix(first)  # small hashes were chosen; these use the whole range again
                 # Lists of common shingles are spread over all tasks; the others must meet.
                 task = np.where(often, mix(first ^ np.uint64(name)), first)
                 held.append((task, first, np.full(len(first), name - (1 << 63), np.int64),
