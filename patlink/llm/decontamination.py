@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ RANK = 256
 STRIDE, STRETCH = 16, 4    # words of a block, blocks of a stretch
 EVERYWHERE = 0.02          # share of documents from which a word says little
 TELLING = 8                # an item's rarest words, which count in any case
-COSINE = 0.4
+COSINE = 0.7
+LEAST_TELLING = 3          # such words in a stretch worth a look, unless an item has fewer
 SHARED, SHARED_WITH_END = 0.75, 0.6   # share of an item's words in order, without and with its closing words
 CLOSING = 5
 
@@ -84,6 +85,7 @@ class Retriever:
         self.telling = weights > 0
         vectors = np.stack([self.rows[[codes[w] for w in words]].sum(axis=0) for _, words in items])
         self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T.copy()
+        self.least = min([LEAST_TELLING, *(sum(self.telling[codes[w]] for w in words) for _, words in items)])
         self.places = [{} for _ in items]
         for places, (_, words) in zip(self.places, items):
             for i, word in enumerate(words):
@@ -102,7 +104,7 @@ class Retriever:
 
     def search(self, text: str | None) -> list[dict]:
         words = words_of(text)
-        codes = np.fromiter((self.codes.get(w, -1) for w in words), np.int64, len(words))
+        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero((codes >= 0) & self.telling[codes])
         if not len(at):
             return []
@@ -110,7 +112,9 @@ class Retriever:
         sums = np.zeros((blocks[-1] + 2 * STRETCH - 1, self.rows.shape[1]), np.float32)
         sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], starts)
         sums = sum(sums[i:len(sums) - STRETCH + 1 + i] for i in range(STRETCH))  # stretches from STRETCH - 1 blocks earlier
-        held = np.flatnonzero(np.bincount((blocks[:, None] + np.arange(STRETCH)).ravel()))
+        sizes = np.diff(starts, append=len(at))
+        held = np.flatnonzero(np.bincount((blocks[:, None] + np.arange(STRETCH)).ravel(),
+                                          np.repeat(sizes, STRETCH)) >= self.least)
         sums = sums[held]
         likely = sums @ self.vectors
         found: dict[int, dict] = {}
