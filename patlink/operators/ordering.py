@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patlink.session import materialize
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` with a 1-based position column following ``order`` (make it total for unique ranks)."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample that every plan draws anew, so both uses must read one stored partitioning.
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_idx", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import glob
 import os
-import shutil
 
 import pytest
 from compare import data_dir
+from pyspark.sql import functions as F
 
+from patlink.operators.ordering import with_position
 from patlink.plans import matching_jobs, outcome_jobs
 from patlink.plans.flow import LinkageFlow
 from patlink.session import new_run_dir
@@ -43,10 +44,18 @@ def test_readable_queue_files_are_in_inspection_order(spark):
 
 def test_flow_refuses_without_decisions_for_both_stages(spark, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(ODD, folder)
+    os.mkdir(folder)
+    for name in os.listdir(ODD):
+        if name != "review_verdicts.parquet":
+            os.symlink(os.path.join(ODD, name), os.path.join(folder, name))
     verdicts = spark.read.parquet(os.path.join(ODD, "review_verdicts.parquet")).where("stage = 'match'")
-    target = os.path.join(folder, "review_verdicts.parquet")
-    shutil.rmtree(target) if os.path.isdir(target) else os.remove(target)
-    verdicts.write.parquet(target)
+    verdicts.write.parquet(os.path.join(folder, "review_verdicts.parquet"))
     with pytest.raises(RuntimeError, match="registry"):
         outcome_jobs.final_outcome(spark, folder)
+
+
+def test_positions_are_consecutive_over_many_rows(spark):
+    rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("code"), F.rand(3).alias("other"))
+    placed = with_position(rows, [F.col("code")])
+    n, low, high = placed.select(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert (n, low, high) == (1_000_000, 1, 1_000_000)
