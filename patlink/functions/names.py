@@ -22,8 +22,6 @@ DEFAULT_LEGAL_FORMS = (
 _DELETED = r"[.'’]"
 # A run of characters that are neither Unicode letters, marks nor digits.
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
-# Upper bound on the legal-form list gathered to the driver to build the pattern.
-MAX_LEGAL_FORMS = 5000
 
 PAIR_SEPARATOR = "\u001f"
 
@@ -38,22 +36,18 @@ def normalise(col: Column) -> Column:
     return F.trim(c)
 
 
-def legal_form_words(legal_forms: DataFrame | None, column: str = "form",
-                     max_forms: int = MAX_LEGAL_FORMS) -> list[str]:
+def legal_form_words(legal_forms: DataFrame | None, column: str = "form") -> list[str]:
     """The cleaned, distinct legal forms of a legal-form table.
 
-    The table is a short lookup list; its size is checked before it is
-    brought to the driver, where it becomes one regular expression.
+    The table is a fixed lookup list, independent of the data's size; Spark
+    cleans it, and its distinct words become one regular expression.
     """
     if legal_forms is None:
         return list(DEFAULT_LEGAL_FORMS)
     cleaned = (legal_forms.select(normalise(F.col(column)).alias("w"))
                .where(F.col("w").isNotNull() & (F.col("w") != ""))
                .distinct())
-    rows = cleaned.limit(max_forms + 1).collect()
-    if len(rows) > max_forms:
-        raise ValueError(f"legal-form list longer than {max_forms} entries")
-    return sorted({r["w"] for r in rows}, key=lambda w: (-len(w), w))
+    return sorted({r["w"] for r in cleaned.collect()}, key=lambda w: (-len(w), w))
 
 
 def trailing_forms_pattern(forms: Iterable[str]) -> str:

@@ -80,14 +80,18 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
     each unordered pair appears once, with ``source_key < target_key``.
 
     ``thresholds`` lists the values the threshold column may take; they are
-    checked here, before any job runs.  Rows with other values are dropped.
+    checked here, before any job runs.  A row with a value outside the range
+    fails the job.
 
     Returns source_key, target_key, distance int, score double.
     """
     for t in list(thresholds or []) + ([right_threshold] if right_threshold is not None else []):
         if not MIN_THRESHOLD <= int(t) <= 100:
             raise ValueError(f"similarity thresholds must lie in {MIN_THRESHOLD}..100, got {t}")
-    left = left.where(F.col(threshold_col).between(MIN_THRESHOLD, 100))
+    value = F.col(threshold_col).cast("int")
+    wrong = F.concat(F.lit(f"similarity threshold outside {MIN_THRESHOLD}..100: "), F.coalesce(value.cast("string"), F.lit("null")))
+    left = left.withColumn(threshold_col, F.when(value.between(MIN_THRESHOLD, 100), value)
+                           .otherwise(F.raise_error(wrong).cast("int")))
     declared = list(thresholds or []) + ([right_threshold] if right_threshold is not None else [])
     lowest = min(int(t) for t in declared) if declared else None
 

@@ -84,17 +84,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``tables_dir`` with its declared schema.
+    """Read one input table of ``tables_dir`` with its declared schema; further columns stay as stored.
 
     A declared schema would read a column missing from the files as nulls, so
     the files' own columns (from the Parquet footer) are checked first.
     """
     path = table_path(tables_dir, name)
-    present = set(spark.read.parquet(path).columns)
-    missing = [c for c in REQUIRED[name] if c not in present]
+    stored = spark.read.parquet(path).schema
+    missing = [c for c in REQUIRED[name] if c not in stored.names]
     if missing:
         raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    declared = spark.createDataFrame([], SCHEMAS[name]).schema
+    more = [field for field in stored.fields if field.name not in declared.names]
+    return spark.read.schema(T.StructType(declared.fields + more)).parquet(path)
 
 
 class Tables:

@@ -9,8 +9,10 @@ import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
+from patlink.functions.names import legal_form_words
 from patlink.operators.ordering import with_position
-from patlink.plans import matching_jobs, outcome_jobs
+from patlink.operators.similarity_join import similarity_join
+from patlink.plans import matching_jobs, outcome_jobs, panel_jobs
 from patlink.plans.flow import LinkageFlow
 from patlink.session import new_run_dir
 from patlink.sources.sinks import write_report
@@ -59,3 +61,22 @@ def test_positions_are_consecutive_over_many_rows(spark):
     placed = with_position(rows, [F.col("code")])
     n, low, high = placed.select(F.count_distinct("position"), F.min("position"), F.max("position")).first()
     assert (n, low, high) == (1_000_000, 1, 1_000_000)
+
+
+def test_further_deal_columns_and_long_form_lists_are_kept(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    os.mkdir(folder)
+    for name in os.listdir(ODD):
+        if name != "acquirors.parquet":
+            os.symlink(os.path.join(ODD, name), os.path.join(folder, name))
+    deals = spark.read.parquet(os.path.join(ODD, "acquirors.parquet")).withColumn("deal_note", F.lit("kept"))
+    deals.write.parquet(os.path.join(folder, "acquirors.parquet"))
+    assert panel_jobs.aggregate_stage(spark, folder).where("deal_note = 'kept'").count() == deals.count()
+    forms = spark.range(6000).select(F.concat(F.lit("form"), "id").alias("form"))
+    assert len(legal_form_words(forms)) == 6000
+
+
+def test_threshold_outside_the_range_fails(spark):
+    keys = spark.createDataFrame([("ALPHA BETA", 50)], "key string, t int")
+    with pytest.raises(Exception, match="similarity threshold"):
+        similarity_join(keys, keys.select("key"), threshold_col="t", right_threshold=90).collect()
