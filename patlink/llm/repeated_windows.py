@@ -29,7 +29,8 @@ WIDTH, SEED = 50, 20
 HELD = 1 << 20                # records a task settles among themselves at once
 MIXED = np.uint64(0)          # second digit of a note that a group has several
 WHOLE = np.uint64(1)          # second digit where the first is all there is
-DIGIT = np.uint64((1 << 48) - 1)
+DIGIT = np.uint64((1 << 40) - 1)   # bits of a second digit; with the first, 96 bits tell cells apart
+FIRST = ~np.uint64(0xFF)             # bits of a first digit
 COPIED, OPEN = 1, 2
 PACKED = (pa.int32(), pa.int32(), pa.binary())
 Records = tuple[np.ndarray, np.ndarray, np.ndarray]  # first digit, second digit, document
@@ -62,7 +63,7 @@ class Cells:
         held = inside[first]
         self.first, self.last = first[held], last[held]
         self.row = np.searchsorted(offsets, self.first, "right") - 1
-        self.seed = mix(seeds[anchor[self.first]])  # anchors have small hashes; these use the whole range again
+        self.seed = mix(seeds[anchor[self.first]]) & FIRST  # anchors have small hashes; these use the whole range again
         self.code = mix(self.windows[self.first] * MULTIPLIERS[0] + self.windows[self.last] * MULTIPLIERS[1]
                         + (self.last - self.first).astype(np.uint64)) & DIGIT | np.uint64(2)
 
