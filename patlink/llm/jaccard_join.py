@@ -1,10 +1,13 @@
 """Documents that share most of their word shingles, and the groups that such links form.
 
 Equal shingle sets are one class from the start.  Two classes can only reach the threshold if they share one of
-their rarest shingles, so only those are put into inverted lists; the classes on a list are first compared with its
-first member and, where that leaves a list in several groups, with one another across groups.  No pair within a group
+their rarest shingles, so only those are put into inverted lists; the classes on a list are first compared with one
+of them and, where that leaves a list in several groups, with one another across groups.  No pair within a group
 needs a look, so large groups of copies stay cheap and no link between groups is lost.
 
+All sets are ordered alike, common shingles last.  At the first shingle that two sets share, what follows in each
+bounds their overlap, so texts that share a common passage and little else are never paired.
+
 Overlaps are counted by T-occurrence search (DivideSkip): a document's short inverted lists are merged, its long ones
 only probed for the candidates that could still reach the required overlap.
 """
@@ -29,6 +32,7 @@ WORDS, PERCENT = 5, 75      # words of a shingle, and the least likeness in per
 COMMON = 0.0005             # share of a batch's documents from which a shingle counts as common
 LEAST_COMMON = 4
 GROUP = 200                 # documents compared with one other in one group
+PIVOTS = 8                  # members that lists of the same documents are compared with
 HELD = 1 << 20
 NO_KEY = -(1 << 63)
 
@@ -98,7 +102,10 @@ def summaries(rows: DataFrame, words: int) -> DataFrame:
 
 
 def shared_shingles(rows: DataFrame, common: np.ndarray, words: int, percent: int, parts: int) -> DataFrame:
-    """Rare shingles that several classes have, with these: (shingle, class, n)."""
+    """Rare shingles that several classes have, with these: (shingle, class, n, rest).
+
+    ``n`` is the size of the class's set and ``rest`` how much of it is left from this shingle on.
+    """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, seen = [], 0, set()
         for text in chain((x for b in batches for x in b.column(2).to_pylist()), [None]):
@@ -112,8 +119,9 @@ def shared_shingles(rows: DataFrame, common: np.ndarray, words: int, percent: in
                 first = mix(first)  # small hashes were chosen; these use the whole range again
                 # Lists of common shingles are spread over all tasks; the others must meet.
                 task = np.where(often, mix(first ^ np.uint64(name)), first)
+                sizes = (len(codes) << 32) + len(codes) - np.arange(len(first))  # both numbers in one
                 held.append((task, first, np.full(len(first), name - (1 << 63), np.int64),
-                             np.where(often, -1, 1) * len(codes)))
+                             np.where(often, -sizes, sizes)))
                 count += len(first)
             if held and (text is None or count >= HELD):
                 found = joined(held)
@@ -142,13 +150,14 @@ def shared_shingles(rows: DataFrame, common: np.ndarray, words: int, percent: in
         shingle, name, n = shingle[new], name[new], n[new]
         same = np.concatenate([[False], shingle[1:] == shingle[:-1], [False]])
         keep = same[1:] | same[:-1] | (n < 0)
-        for low in range(0, int(keep.sum()), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[keep][low:low + 100_000]) for x in (shingle.view(np.int64), name, np.abs(n))],
-                names=["shingle", "class", "n"])
+        sizes = np.abs(n[keep])
+        columns = shingle.view(np.int64)[keep], name[keep], sizes >> 32, sizes & 0xFFFFFFFF
+        for low in range(0, len(sizes), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[low:low + 100_000]) for x in columns],
+                                             names=["shingle", "class", "n", "rest"])
 
     return (rows.mapInArrow(spread, "task int, records binary").repartitionById(parts, "task")
-            .mapInArrow(gather, "shingle long, class long, n long"))
+            .mapInArrow(gather, "shingle long, class long, n long, rest long"))
 
 
 def links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -202,11 +211,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     common = np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
     lists = materialize(shared_shingles(rows, common, words, percent, parts))
 
-    similar = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    firsts = lists.groupBy("shingle").agg(F.min(F.struct("class", "n")).alias("first"))
-    pairs = materialize(lists.join(firsts, "shingle").select(F.col("first.class").alias("a"), F.col("first.n").alias("m"),
-                                                             F.col("class").alias("b"), "n")
-                        .where((F.col("a") != F.col("b")) & similar).select("a", "b").distinct())
+    # Lists with the same members have one of PIVOTS leaders each, so that chains of near copies soon hang together.
+    turn = F.xxhash64("class", F.pmod("shingle", F.lit(PIVOTS)))
+    leaders = lists.groupBy("shingle").agg(F.min(F.struct(turn.alias("turn"), "class", "n")).alias("leader"))
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    pairs = materialize(lists.join(leaders, "shingle")
+                        .select(F.col("leader.class").alias("a"), F.col("leader.n").alias("m"), F.col("class").alias("b"), "n")
+                        .where((F.col("a") != F.col("b")) & F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)"))
+                        .groupBy(low.alias("low"), high.alias("high")).agg(F.min("a").alias("a"))
+                        .select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b")))
     classes = members.where("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "version")).alias("row"))
     wanted = (lists.select("class").distinct().join(classes, "class")
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
@@ -215,16 +228,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     linked = materialize(links(pairs, texts, words, percent))
     labels = connected_components(nodes, linked)
 
-    # Lists that still hold several groups: compare across them, where sizes allow a link.
+    # Lists that still hold several groups: compare across them, where what is left of both sets can hold the overlap.
+    similar = F.expr(f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + m)")
     placed = lists.join(labels.withColumnRenamed("node", "class"), "class")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(mixed.where("low < high").select("shingle"), "shingle")
-    across = (placed.select("shingle", F.col("class").alias("a"), "n", F.col("component").alias("c"))
+    across = (placed.select("shingle", F.col("class").alias("a"), "n", "rest", F.col("component").alias("c"))
               .join(placed.select("shingle", F.col("class").alias("b"), F.col("n").alias("m"),
-                                  F.col("component").alias("d")), "shingle")
+                                  F.col("rest").alias("other_rest"), F.col("component").alias("d")), "shingle")
               .where((F.col("c") < F.col("d")) & similar)
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
+              .join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
     across = materialize(across)
     if across.limit(1).count():
         more = materialize(links(across, texts, words, percent))
