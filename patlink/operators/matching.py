@@ -67,8 +67,10 @@ def best_pairs(pairs: DataFrame) -> DataFrame:
     """Pairs holding their source key's top score; n_tied counts them, ambiguous flags ties.
 
     A grouped maximum (partial aggregation) joined back, so a source key with
-    many candidate targets never has to fit one task.
+    many candidate targets never has to fit one task.  The pairs are stored
+    first, so that each is scored once.
     """
+    pairs = materialize(pairs)
     top = pairs.groupBy("source_key").agg(F.max("score").alias("top"))
     best = (pairs.join(top, "source_key")
             .where(F.col("score") == F.col("top")).drop("top"))

@@ -197,7 +197,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuzzy match counts at thresholds 80, 85, 90 and 95 from one scoring pass at 80."""
     fl = LinkageFlow(spark, tables_dir)
     lowest = min(SWEEP_THRESHOLDS)
-    pairs = (fuzzy_key_pairs(fl, lowest)
+    pairs = (materialize(fuzzy_key_pairs(fl, lowest))
              .withColumn("L", F.greatest(F.char_length("source_key"), F.char_length("target_key"))))
     swept = (pairs.withColumn("threshold", F.explode(F.array(*[F.lit(t) for t in SWEEP_THRESHOLDS])))
              .where(passes(F.col("distance"), F.col("L"), F.col("threshold"))))

@@ -67,8 +67,8 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_reviewed(spark: SparkSession, path: str) -> DataFrame:
-    """The pair ids a reviewer left in an edited queue file set (CSV with header)."""
-    return (spark.read.option("header", True).schema("pair_id string").csv(path)
+    """The pair ids a reviewer left in an edited queue file set: the CSV column of that name, wherever it stands."""
+    return (spark.read.option("header", True).option("inferSchema", False).csv(path)
             .select("pair_id").where(F.col("pair_id").isNotNull()).distinct())
 
 
@@ -78,13 +78,26 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def run_timestamp() -> str:
+    """The present time in UTC, as snapshot folders are named."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was stored under ``path`` to the end: Spark marks that with a _SUCCESS file."""
+    fs, _, jvm = _hadoop_fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+
+
 def publish_snapshot(df: DataFrame, root: str, run_ts: str | None = None) -> str:
     """Write ``df`` under ``root/<run_ts>`` and mark it complete only after all files.
 
+    ``run_ts`` is the start of the run, as ``run_timestamp`` gave it then.
+
     The folder is new for every run (the write fails if it exists), earlier
     snapshots are never touched, and an interrupted run leaves no marker.
     """
-    run_ts = run_ts or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    run_ts = run_ts or run_timestamp()
     path = os.path.join(root, run_ts)
     df.write.mode("errorifexists").parquet(path)
     fs, _, jvm = _hadoop_fs(df.sparkSession, path)

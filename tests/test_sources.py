@@ -53,7 +53,8 @@ def test_report_round_trip_and_reviewed_ids(spark, tmp_path):
     # a reviewer deletes every other row and saves the rest under a new name
     kept = typed.orderBy("pair_id").collect()[::2]
     edited = str(tmp_path / "edited")
-    spark.createDataFrame([(r.pair_id,) for r in kept], "pair_id string").write.option("header", True).csv(edited)
+    rows = [("a remark", r.pair_id) for r in kept]  # the column may have moved
+    spark.createDataFrame(rows, "note string, pair_id string").write.option("header", True).csv(edited)
     assert {r.pair_id for r in read_reviewed(spark, edited).collect()} == {r.pair_id for r in kept}
 
 

@@ -56,6 +56,19 @@ def test_flow_refuses_without_decisions_for_both_stages(spark, tmp_path):
         outcome_jobs.final_outcome(spark, folder)
 
 
+def test_half_written_queue_is_refused(spark, tmp_path):
+    queue = str(tmp_path / "queue")
+    spark.range(3).write.parquet(queue)
+    os.remove(os.path.join(queue, "_SUCCESS"))
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        outcome_jobs.resume_after_review(spark, ODD, queue, queue)
+
+
+def test_best_pairs_are_scored_once(spark):
+    plan = matching_jobs.best_match(spark, ODD)._jdf.queryExecution().optimizedPlan().toString()
+    assert "levenshtein" not in plan
+
+
 def test_positions_are_consecutive_over_many_rows(spark):
     rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("code"), F.rand(3).alias("other"))
     placed = with_position(rows, [F.col("code")])
