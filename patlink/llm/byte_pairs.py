@@ -21,7 +21,7 @@ from patlink.llm.batches import add_columns
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Before a single space between two non-blanks every encoding starts anew, so what stands between can be remembered.
 UNIT_START = regex.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 300_000   # words of one generation; a worker remembers two
+REMEMBERED = 700_000   # words of one generation; a worker remembers two
 SLICE_CHARS = 4 << 20  # characters encoded together
 NONE = np.int64(1) << 62
 
