@@ -86,11 +86,20 @@ class Retriever:
         vectors = np.stack([self.rows[[codes[w] for w in words]].sum(axis=0) for _, words in items])
         self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T.copy()
         self.least = min([LEAST_TELLING, *(sum(self.telling[codes[w]] for w in words) for _, words in items)])
+        self.item_codes = [np.array(sorted({codes[w] for w in words})) for _, words in items]
+        self.marks = np.zeros(len(codes) + 1, bool)   # the last one stands for words of no item
         self.places = [{} for _ in items]
         for places, (_, words) in zip(self.places, items):
             for i, word in enumerate(words):
                 places[word] = places.get(word, 0) | 1 << i
 
+    def words_shared(self, item: int, codes: np.ndarray) -> int:
+        """How many of a stretch's words the item has: no common subsequence is longer."""
+        self.marks[self.item_codes[item]] = True
+        count = np.count_nonzero(self.marks[codes])
+        self.marks[self.item_codes[item]] = False
+        return count
+
     def in_order(self, item: int, words: list[str]) -> int:
         """Words of the longest common subsequence, with one bit for each word of the item."""
         places, full = self.places[item], (1 << len(self.items[item][1])) - 1
@@ -109,13 +118,14 @@ class Retriever:
         if not len(at):
             return []
         blocks, starts = np.unique(at // STRIDE, return_index=True)
-        sums = np.zeros((blocks[-1] + 2 * STRETCH - 1, self.rows.shape[1]), np.float32)
-        sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], starts)
-        sums = sum(sums[i:len(sums) - STRETCH + 1 + i] for i in range(STRETCH))  # stretches from STRETCH - 1 blocks earlier
         sizes = np.diff(starts, append=len(at))
         held = np.flatnonzero(np.bincount((blocks[:, None] + np.arange(STRETCH)).ravel(),
                                           np.repeat(sizes, STRETCH)) >= self.least)
-        sums = sums[held]
+        if not len(held):
+            return []
+        sums = np.zeros((blocks[-1] + 2 * STRETCH - 1, self.rows.shape[1]), np.float32)
+        sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], starts)
+        sums = sum(sums[held + i] for i in range(STRETCH))  # a stretch begins STRETCH - 1 blocks earlier
         likely = sums @ self.vectors
         found: dict[int, dict] = {}
         likely /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
@@ -123,7 +133,10 @@ class Retriever:
             block = int(held[row])
             number, own = self.items[item]
             first = max(0, (block - STRETCH + 1) * STRIDE - len(own) // 2)
-            near = words[first:(block + 1) * STRIDE + len(own) // 2]
+            last = (block + 1) * STRIDE + len(own) // 2
+            if self.words_shared(item, codes[first:last]) < min(SHARED, SHARED_WITH_END) * len(own):
+                continue
+            near = words[first:last]
             share = self.in_order(item, near) / len(own)
             if share >= SHARED or share >= SHARED_WITH_END and self.closes(own, near):
                 if item not in found or share > found[item]["shared"]:
