@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from patlink.llm import byte_pairs, decontamination, jaccard_join, language, personal_data
 from patlink.llm.queries import vocabulary
-from patlink.session import new_run_dir
+from patlink.session import materialize, new_run_dir
+
+SENT_TO_ALL = 1_000_000  # identifiers, of 8 bytes each
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -19,8 +21,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest doc_id."""
     groups = jaccard_join.near_duplicates(docs)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    kept = materialize(groups.where("doc_id <=> component_id").select("doc_id").distinct())
+    # Few enough identifiers go to every task, so that whole texts need not be shuffled.
+    way = "broadcast" if kept.count() <= SENT_TO_ALL else "shuffle_hash"
+    return docs.join(kept.hint(way), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from patlink.llm.batches import mix, text_frame, window_hashes
 from patlink.llm.repeated_windows import joined, pack, unpack
 from patlink.operators.components import connected_components
-from patlink.session import materialize
+from patlink.session import materialize, new_run_dir
 
 WORDS, PERCENT = 5, 75      # words of a shingle, and the least likeness in per cent
 COMMON = 0.0005             # share of a batch's documents from which a shingle counts as common
@@ -160,6 +160,13 @@ def shared_shingles(rows: DataFrame, common: np.ndarray, words: int, percent: in
             .mapInArrow(gather, "shingle long, class long, n long, rest long"))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as compressed files in the shared folder, which take less room than a checkpoint."""
+    folder = new_run_dir(df.sparkSession, "near_duplicates")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that are alike enough.  Classes with many partners are compared in groups."""
     pairs = pairs.join(pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("groups")), "a")
@@ -209,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     often = (made.where("class IS NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= max(LEAST_COMMON, COMMON / 2 * total)).select("shingle").toPandas())
     common = np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
-    lists = materialize(shared_shingles(rows, common, words, percent, parts))
+    lists = stored(shared_shingles(rows, common, words, percent, parts))
 
     # Lists with the same members have one of PIVOTS leaders each, so that chains of near copies soon hang together.
     turn = F.xxhash64("class", F.pmod("shingle", F.lit(PIVOTS)))
@@ -223,7 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     classes = members.where("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "version")).alias("row"))
     wanted = (lists.select("class").distinct().join(classes, "class")
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
-    texts = materialize(rows.join(wanted.hint("shuffle_hash"), ["doc_id", "version"]).select("class", "text"))
+    texts = stored(rows.join(wanted.hint("shuffle_hash"), ["doc_id", "version"]).select("class", "text"))
     nodes = lists.select(F.col("class").alias("node"))
     linked = materialize(links(pairs, texts, words, percent))
     labels = connected_components(nodes, linked)
