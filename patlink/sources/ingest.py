@@ -101,10 +101,12 @@ def registry_names(registry: DataFrame) -> DataFrame:
 def store_by_year(typed: DataFrame, root: str, replace: bool = False) -> None:
     """Store typed patent rows split by year.
 
+    Rows are gathered by year before writing, so that a year has few files however many tasks read the input; adaptive
+    execution splits a year that is too large for one task.
     With ``replace`` only the years present in ``typed`` are rewritten
     (dynamic partition overwrite); every other year's files stay as they are.
     """
-    writer = typed.write.partitionBy("patent_year")
+    writer = typed.hint("rebalance", F.col("patent_year")).write.partitionBy("patent_year")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

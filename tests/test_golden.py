@@ -163,6 +163,16 @@ def test_replacing_one_year_leaves_other_years_alone(spark):
     assert got == {(1994, "patents_1994.csv"): 1, (1995, "patents_1995.csv"): 1}
 
 
+def test_a_year_has_few_files_however_many_tasks_read_the_rows(spark, tmp_path):
+    root = str(tmp_path / "years")
+    rows = spark.range(0, 4000, numPartitions=40).selectExpr(
+        "concat('US', id) AS patent_id", "'made_up.csv' AS source_file", "int(1990 + id % 5) AS patent_year")
+    store_by_year(rows, root)
+    assert sorted(p.name for p in (tmp_path / "years").glob("patent_year=*")) == [f"patent_year={y}" for y in range(1990, 1995)]
+    assert all(len(list(p.glob("*.parquet"))) == 1 for p in (tmp_path / "years").glob("patent_year=*"))
+    assert spark.read.parquet(root).count() == 4000
+
+
 def test_dictionary_precedence_conflicts_and_statistics(spark):
     from patlink.operators import dictionary as dic
 
