@@ -2,7 +2,8 @@
 
 The benchmark's TF-IDF vectors, weighted by how rare words are in the whole corpus, are reduced by a randomised
 singular value decomposition.  Every stretch of a document is projected into that space; where its cosine with an item
-is high, the longest common subsequence of words and the item's closing words decide.
+is high, or it holds much of the item beside other text, the longest common subsequence of words and the item's closing
+words decide.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ STRIDE, STRETCH = 16, 4    # words of a block, blocks of a stretch
 EVERYWHERE = 0.02          # share of documents from which a word says little
 TELLING = 8                # an item's rarest words, which count in any case
 COSINE = 0.7
+HELD = COSINE ** 2         # share of an item's weight in a stretch: its cosine is COSINE if nothing else stands there
 LEAST_TELLING = 3          # such words in a stretch worth a look, unless an item has fewer
 SHARED, SHARED_WITH_END = 0.75, 0.6   # share of an item's words in order, without and with its closing words
 CLOSING = 5
@@ -84,7 +86,10 @@ class Retriever:
         self.rows = axes * weights[:, None].astype(np.float32)
         self.telling = weights > 0
         vectors = np.stack([self.rows[[codes[w] for w in words]].sum(axis=0) for _, words in items])
-        self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T.copy()
+        norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        self.vectors = (vectors / norms[:, None]).T.copy()
+        # Of an item longer than a stretch, a stretch can hold only a part.
+        self.enough = norms * np.array([HELD * min(1.0, STRETCH * STRIDE / len(words)) for _, words in items], np.float32)
         self.least = min([LEAST_TELLING, *(sum(self.telling[codes[w]] for w in words) for _, words in items)])
         self.item_codes = [np.array(sorted({codes[w] for w in words})) for _, words in items]
         self.marks = np.zeros(len(codes) + 1, bool)   # the last one stands for words of no item
@@ -117,30 +122,31 @@ class Retriever:
         at = np.flatnonzero((codes >= 0) & self.telling[codes])
         if not len(at):
             return []
-        blocks, starts = np.unique(at // STRIDE, return_index=True)
-        sizes = np.diff(starts, append=len(at))
-        held = np.flatnonzero(np.bincount((blocks[:, None] + np.arange(STRETCH)).ravel(),
-                                          np.repeat(sizes, STRETCH)) >= self.least)
+        sizes = np.bincount(at // STRIDE)
+        blocks = np.flatnonzero(sizes)
+        held = np.flatnonzero(np.convolve(sizes, np.ones(STRETCH, np.int64)) >= self.least)
         if not len(held):
             return []
         sums = np.zeros((blocks[-1] + 2 * STRETCH - 1, self.rows.shape[1]), np.float32)
-        sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], starts)
+        sums[blocks + STRETCH - 1] = np.add.reduceat(self.rows[codes[at]], (np.cumsum(sizes) - sizes)[blocks])
         sums = sum(sums[held + i] for i in range(STRETCH))  # a stretch begins STRETCH - 1 blocks earlier
         likely = sums @ self.vectors
         found: dict[int, dict] = {}
-        likely /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        for row, item in np.argwhere(likely >= COSINE).tolist():
+        norms = np.maximum(np.linalg.norm(sums, axis=1), 1e-9)
+        # Neighbours lower an item's cosine, but not the weight that the item itself has in the stretch.
+        for row, item in np.argwhere(likely >= np.minimum(COSINE * norms[:, None], self.enough)).tolist():
             block = int(held[row])
             number, own = self.items[item]
-            first = max(0, (block - STRETCH + 1) * STRIDE - len(own) // 2)
-            last = (block + 1) * STRIDE + len(own) // 2
+            around = max(len(own) // 2, len(own) - (STRETCH - 1) * STRIDE)
+            first = max(0, (block - STRETCH + 1) * STRIDE - around)
+            last = (block + 1) * STRIDE + around
             if self.words_shared(item, codes[first:last]) < min(SHARED, SHARED_WITH_END) * len(own):
                 continue
             near = words[first:last]
             share = self.in_order(item, near) / len(own)
             if share >= SHARED or share >= SHARED_WITH_END and self.closes(own, near):
                 if item not in found or share > found[item]["shared"]:
-                    found[item] = {"item_id": number, "cosine": float(likely[row, item]), "shared": share,
+                    found[item] = {"item_id": number, "cosine": float(likely[row, item] / norms[row]), "shared": share,
                                    "first_word": first}
         return [found[item] for item in sorted(found)]
 

@@ -135,6 +135,17 @@ def test_leaks_literal_reworded_and_absent(spark):
     assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks} == {(100, 0), (101, 1)}
 
 
+def test_leaks_in_a_row_and_longer_than_a_stretch(spark):
+    pick = random.Random(8)
+    words = ["".join(pick.choice("bcdfgaeiou") for _ in range(6)) for _ in range(3000)]
+    items = [(i, " ".join(pick.choices(words, k=size))) for i, size in enumerate([15] * 20 + [25] * 10 + [200])]
+    filler = [(i, " ".join(pick.choices(words, k=300))) for i in range(60)]
+    docs = [*filler, (100, " ".join(text for _, text in items[:30])), (101, f"{filler[0][1]} {items[30][1]} {filler[1][1]}")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    leaks = {r.doc_id: {x.item_id for x in r.leaks} for r in found.collect() if r.leaks}
+    assert leaks == {100: set(range(30)), 101: {30}}
+
+
 def test_article_without_its_surroundings():
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Home</a></nav><article><h1>Title"
             "</h1><p>First <a href=1>link</a>\n &amp; more.<p>Second.<aside>Side</aside><div class='comments'>Nice</div>"
