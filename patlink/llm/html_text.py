@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 
 from patlink.llm.batches import add_columns
 
-# Comments, elements whose content is no text, and tags.
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|button|iframe)\b.*?(?:</\1\s*>|\Z)"
+# Comments, elements whose content is no text, and tags.  Scripts, styles and text areas without an end run to the end of
+# the page, as in browsers; of the other elements only the tag is left out then, or if it closes itself.
+PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                   r"|<(title|noscript|template|svg|select|button|iframe)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<!/)>"
+                   r"[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2[^>]*>"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -103,23 +106,23 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         if piece.start() > at:
             add(page[at:piece.start()])
         at = piece.end()
-        name = (piece[3] or "").lower()
+        name = (piece[4] or "").lower()
         if not name:
-            if piece[1]:
+            if piece[1] or piece[2]:
                 add(" ")
             continue
         if name == "a":
-            link = 0 if piece[2] else 1
+            link = 0 if piece[3] else 1
         if name in INLINE:
             if name == "br":
                 add(" ")
-            if not (piece[4] and not piece[2] and name not in VOID and NAMED.search(piece[4])) and not (
-                    piece[2] and stack and stack[-1][0] == name):
+            if not (piece[5] and not piece[3] and name not in VOID and NAMED.search(piece[5])) and not (
+                    piece[3] and stack and stack[-1][0] == name):
                 continue
-            if not piece[2] and place_of(name, piece[4], place) == place:
+            if not piece[3] and place_of(name, piece[5], place) == place:
                 continue
         close_block()
-        if piece[2]:
+        if piece[3]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 place = stack[depth][1]
@@ -128,7 +131,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             if stack and stack[-1][0] in ENDS_AT_BLOCK and (stack[-1][0] == name or stack[-1][0] == "p"):
                 place = stack.pop()[1]
             stack.append((name, place))
-            place = place_of(name, piece[4], place)
+            place = place_of(name, piece[5], place)
     if at < len(page):
         add(page[at:])
     close_block()

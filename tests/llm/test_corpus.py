@@ -154,6 +154,14 @@ def test_article_without_its_surroundings():
     assert html_text.main_text("") == html_text.main_text("<script>x</script>") == ""
 
 
+def test_pages_with_elements_left_open():
+    text = "<article><h1>Title</h1><p>" + "word " * 40
+    for start in ("<head><title>t</title><meta charset=utf-8><script>x</script><body>", "<head><title>t</title>",
+                  "<svg class=\"i\"/>", "<button>", "<svg><path d=\"M0\"/>", "<noscript>", "<select>", "<iframe src=x>"):
+        assert html_text.main_text(f"{start}{text}<svg><text>a</text></svg>") == "Title\n" + ("word " * 40).strip(), start
+    assert html_text.main_text(f"{text}<script>var x = 1;") == "Title\n" + ("word " * 40).strip()
+
+
 def test_byte_pairs_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     definition = byte_pairs.read_definition(spark, queries.vocabulary())
