@@ -25,13 +25,47 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS_AT_BLOCK = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 CONTENT = frozenset("article main".split())
 ASIDE = frozenset("nav footer aside form dialog menu".split())
-# Words in class, id and role that name what surrounds an article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in class, id and role that often, but not always, name what surrounds an article.
 ASIDE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer form login masthead menu modal nav navbar navigation newsletter notice notices "
     "pager pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split())
 
+# Labelled page parts under such names: place (1 in an article, 0 not), how often one of the words names the part and
+# what it stands in, words, share of linked words, and whether the part may hold main text.
+PARTS = """
+1 1 300 0.0 yes
+1 1  90 0.2 yes
+1 1  30 0.0 yes
+1 2 200 0.1 yes
+1 2  40 0.0 yes
+1 3  60 0.0 yes
+0 1 900 0.1 yes
+0 1 400 0.3 yes
+0 2 500 0.0 yes
+0 1 160 0.0 yes
+1 1   1 0.0 no
+1 1   6 0.0 no
+1 1  14 0.0 no
+1 2  20 0.1 no
+1 1  60 0.9 no
+1 2 150 0.8 no
+1 1 400 0.7 no
+1 5 300 0.0 no
+1 4 200 0.1 no
+1 6  45 0.0 no
+0 1   4 0.0 no
+0 1  13 0.0 no
+0 1  40 0.1 no
+0 2  80 0.0 no
+0 1 200 0.9 no
+0 1 600 0.7 no
+0 5 500 0.0 no
+0 4 900 0.1 no
+"""
+
 # Labelled blocks: place (1 in an article, -1 in a part beside it, 0 neither), words, share of linked words, the same
 # of the block before and after, and whether the block belongs to the main text.
 BLOCKS = """
@@ -85,15 +119,22 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text blocks in page order: text, place, words, linked words.
 
     A block ends at every tag that is not inline.  Inside an article or the page's main element a header is part
-    of it; elsewhere a header stands beside the text.
+    of it; elsewhere a header stands beside the text.  Parts under ASIDE_WORDS stand beside it if PARTS says so.
     """
-    found, stack, parts, linked = [], [], [], []
+    found, inside, stack, parts, linked = [], [], [], [], []
     place, link, at = 0, 0, 0
+    named: list[list[int]] = []  # parts under such names: place, how often named, words, linked words
+    words_around: tuple[str, ...] = ()
+    around: tuple[int, ...] = ()  # the parts that the text stands in
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             found.append((text, place, len(text.split()), len(html.unescape("".join(linked)).split())))
+            inside.append(around)
+            for part in around:
+                named[part][2] += found[-1][2]
+                named[part][3] += found[-1][3]
         parts.clear()
         linked.clear()
 
@@ -116,39 +157,49 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name in INLINE:
             if name == "br":
                 add(" ")
-            if not (piece[5] and not piece[3] and name not in VOID and NAMED.search(piece[5])) and not (
-                    piece[3] and stack and stack[-1][0] == name):
-                continue
-            if not piece[3] and place_of(name, piece[5], place) == place:
-                continue
+            continue
         close_block()
         if piece[3]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
-                place = stack[depth][1]
+                _, place, around, words_around = stack[depth]
                 del stack[depth:]
         elif name not in VOID:
             if stack and stack[-1][0] in ENDS_AT_BLOCK and (stack[-1][0] == name or stack[-1][0] == "p"):
-                place = stack.pop()[1]
-            stack.append((name, place))
-            place = place_of(name, piece[5], place)
+                _, place, around, words_around = stack.pop()
+            stack.append((name, place, around, words_around))
+            if name in CONTENT and place == 0:  # names of what holds the whole article say nothing of it
+                around, words_around = (), ()
+            place = place_of(name, place)
+            if place >= 0 and piece[5] and (names := aside_words(name, piece[5])):
+                words_around += names
+                around += (len(named),)
+                named.append([place, max(map(words_around.count, names)), 0, 0])
     if at < len(page):
         add(page[at:])
     close_block()
-    return found
+    if not named:
+        return found
+    belongs = decide(trained_tree(PARTS), np.array([(p, times, words, links / max(words, 1)) for p, times, words, links in named]))
+    return [block if all(belongs[part] for part in parts) else (block[0], -1, *block[2:])
+            for block, parts in zip(found, inside)]
 
 
-def place_of(name: str, attributes: str, place: int) -> int:
+def place_of(name: str, place: int) -> int:
     """Where text inside a tag stands, given where the tag stands: what lies beside the article stays there."""
     if place < 0 or name in ASIDE or name == "header" and place == 0:
         return -1
-    if attributes and name not in ("body", "html"):
-        for match in NAMED.finditer(attributes):
-            if any(word.lower() in ASIDE_WORDS for word in PART.findall(match[1])):
-                return -1
     return 1 if name in CONTENT else place
 
 
+def aside_words(name: str, attributes: str) -> tuple[str, ...]:
+    """The ASIDE_WORDS in a tag's class, id and role, in the singular; a heading's names tell its subject instead."""
+    if name in HEADINGS or name in ("body", "html", "head"):
+        return ()
+    return tuple(word.lower().removesuffix("s") for match in NAMED.finditer(attributes)
+                 for word in PART.findall(match[1]) if word.lower() in ASIDE_WORDS)
+
+
 def block_features(found: list[tuple[str, int, int, int]]) -> np.ndarray:
     """Place, words and share of linked words of each block, then words and share of the ones before and after."""
     own = np.array([(place, words, linked / words) for _, place, words, linked in found])
@@ -172,9 +223,9 @@ def grow(x: np.ndarray, keep: np.ndarray) -> tuple | bool:
     return feature, threshold, grow(x[left], keep[left]), grow(x[~left], keep[~left])
 
 
-@lru_cache(maxsize=1)
-def trained_tree() -> tuple | bool:
-    rows = [line.split() for line in BLOCKS.strip().splitlines()]
+@lru_cache(maxsize=2)
+def trained_tree(labelled: str) -> tuple | bool:
+    rows = [line.split() for line in labelled.strip().splitlines()]
     return grow(np.array([row[:-1] for row in rows], float), np.array([row[-1] == "yes" for row in rows]))
 
 
@@ -193,7 +244,7 @@ def main_text(page: str) -> str:
     found = blocks(page)
     if not found:
         return ""
-    return "\n".join(block[0] for block, keep in zip(found, decide(trained_tree(), block_features(found))) if keep)
+    return "\n".join(block[0] for block, keep in zip(found, decide(trained_tree(BLOCKS), block_features(found))) if keep)
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

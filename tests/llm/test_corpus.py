@@ -162,6 +162,21 @@ def test_pages_with_elements_left_open():
     assert html_text.main_text(f"{text}<script>var x = 1;") == "Title\n" + ("word " * 40).strip()
 
 
+def test_article_parts_under_names_of_surroundings():
+    long, short = ("word " * 40).strip(), "It works."
+    inside = (f'<h1>Title</h1><p>{long}</p><h2 id="related-work">Related work</h2><p>{long}</p><section id="search"><p>{long}</p>'
+              f'<p>{short}</p></section><p>Now <span class="share-price">12</span> dollars</p><div class="share-price">{long}</div>')
+    text = "\n".join(["Title", long, "Related work", long, long, short, "Now 12 dollars", long])
+    comments = f'<div id="comments" class="comments"><div class="comment"><p class="comment-text">{long}</p></div></div>'
+    links = '<div class="related">' + "<p><a href=x>Another page to read</a></p>" * 9 + "</div>"
+    for page in (f"<article>{inside}</article>", f'<div class="has-sidebar"><article>{inside}</article></div>',
+                 f'<article><div class="has-sidebar">{inside}</div></article>',
+                 f'<main>{inside}{comments}{links}<div class="ad">Buy one now</div></main>'):
+        assert html_text.main_text(page) == text, page
+    wrapped = f'<div class="has-sidebar"><h1>Title</h1>{f"<p>{long}</p>" * 5}</div>'
+    assert html_text.main_text(wrapped) == "\n".join(["Title"] + [long] * 5)
+
+
 def test_byte_pairs_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     definition = byte_pairs.read_definition(spark, queries.vocabulary())
