@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -106,9 +108,10 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, i
         if m.end() - m.start() >= 13 and 13 <= len(digits_of(m[0])) <= 19:
             more.append((m.start(), 2, m.end()))
     more += [(m.start(), 3, m.end()) for m in LOOSE_PHONE.finditer(text)]
-    kept, taken = [], sorted((s, e) for s, _, e in base)
+    kept, starts = [], [start for start, _, _ in base]
+    reach = [0, *accumulate((end for _, _, end in base), max)]  # where the first spans end, for each number of them
     for span in sorted(more, key=lambda s: (s[0], -s[2])):
-        if all(span[2] <= s or span[0] >= e for s, e in taken[-2000:]) and (not kept or kept[-1][2] <= span[0]):
+        if reach[bisect_left(starts, span[2])] <= span[0] and (not kept or kept[-1][2] <= span[0]):
             kept.append(span)
     return kept
 

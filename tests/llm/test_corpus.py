@@ -107,6 +107,14 @@ def test_personal_data_of_fixed_shape():
     assert personal_data.base_spans("9" * 100_000 + "@" * 1000) == []
 
 
+def test_fixed_spans_are_no_candidates_in_long_texts():
+    # A made-up card number and made-up addresses.
+    text = "card 4111 1111 1111 1111, " + "a@example.org " * 2500 + "(555) 010-9999"
+    base = personal_data.base_spans(text)
+    assert len(base) == 2501
+    assert personal_data.candidates(text, base) == [(len(text) - 14, 3, len(text))]
+
+
 def test_redaction_keeps_clean_texts(spark):
     docs = spark.createDataFrame([(1, "write to me@home.example.org now"), (2, "nothing here"), (3, None)], DOCS)
     found = sorted(personal_data.redact(docs, personal_data.train(docs)).collect())
