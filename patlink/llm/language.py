@@ -8,6 +8,7 @@ sample needs the fewest phrases, weighted by the bits that name a place in the s
 from __future__ import annotations
 
 from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ SNIPPET_CHARS = 256   # characters of each
 BLOCK = 256           # letters parsed in one go; a phrase ends where a block does
 END = "\udfff"        # separates texts; cannot occur in one
 PAD, GAP, OTHER = 0, 1, 2  # codes for filling, for a run of characters that are no letters, for unseen letters
+SINGLE = 250          # letters with a code of their own; if there are more, the later ones are spelled with two codes
 
 
 def reference_texts(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -78,11 +80,19 @@ class Parser:
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in references]
-        letters = sorted({c for _, text in references for c in text.lower() if c.isalpha()})[:250]
-        self.codes = np.full(0x110000, GAP, np.uint8)
+        letters = np.array(sorted({ord(c) for _, text in references for c in text.lower() if c.isalpha()}), np.int64)
+        self.codes = np.full(0x110000, GAP, np.uint16)
         self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = OTHER
-        self.codes[[ord(c) for c in letters]] = np.arange(len(letters)) + OTHER + 1
-        width, tables, self.starts, self.bits, rows = len(letters) + OTHER + 1, [], [], [], 0
+        # The second code of a letter, or PAD.  Two codes are two digits, which are no letter's own code.
+        self.second = np.zeros(0x110000, np.uint16)
+        digits = isqrt(len(letters)) + 1 if len(letters) > SINGLE else 0
+        single = max(0, SINGLE - digits) if digits else len(letters)
+        spelled = np.arange(len(letters) - single)
+        self.codes[letters[:single]] = np.arange(single) + OTHER + 1
+        if digits:
+            self.codes[letters[single:]] = spelled // digits + single + OTHER + 1
+            self.second[letters[single:]] = spelled % digits + single + OTHER + 1
+        width, tables, self.starts, self.bits, rows = single + digits + OTHER + 1, [], [], [], 0
         for _, text in references:
             codes = self.letters(text)[0]
             edges = suffix_automaton(codes.tolist())
@@ -109,7 +119,11 @@ class Parser:
         keep = codes != GAP
         keep[1:] |= keep[:-1]
         keep &= ~ends
-        return codes[keep], np.cumsum(ends, dtype=np.int32)[keep]
+        codes, text, second = codes[keep], np.cumsum(ends, dtype=np.int32)[keep], self.second[points[keep]]
+        if second.any():
+            both = np.stack([codes, second], axis=1).ravel()
+            codes, text = both[both != PAD], np.repeat(text, 1 + (second != PAD))
+        return codes, text
 
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter for each text (rows) in each language; and which texts have letters."""

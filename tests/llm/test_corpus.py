@@ -51,6 +51,16 @@ def test_language_without_letters_or_references(spark):
     assert [r.lang_pred for r in sorted(found)] == ["und", "und", "en"]
 
 
+def test_languages_with_many_letters():
+    pick = random.Random(6)
+    early, late = [chr(c) for c in range(0x3400, 0x3600)], [chr(c) for c in range(0x4E00, 0x5200)]
+    first, second = late[::2], late[1::2]
+    names = {"many": early, "one": first, "two": second}
+    samples = {name: "".join(pick.choices(letters, k=4000)) for name, letters in names.items()}
+    texts = ["".join(pick.choices(names[name], k=60)) for name in names]
+    assert language.Parser(tuple(samples.items())).predict(texts)["lang_pred"] == list(names)
+
+
 def test_fingerprints_compare_with_the_next_document(spark):
     rows = edited_copies(60, 1) + [(60, None)]
     found = sorted(fingerprints.compare_edits(spark.createDataFrame(rows, DOCS).repartition(3), parts=4).collect())
