@@ -59,6 +59,7 @@ NOTICES = {
 LEAST_MATCH = 3      # words of a match that counts
 LEAST_COVER = 0.6    # share of a notice that gives its label
 LARGEST_GAP = 12     # words between two matches of a chain
+PLACES = "array<struct<label: string, notice: int, first_word: long, last_word: long, share: double>>"
 
 
 def words(text: str) -> list[bytes]:
@@ -138,18 +139,19 @@ class Notices:
         keep(len(codes))
         return found
 
-    def cover(self, matches: list[tuple[int, int, int, int]]) -> dict[int, float]:
-        """The largest share of each notice that one chain of matches holds, in the notice's order."""
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}  # notice: end there, end in the document, words so far
+    def chains(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """Chains of matches in a notice's order: (notice, first and last word in the document, share of the notice)."""
+        done: list[tuple[int, int, int, int]] = []
+        open_chains: dict[int, tuple[int, int, int, int]] = {}  # notice: end there, first word, end, words so far
         for number, start, place, size in sorted(matches, key=lambda m: (m[2], m[1])):
-            end, at, held = chains.get(number, (0, -LARGEST_GAP - 1, 0))
+            end, first, at, held = open_chains.get(number, (0, place, place, 0))
             if place - at > LARGEST_GAP or start + size <= end:
-                end = held = 0
+                done.append((number, first, at, held))
+                end, first, held = 0, place, 0
             held += start + size - max(start, end if held else 0)
-            chains[number] = (start + size, place + size, held)
-            best[number] = max(best.get(number, 0.0), min(1.0, held / self.sizes[number]))
-        return best
+            open_chains[number] = (start + size, first, place + size, held)
+        done += [(number, first, at, held) for number, (_, first, at, held) in open_chains.items()]
+        return sorted((number, first, at - 1, min(1.0, held / self.sizes[number])) for number, first, at, held in done)
 
     def scan(self, text: str) -> tuple:
         found = words(text)
@@ -166,12 +168,14 @@ class Notices:
         matches = []
         for low, high in known.reshape(-1, 2)[np.diff(known.reshape(-1, 2))[:, 0] >= LEAST_MATCH].tolist():
             matches += self.matches(codes[low:high].tolist(), low)
-        cover = self.cover(matches)
-        more = labels | {self.labels[number] for number, share in cover.items() if share >= LEAST_COVER}
+        chains = self.chains(matches)
+        more = labels | {self.labels[number] for number, _, _, share in chains if share >= LEAST_COVER}
         starts = np.concatenate(places) if places else None
         return (len(found), sum(map(len, places)), None if starts is None else int(starts.min()),
                 None if starts is None else int(starts.max()), ",".join(sorted(labels)), ",".join(sorted(more)),
-                max(cover.values(), default=0.0))
+                max((share for *_, share in chains), default=0.0),
+                [{"label": self.labels[number], "notice": number - self.labels.index(self.labels[number]),
+                  "first_word": first, "last_word": last, "share": share} for number, first, last, share in chains])
 
 
 @lru_cache(maxsize=1)
@@ -179,18 +183,21 @@ def known_notices() -> Notices:
     return Notices(NOTICES, PHRASES)
 
 
-def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", places: str | None = None) -> DataFrame:
     """``docs`` with what the whole text holds of known licences; a null text counts as empty.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number, first and last place (from 0, else null) of
     the phrases in PHRASES; ``base_labels``: their labels; ``labels``: these and the labels of notices held to at
     least LEAST_COVER; ``score``: the largest share of one notice.  Labels are sorted and joined by commas.
+    ``places`` names one more column, with every stretch of a notice that the text holds: its label, which of the
+    label's NOTICES it is, its first and last word in the text (from 0), and the share of the notice.
     """
-    names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+    names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", places)
 
     def compute(texts: list) -> dict:
         rows = [known_notices().scan(x or "") for x in texts]
         return dict(zip(names, zip(*rows))) if rows else {name: [] for name in names}
 
     return add_columns(docs, text, "n_words long, n_base long, first_word long, last_word long, "
-                                   "base_labels string, labels string, score double", compute)
+                                   "base_labels string, labels string, score double"
+                       + (f", `{places}` {PLACES}" if places else ""), compute)

@@ -31,8 +31,9 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence phrases and notices in every document."""
-    return licenses.scan_licenses(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    """Licence phrases and notices in every document, and where the notices stand."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs, places="notices").drop("text")
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,6 +140,13 @@ def test_license_phrases_and_notices(spark):
     assert rows[3][5:] == ("isc", 1.0)
 
 
+def test_places_of_license_notices(spark):
+    notice = licenses.NOTICES["bsd"][1]
+    docs = spark.createDataFrame([(1, f"one two {notice}{' x' * 20} {notice}"), (2, "none"), (3, None)], DOCS)
+    found = [[tuple(x) for x in r.places] for r in sorted(licenses.scan_licenses(docs, places="places").collect())]
+    assert found == [[("bsd", 1, 2, 9, 1.0), ("bsd", 1, 30, 37, 1.0)], [], []]
+
+
 def test_leaks_literal_reworded_and_absent(spark):
     pick = random.Random(4)
     words = ["".join(pick.choice("bcdfgaeiou") for _ in range(6)) for _ in range(3000)]
