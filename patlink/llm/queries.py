@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patlink.llm import (byte_pairs, decontamination, fingerprints, html_text, jaccard_join, language, licenses,
-                         repeated_windows, token_files)
+from patlink.llm import (alignment, byte_pairs, decontamination, divergence, fingerprints, html_text, jaccard_join,
+                         language, licenses, repeated_windows, token_files)
 from patlink.llm import personal_data as personal
 from patlink.session import new_run_dir
 
@@ -87,3 +87,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     leaks = decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark"))
     return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    aligned = alignment.align_tokens(read(spark, tables_dir, "documents"), vocabulary(), vocabulary("piece_bpe_32k.model"),
+                                     written=False)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of every source differs from the other sources of its language."""
+    return divergence.audit_sources(read(spark, tables_dir, "documents"))

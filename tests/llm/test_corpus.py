@@ -6,13 +6,14 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from patlink.llm import (byte_pairs, decontamination, fingerprints, html_text, jaccard_join, language, licenses,
-                         personal_data, queries, repeated_windows, token_files)
+from patlink.llm import (alignment, byte_pairs, decontamination, divergence, fingerprints, html_text, jaccard_join,
+                         language, licenses, personal_data, queries, repeated_windows, token_files)
 
 ODD_TEXTS = ["", " ", "a  b", "\n\n x", "don't  we'll", " lead", "trail \n", "a <|endoftext|> b", "日本語 テキスト",
              "a" * 3000, "ab" * 700 + " " * 50, "x \x1cy", None]
@@ -234,3 +235,92 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark):
         docs = stage(spark, docs, tables)
         assert docs.columns == columns
     assert 0 < corpus_pipeline.run(spark, tables).count()
+
+
+def aligned_one_by_one(texts, coder) -> list[tuple]:
+    """The alignment of each text by walking along both token lists, and the links' counts over all texts."""
+    tokenizers = pytest.importorskip("tokenizers")
+    first = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    first.encode_special_tokens = True
+    made = []
+    for text in texts:
+        ids = [first.encode(f" {text}", add_special_tokens=False).ids, coder.second.encode(text or "")]
+        data = [[table[i] for i in own] for table, own in zip((coder.bytes_a, coder.bytes_b), ids)]
+        if not text or any(b"".join(x) != f" {text}".encode() for x in data):
+            made.append(([], [], [], Counter()))
+            continue
+        slices, at, place = [], [0, 0], [0, 0]
+        while place[0] < len(ids[0]):
+            low = list(place)
+            while low == place or at[0] != at[1]:
+                side = int(at[1] < at[0])
+                at[side] += len(data[side][place[side]])
+                place[side] += 1
+            slices.append([own[a:b] for own, a, b in zip(ids, low, place)])
+        made.append((*ids, slices, Counter((a, b) for own, other in slices for a in own for b in other)))
+    counts = Counter(pair for *_, links in made for pair in links)
+    most = Counter()
+    for (a, _), n in counts.items():
+        most[a] = max(most[a], n)
+    return [(len(a), len(b), len(slices), sum(links.values()), sum(n for x, n in links.items() if counts[x] == most[x[0]]),
+             sum(n * counts[x] for x, n in links.items()),
+             ";".join("|".join(",".join(map(str, x)) for x in pair) for pair in slices)) for a, b, slices, links in made]
+
+
+@pytest.mark.parametrize("expanded", [1 << 20, 4])
+def test_token_alignment_equals_a_walk_along_both_lists(spark, monkeypatch, expanded):
+    monkeypatch.setattr(alignment, "EXPANDED", expanded)
+    pick = random.Random(7)
+    texts = [*ODD_TEXTS, "a\u2581b", "<s> x", "e\u0301 \u00a0 q", "\x00 a"] + [
+        "".join(pick.choice(" \n\tab'é漢1.,- 😀s\u3000") for _ in range(pick.randint(1, 40))) for _ in range(300)]
+    files = queries.vocabulary(), queries.vocabulary("piece_bpe_32k.model")
+    coder = alignment.Vocabularies(byte_pairs.read_definition(spark, files[0]), alignment.read_model(spark, files[1]))
+    expected = aligned_one_by_one(texts, coder)
+    for text, row, found in zip(texts, expected, coder.align([text or "" for text in texts]), strict=True):
+        assert row[:4] == ((*found[:3], found[5].sum()) if found else (0, 0, 0, 0)), repr(text)
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(4)
+    rows = sorted(alignment.align_tokens(docs, *files).collect())
+    assert [(r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups) for r in rows] == expected
+    assert all(r.groups_sha256 == (hashlib.sha256(r.groups.encode()).hexdigest() if r.n_a else "") for r in rows)
+
+
+def test_token_alignment_of_nothing_and_of_repeated_rows(spark):
+    files = queries.vocabulary(), queries.vocabulary("piece_bpe_32k.model")
+    assert alignment.align_tokens(spark.createDataFrame([], DOCS), *files).count() == 0
+    docs = spark.createDataFrame([(None, "one two", 1), (None, "one two", 2), (3, None, 3)], f"{DOCS}, n_a int")
+    rows = alignment.align_tokens(docs, *files, written=False).collect()
+    assert sorted((r.n_a, r.count_sum, r.groups) for r in rows) == [(0, 0, None), (2, 4, None), (2, 4, None)]
+
+
+def differences(rows, least: int) -> set[tuple]:
+    """Every source's shares against all others and its language, term by term."""
+    n, n_docs, found = defaultdict(Counter), defaultdict(Counter), set()
+    for lang, source, text in rows:
+        terms = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")]
+        n[lang or "", source or ""].update(terms)
+        n_docs[lang or ""].update(set(terms))
+    for lang in n_docs:
+        kept = [x for x, count in n_docs[lang].items() if count >= least]
+        counts = {source: counts for (own, source), counts in n.items() if own == lang}
+        usual = sum(counts.values(), Counter())
+        share = lambda own: {x: 1 + 10**9 * (own[x] + 5) // (sum(own[y] for y in kept) + 5 * len(kept)) for x in kept}
+        shares = {source: share(own) for source, own in counts.items()}
+        for source, own in shares.items():
+            pairs = [(sum(abs(own[x] - other[x]) for x in kept), name) for name, other in shares.items() if name != source]
+            terms = [(own[x] - share(usual)[x], x) for x in kept if counts[source][x] and own[x] > share(usual)[x]]
+            for part, items in (("pair", pairs), ("term", terms)):
+                ranked = sorted(items, key=lambda x: (-x[0], x[1].encode()))[:50 if part == "term" else None]
+                found |= {(lang, source, part, item, value, i + 1) for i, (value, item) in enumerate(ranked)}
+    return found
+
+
+@pytest.mark.parametrize("least, block", [(3, 7), (30, 1_000_000), (10, 1)])
+def test_source_differences_equal_brute_force(spark, least, block):
+    pick = random.Random(2)
+    words = ["ab", "Ab", "é", "É", "x-y", "z9z", "日本", "the", "of", "Zed"]
+    rows = [(pick.choice(["en", "de", None]), pick.choice(["s1", "s2", "s3", None, "é"]),
+             pick.choice([None, "", " ".join(pick.choices(words[:pick.randint(1, 10)], k=pick.randint(0, 30)))]))
+            for _ in range(300)] + [("fr", "a", "x y"), ("fr", "b", ""), ("it", "only", "q")]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string").repartition(5)
+    assert {tuple(r) for r in divergence.audit_sources(docs, least, block=block).collect()} == differences(rows, least)
+    assert divergence.audit_sources(docs.limit(0)).count() == 0
