@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from patlink.llm.batches import text_frame
+from patlink.llm.batches import forget_others, text_frame
 from patlink.llm.byte_pairs import UNIT_START, byte_characters, read_definition
 from patlink.session import new_run_dir
 
@@ -264,6 +264,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, written: bool = T
     definition, content = read_definition(spark, vocabulary), read_model(spark, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(vocabularies)
         coder = vocabularies(definition, content)
         block, rows, held, count = TaskContext.get().partitionId() << 32, [], [], 0
         slices = (batch.slice(i, TEXTS) for batch in batches for i in range(0, len(batch), TEXTS))

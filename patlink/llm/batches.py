@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,19 @@ def add_columns(df: DataFrame, column: str, schema: str, compute: Callable[[list
     return rest.mapInArrow(run, StructType(rest.schema.fields + added.fields))
 
 
+def forget_others(own: Callable | None = None) -> None:
+    """Empty what the corpus operators remember in this worker process, but for the function ``own``.
+
+    Spark hands a worker from job to job, so what one operator no longer needs would take the room of the next.
+    """
+    package = __name__.rpartition(".")[0]
+    for name, module in list(sys.modules.items()):
+        if name.startswith(package):
+            for value in list(vars(module).values()):
+                if value is not own and hasattr(value, "cache_clear"):
+                    value.cache_clear()
+
+
 def text_frame(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key and text of every row; a missing text counts as empty."""
     return df.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

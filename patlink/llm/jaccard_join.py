@@ -14,8 +14,9 @@ only probed for the candidates that could still reach the required overlap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patlink.llm.batches import mix, text_frame, window_hashes
+from patlink.llm.batches import forget_others, mix, text_frame, window_hashes
 from patlink.llm.repeated_windows import joined, pack, unpack
 from patlink.operators.components import connected_components
 from patlink.session import materialize, new_run_dir
@@ -34,6 +35,7 @@ LEAST_COMMON = 4
 GROUP = 200                 # documents compared with one other in one group
 PIVOTS = 8                  # members that lists of the same documents are compared with
 HELD = 1 << 20
+SENT_TO_ALL = 1_000_000     # rows of a few numbers each that are sent to every task
 NO_KEY = -(1 << 63)
 
 
@@ -84,6 +86,7 @@ def occurring(query: np.ndarray, others: list[np.ndarray], percent: int) -> list
 def summaries(rows: DataFrame, words: int) -> DataFrame:
     """Per row its shingle set's size and class; and, in rows without a class, shingles common in some batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others()
         for batch in batches:
             sets = [shingles(x, words) for x in batch.column(2).to_pylist()]
             classes = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) for x in sets]
@@ -167,38 +170,91 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are alike enough.  Classes with many partners are compared in groups."""
+def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(class, text): the text that stands for each class, stored.  ``wanted``: class, doc_id and version of its row."""
+    wanted = materialize(wanted)
+    # Few enough rows go to every task, so that whole texts need not be shuffled to find them.
+    way = "broadcast" if wanted.count() <= SENT_TO_ALL else "shuffle_hash"
+    return stored(rows.join(wanted.hint(way), ["doc_id", "version"]).select("class", "text"))
+
+
+def profile(codes: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each of equal ranges of their hashes, at least as many as shingles."""
+    power = max(6, (len(codes) - 1).bit_length())
+    while True:
+        counts = np.bincount((codes >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power)
+        if counts.max() < 256:
+            return counts.astype(np.uint8).tobytes()
+        power += 1
+
+
+def possible(query: bytes, others: list[bytes], percent: int) -> list[int]:
+    """Which sets may be ``percent`` like the query's: the smaller counts of all ranges bound what they share."""
+    found = []
+    counts = {len(query): np.frombuffer(query, np.uint8).astype(np.int64)}
+    for i, other in enumerate(others):
+        theirs = np.frombuffer(other, np.uint8).astype(np.int64)
+        size = min(len(query), len(other))
+        if size not in counts:
+            counts[size] = counts[len(query)].reshape(size, -1).sum(axis=1)
+        own = counts[size]
+        shared = int(np.minimum(own, theirs.reshape(size, -1).sum(axis=1) if len(other) > size else theirs).sum())
+        if 100 * shared >= percent * (int(own.sum()) + int(theirs.sum()) - shared):
+            found.append(i)
+    return found
+
+
+def compared(pairs: DataFrame, sets: DataFrame, read: Callable, check: Callable[[Any, list], list[int]]) -> DataFrame:
+    """The pairs (a, b) of classes that ``check`` keeps, given a's set and those of several partners.
+
+    ``sets``: class and a column that ``read`` makes a set of.  Classes with many partners are compared in groups.
+    """
+    value = sets.columns[1]
     pairs = pairs.join(pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("groups")), "a")
     group = F.pmod(F.xxhash64("b"), F.col("groups"))
     asked = (pairs.select("a", group.alias("part"), F.col("b").alias("class"))
              .unionByName(pairs.select("a", group.alias("part"), F.col("a").alias("class")).distinct()))
-    rows = (asked.join(texts, "class").select("a", "part", (F.col("class") != F.col("a")).alias("other"), "class", "text")
+    rows = (asked.join(sets, "class").select("a", "part", (F.col("class") != F.col("a")).alias("other"), "class", value)
             .repartition("a", "part").sortWithinPartitions("a", "part", "other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, query, names, sets = None, None, [], []
+        at, query, names, others = None, None, [], []
 
         def found() -> pa.RecordBatch:
-            good = occurring(query, sets, percent) if sets and query is not None else []
+            good = check(query, others) if others and query is not None else []
             return pa.RecordBatch.from_arrays([pa.array([at[0]] * len(good) if at else [], pa.int64()),
                                                pa.array([names[i] for i in good], pa.int64())], names=["a", "b"])
 
-        for a, part, other, name, text in chain.from_iterable(
+        for a, part, other, name, content in chain.from_iterable(
                 zip(*(b.column(i).to_pylist() for i in range(5))) for b in batches):
             if (a, part) != at:
                 yield found()
-                at, query, names, sets = (a, part), None, [], []
+                at, query, names, others = (a, part), None, [], []
             if other:
                 names.append(name)
-                sets.append(shingles(text, words))
+                others.append(read(content))
             else:
-                query = shingles(text, words)
+                query = read(content)
         yield found()
 
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose shingle sets are alike enough.
+
+    Profiles, which take a fraction of a text's room, rule out most others; only what they leave is compared in full.
+    """
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [profile(shingles(text, words)) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["class", "profile"])
+
+    likely = materialize(compared(pairs, texts.mapInArrow(profiles, "class long, profile binary"), bytes,
+                                  lambda query, others: possible(query, others, percent)))
+    return compared(likely, texts, lambda text: shingles(text, words), lambda query, others: occurring(query, others, percent))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, parts: int | None = None,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): each document's group of documents linked by alike shingle sets.
@@ -230,9 +286,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     classes = members.where("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "version")).alias("row"))
     wanted = (lists.select("class").distinct().join(classes, "class")
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
-    texts = stored(rows.join(wanted.hint("shuffle_hash"), ["doc_id", "version"]).select("class", "text"))
+    texts = texts_of(rows, wanted)
     nodes = lists.select(F.col("class").alias("node"))
-    linked = materialize(links(pairs, texts, words, percent))
+    linked = materialize(confirmed(pairs, texts, words, percent))
     labels = connected_components(nodes, linked)
 
     # Lists that still hold several groups: compare across them, where what is left of both sets can hold the overlap.
@@ -248,7 +304,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
               .join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
     across = materialize(across)
     if across.limit(1).count():
-        more = materialize(links(across, texts, words, percent))
+        more = materialize(confirmed(across, texts, words, percent))
         if more.limit(1).count():
             labels = connected_components(nodes, linked.unionByName(more))
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patlink.llm.batches import add_columns
+from patlink.llm.batches import add_columns, forget_others
 
 SLOTS = 64            # snippets learned per language at most
 SNIPPET_CHARS = 256   # characters of each
@@ -178,6 +178,7 @@ def identify_language(docs: DataFrame, references: tuple[tuple[str, str], ...],
     def compute(texts: list) -> dict:
         if not references:
             return {"lang_pred": ["und"] * len(texts), "score": [0.0] * len(texts)}
+        forget_others(parser)
         return parser(references).predict(texts)
 
     return add_columns(docs, text, "lang_pred string, score double", compute)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patlink.llm import (alignment, byte_pairs, decontamination, divergence, fingerprints, html_text, jaccard_join,
-                         language, licenses, repeated_windows, token_files)
+                         language, licenses, repeated_windows, signatures, token_files)
 from patlink.llm import personal_data as personal
 from patlink.session import new_run_dir
 
@@ -99,3 +99,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the word use of every source differs from the other sources of its language."""
     return divergence.audit_sources(read(spark, tables_dir, "documents"))
+
+
+def signature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to by its signature, and which of the group stays."""
+    return signatures.near_copies(read(spark, tables_dir, "documents"))

@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from patlink.llm import (alignment, byte_pairs, decontamination, divergence, fingerprints, html_text, jaccard_join,
-                         language, licenses, personal_data, queries, repeated_windows, token_files)
+                         language, licenses, personal_data, queries, repeated_windows, signatures, token_files)
 
 ODD_TEXTS = ["", " ", "a  b", "\n\n x", "don't  we'll", " lead", "trail \n", "a <|endoftext|> b", "日本語 テキスト",
              "a" * 3000, "ab" * 700 + " " * 50, "x \x1cy", None]
@@ -95,20 +95,52 @@ def test_repeated_windows_equal_brute_force(spark, width):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rows = edited_copies(150, 3) + [(150, None), (151, " \n")]
+def groups_of(rows, size: int, percent: int) -> dict:
+    """Set sizes and groups from comparing all pairs of shingle sets."""
     sets = {}
     for key, text in rows:
         words = (text or "").lower().split()
-        sets[key] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sets[key] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     group = {key: key for key in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rows = edited_copies(150, 3) + [(150, None), (151, " \n")]
     found = jaccard_join.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_of(rows, 5, 75)
+
+
+@pytest.mark.parametrize("block", [1000, 2])
+def test_signature_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(signatures, "BLOCK", block)
+    monkeypatch.setattr(signatures, "LEADERS", 1)
+    rows = edited_copies(150, 5) + [(150, None), (151, " \n")]
+    found = signatures.near_copies(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_of(rows, 4, 80)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_signature_groups_of_nothing_and_of_repeated_rows(spark):
+    assert signatures.near_copies(spark.createDataFrame([], DOCS)).count() == 0
+    docs = spark.createDataFrame([(None, "a b c d e", 1), (7, "A b c d e", 2), (7, "A b c d e", 2), (8, "", 3)], f"{DOCS}, n int")
+    found = [tuple(r) for r in signatures.near_copies(docs).collect()]
+    assert sorted(found, key=str) == [(7, 2, None, False)] * 2 + [(8, 0, 8, True), (None, 2, None, False)]
+
+
+def test_profiles_never_rule_out_a_link():
+    pick = np.random.default_rng(1)
+    for _ in range(300):
+        pool = np.unique(pick.integers(0, 1 << 63, 400, dtype=np.uint64) * np.uint64(2))
+        a, b = (np.unique(pick.choice(pool, pick.integers(1, 400))) for _ in range(2))
+        if 100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b)):
+            assert jaccard_join.possible(jaccard_join.profile(a), [jaccard_join.profile(b)], 60) == [0]
+    assert len(jaccard_join.profile(np.arange(1000, dtype=np.uint64) << np.uint64(40))) >= 1 << 20
 
 
 def test_personal_data_of_fixed_shape():
