@@ -35,6 +35,8 @@ LEAST_COMMON = 4
 GROUP = 200                 # documents compared with one other in one group
 PIVOTS = 8                  # members that lists of the same documents are compared with
 HELD = 1 << 20
+RANGES = 12                 # most ranges of a profile, as a power of two, unless one would hold over 255 shingles
+BLOCK = 1000                # members of a long list that are compared with as many others at once
 SENT_TO_ALL = 1_000_000     # rows of a few numbers each that are sent to every task
 NO_KEY = -(1 << 63)
 
@@ -179,8 +181,8 @@ def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def profile(codes: np.ndarray) -> bytes:
-    """How many shingles of a set lie in each of equal ranges of their hashes, at least as many as shingles."""
-    power = max(6, (len(codes) - 1).bit_length())
+    """How many shingles of a set lie in each of equal ranges of their hashes; about as many ranges as shingles."""
+    power = min(max(6, (len(codes) - 1).bit_length()), RANGES)
     while True:
         counts = np.bincount((codes >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power)
         if counts.max() < 256:
@@ -240,19 +242,105 @@ def compared(pairs: DataFrame, sets: DataFrame, read: Callable, check: Callable[
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def profiles_of(texts: DataFrame, words: int) -> DataFrame:
+    """(class, profile) of the texts, stored."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [profile(shingles(text, words)) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["class", "profile"])
+
+    return stored(texts.mapInArrow(run, "class long, profile binary"))
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, profiles: DataFrame | None, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are alike enough.
 
     Profiles, which take a fraction of a text's room, rule out most others; only what they leave is compared in full.
     """
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [profile(shingles(text, words)) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["class", "profile"])
+    if profiles is not None:
+        pairs = materialize(compared(pairs, profiles, bytes, lambda query, others: possible(query, others, percent)))
+    return compared(pairs, texts, lambda text: shingles(text, words), lambda query, others: occurring(query, others, percent))
+
+
+class Members:
+    """Members of one list, some in a first and some in a second block, or all in one."""
+
+    def __init__(self, parts: list[pa.RecordBatch]):
+        low, high, own, self.node, self.component, self.n, self.rest = (
+            np.concatenate([p.column(i).to_numpy() for p in parts]) for i in range(1, 8))
+        self.marks = np.concatenate([p.column(9).flatten().to_numpy() for p in parts])
+        self.marks = self.marks.reshape(len(self.node), len(self.marks) // len(self.node))
+        self.one = low[0] == high[0]
+        self.first, self.second = (np.flatnonzero(own == x[0]) for x in (low, high))
+        found = [x for p in parts for x in p.column(8).to_pylist()]
+        self.sizes = np.array(list(map(len, found)))
+        self.row = np.zeros(len(found), np.int64)
+        self.counts = {}
+        for size in np.unique(self.sizes).tolist():
+            some = np.flatnonzero(self.sizes == size)
+            self.row[some] = np.arange(len(some))
+            self.counts[size, size] = np.frombuffer(b"".join([found[i] for i in some.tolist()]), np.uint8).reshape(-1, size)
+
+    def folded(self, size: int, ranges: int) -> np.ndarray:
+        if (size, ranges) not in self.counts:
+            whole = self.counts[size, size]
+            self.counts[size, ranges] = whole.reshape(len(whole), ranges, -1).sum(axis=2, dtype=np.uint16)
+        return self.counts[size, ranges]
+
+    def pairs(self, matches: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i in self.first.tolist():
+            near = self.second[self.second > i] if self.one else self.second
+            near = near[(self.component[near] != self.component[i]) & (
+                (100 + percent) * np.minimum(self.rest[near], self.rest[i]) >= percent * (self.n[near] + self.n[i]))]
+            if matches:
+                near = near[(self.marks[near] == self.marks[i]).sum(axis=1) >= matches]
+            for size in np.unique(self.sizes[near]).tolist():
+                some, ranges = near[self.sizes[near] == size], min(size, int(self.sizes[i]))
+                shared = np.minimum(self.folded(size, ranges)[self.row[some]],
+                                    self.folded(int(self.sizes[i]), ranges)[self.row[i]]).sum(axis=1, dtype=np.int64)
+                some = some[100 * shared >= percent * (self.n[some] + self.n[i] - shared)]
+                yield np.full(len(some), self.node[i]), self.node[some]
+
+
+def across(members: DataFrame, percent: int, matches: int = 0) -> DataFrame:
+    """Pairs (a < b) of members of one list and different components that may be alike enough.
+
+    ``members``: key, size (of the list), node, component, ``n`` (size of the set), ``rest`` (how much of it a partner
+    met in this list can share), profile and marks; partners agree in at least ``matches`` marks.  A list's members are
+    dealt into blocks, and every two blocks meet in one task, so that a long list is nobody's alone.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    met = (members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+           .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node",
+                   "component", "n", "rest", "profile", "marks"))
+    rows = met.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+
+    def made(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(Members(parts).pairs(matches, percent))
+        if found:
+            a, b = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    likely = materialize(compared(pairs, texts.mapInArrow(profiles, "class long, profile binary"), bytes,
-                                  lambda query, others: possible(query, others, percent)))
-    return compared(likely, texts, lambda text: shingles(text, words), lambda query, others: occurring(query, others, percent))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            places = [batch.column(i).to_numpy() for i in range(3)]
+            cuts = (np.flatnonzero(np.any([x[1:] != x[:-1] for x in places], axis=0)) + 1).tolist()
+            parts = [batch.slice(a, b - a) for a, b in zip([0, *cuts], [*cuts, len(batch)])]
+            if held and any(held[0].column(i)[0].as_py() != batch.column(i)[0].as_py() for i in range(3)):
+                yield from made(held)
+                held = []
+            for part in parts[:-1]:
+                yield from made([*held, part])
+                held = []
+            held.append(parts[-1])
+        if held:
+            yield from made(held)
+
+    return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, parts: int | None = None,
@@ -288,23 +376,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
     texts = texts_of(rows, wanted)
     nodes = lists.select(F.col("class").alias("node"))
-    linked = materialize(confirmed(pairs, texts, words, percent))
+    profiles = profiles_of(texts, words)
+    linked = materialize(confirmed(pairs, texts, profiles, words, percent))
     labels = connected_components(nodes, linked)
 
     # Lists that still hold several groups: compare across them, where what is left of both sets can hold the overlap.
-    similar = F.expr(f"{100 + percent} * least(rest, other_rest) >= {percent} * (n + m)")
     placed = lists.join(labels.withColumnRenamed("node", "class"), "class")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low < high").select("shingle"), "shingle")
-    across = (placed.select("shingle", F.col("class").alias("a"), "n", "rest", F.col("component").alias("c"))
-              .join(placed.select("shingle", F.col("class").alias("b"), F.col("n").alias("m"),
-                                  F.col("rest").alias("other_rest"), F.col("component").alias("d")), "shingle")
-              .where((F.col("c") < F.col("d")) & similar)
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
-    across = materialize(across)
-    if across.limit(1).count():
-        more = materialize(confirmed(across, texts, words, percent))
+    mixed = (placed.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle", "size"))
+    mixed_members = (placed.join(mixed, "shingle").join(profiles, "class")
+                     .select(F.col("shingle").alias("key"), "size", F.col("class").alias("node"), "component", "n", "rest",
+                             "profile", F.array().cast("array<int>").alias("marks")))
+    more = materialize(across(mixed_members, percent).join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
+    if more.limit(1).count():
+        more = materialize(confirmed(more, texts, None, words, percent))
         if more.limit(1).count():
             labels = connected_components(nodes, linked.unionByName(more))
 

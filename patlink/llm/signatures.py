@@ -13,7 +13,6 @@ blocks.  Only pairs that agree often enough leave a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patlink.llm.batches import forget_others, text_frame
-from patlink.llm.jaccard_join import NO_KEY, confirmed, shingles, texts_of
+from patlink.llm.jaccard_join import NO_KEY, across, confirmed, profile, shingles, texts_of
 from patlink.operators.components import connected_components
 from patlink.session import materialize
 
 WORDS, PERCENT = 4, 80
 COORDINATES, MATCHES = 64, 35   # at a likeness of 0.8, fewer matches have a probability of 1.2e-6
 LEADERS = 8                     # members that lists of the same texts are paired with
-BLOCK = 1000                    # members of a long list that are compared with as many others at once
 SHINGLES = 4096                 # shingles hashed at once
 
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -43,7 +41,7 @@ def signature(codes: np.ndarray) -> np.ndarray:
 
 
 def signed(rows: DataFrame, words: int) -> DataFrame:
-    """Each row's shingle set: its size ``n``, a digest ``name`` and, unless it is empty, its signature ``marks``."""
+    """Each row's shingle set: size ``n``, a digest ``name``, and unless it is empty its signature ``marks`` and profile."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_others()
         for batch in batches:
@@ -53,10 +51,11 @@ def signed(rows: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), some.column(1), pa.array(list(map(len, sets)), pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
-                     pa.array([signature(x) if len(x) else None for x in sets], pa.list_(pa.int32()))],
-                    names=["doc_id", "version", "n", "name", "marks"])
+                     pa.array([signature(x) if len(x) else None for x in sets], pa.list_(pa.int32())),
+                     pa.array([profile(x) if len(x) else None for x in sets], pa.binary())],
+                    names=["doc_id", "version", "n", "name", "marks", "profile"])
 
-    return rows.mapInArrow(run, "doc_id long, version long, n long, name binary, marks array<int>")
+    return rows.mapInArrow(run, "doc_id long, version long, n long, name binary, marks array<int>, profile binary")
 
 
 def posted(classes: DataFrame, matches: int) -> DataFrame:
@@ -71,58 +70,6 @@ def posted(classes: DataFrame, matches: int) -> DataFrame:
     return lists.select("node", "list.key", "list.size")
 
 
-def across(members: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one list and different components whose signatures agree in enough coordinates.
-
-    ``members``: key, size (of the list), node, component, n and marks.  A list's members are dealt into blocks, and
-    every two blocks meet in one task.
-    """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    met = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node",
-                   "component", "n", "marks"))
-    rows = met.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            if batch is not None and len(batch):
-                places = [batch.column(i).to_numpy() for i in range(3)]
-                cuts = np.flatnonzero(np.any([x[1:] != x[:-1] for x in places], axis=0)) + 1
-                parts = [batch.slice(a, b - a) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)])]
-                if held and any(held[0].column(i)[0] != parts[0].column(i)[0] for i in range(3)):
-                    yield from alike(held, matches, percent)
-                    held = []
-                for part in parts[:-1]:
-                    yield from alike([*held, part], matches, percent)
-                    held = []
-                held.append(parts[-1])
-        if held:
-            yield from alike(held, matches, percent)
-
-    return rows.mapInArrow(compare, "a long, b long").distinct()
-
-
-def alike(parts: list[pa.RecordBatch], matches: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of two blocks of one list, or inside its only block, that may be linked and aren't yet."""
-    low, high, own, node, component, n = (np.concatenate([p.column(i).to_numpy() for p in parts]) for i in (1, 2, 3, 4, 5, 6))
-    marks = np.concatenate([p.column(7).flatten().to_numpy() for p in parts]).reshape(len(node), -1)
-    one = low[0] == high[0]
-    first, second = (np.arange(len(node)),) * 2 if one else (np.flatnonzero(own == low[0]), np.flatnonzero(own == high[0]))
-    found = []
-    for i in first.tolist():
-        near = second[(component[second] != component[i]) & (100 * np.minimum(n[second], n[i]) >= percent * np.maximum(n[second], n[i]))]
-        if one:
-            near = near[near > i]
-        if len(near):
-            near = near[(marks[near] == marks[i]).sum(axis=1) >= matches]
-            found.append((np.full(len(near), node[i]), node[near]))
-    if found:
-        a, b = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, matches: int = MATCHES,
                 key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): each document's group of near copies, of which the first is kept.
@@ -136,7 +83,8 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
                                               F.xxhash64("text").alias("version"), "text")
     made = materialize(signed(rows, words))
     classes = materialize(made.where("n > 0").groupBy("name")
-                          .agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.min(F.struct("doc_id", "version")).alias("row"))
+                          .agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("profile").alias("profile"),
+                               F.min(F.struct("doc_id", "version")).alias("row"))
                           .withColumn("node", F.monotonically_increasing_id()))
     lists = materialize(posted(classes, matches))
 
@@ -151,23 +99,25 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
     pairs = materialize(pairs.join(own, "a").join(other, "b").where(equal >= matches).select("a", "b"))
     wanted = lists.select("node").distinct().join(classes, "node").select(F.col("node").alias("class"), "row.doc_id", "row.version")
     texts = texts_of(rows, wanted)
-    linked = materialize(confirmed(pairs, texts, words, percent))
+    profiles = classes.select(F.col("node").alias("class"), "profile")
+    linked = materialize(confirmed(pairs, texts, profiles, words, percent))
     nodes = lists.select("node")
     labels = connected_components(nodes, linked)
 
     placed = lists.join(labels, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = placed.join(mixed.select("key"), "key").join(classes.select("node", "n", "marks"), "node")
-    more = materialize(across(members, matches, percent))
+    members = (placed.join(mixed.select("key"), "key").join(classes, "node")
+               .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks"))
+    more = materialize(across(members, percent, matches).join(pairs, ["a", "b"], "left_anti"))
     if more.limit(1).count():
-        more = materialize(confirmed(more.join(pairs, ["a", "b"], "left_anti"), texts, words, percent))
+        more = materialize(confirmed(more, texts, None, words, percent))
         if more.limit(1).count():
             labels = connected_components(nodes, linked.unionByName(more))
 
     groups = (classes.select("name", "node", "row.doc_id").join(labels, "node", "left")
               .select("name", "doc_id", F.coalesce("component", "node").alias("component")))
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = made.drop("marks").join(groups.select("name", "component").join(smallest, "component").drop("component"), "name", "left")
+    found = made.drop("marks", "profile").join(groups.select("name", "component").join(smallest, "component").drop("component"), "name", "left")
     named = lambda c: F.when(F.col(c) > NO_KEY, F.col(c))
     found = found.select(named("doc_id").alias("doc_id"), F.col("n").alias("n_shingles"),
                          F.when(F.col("n") > 0, named("component_id")).otherwise(named("doc_id")).alias("component_id"))

@@ -118,7 +118,7 @@ def test_near_duplicates_equal_brute_force(spark):
 
 @pytest.mark.parametrize("block", [1000, 2])
 def test_signature_groups_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(signatures, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
     monkeypatch.setattr(signatures, "LEADERS", 1)
     rows = edited_copies(150, 5) + [(150, None), (151, " \n")]
     found = signatures.near_copies(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
