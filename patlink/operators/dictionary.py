@@ -38,7 +38,7 @@ def union_results(batches: Sequence[DataFrame], first_seq: int = 1) -> DataFrame
 def build_dictionary(mappings: DataFrame) -> DataFrame:
     """One mapping per alias, chosen by precedence (partial aggregation, skew-safe)."""
     winner = F.min_by(F.struct(*DICTIONARY_COLUMNS[1:]),
-                      F.struct("batch_seq", (-F.col("score")).alias("neg_score"), "acquiror_name"))
+                      F.struct("batch_seq", (-F.col("score")).alias("neg_score"), "acquiror_name", "match_type"))
     return (mappings.groupBy("alias").agg(winner.alias("w"))
             .select("alias", *[F.col(f"w.{c}").alias(c) for c in DICTIONARY_COLUMNS[1:]]))
 

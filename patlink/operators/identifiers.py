@@ -31,29 +31,30 @@ def fill_identifiers(acquirors: DataFrame, accepted: DataFrame, reg_ids: DataFra
     unchanged and flagged when candidates carry several gvkeys, a candidate
     name has several gvkeys in the registry, or an existing identifier
     disagrees; otherwise its blanks take all three identifiers from the lowest
-    accepted name, so a row never mixes two companies.
+    accepted name, so a row never mixes two companies.  The columns ``compustat_name`` and ``id_conflict`` are replaced.
     """
+    acquirors = acquirors.drop("compustat_name", "id_conflict")
     cands = (accepted.select(F.col("source_name").alias("acquiror_name"), F.col("target_name").alias("conm"))
              .distinct()
              .join(reg_ids.select("conm", *ID_COLUMNS, F.col("conflict").alias("name_conflict")), "conm"))
     chosen = F.min_by(F.struct("conm", *ID_COLUMNS), F.col("conm"))
-    per_name = (cands.groupBy("acquiror_name")
-                .agg(F.countDistinct("gvkey").alias("n_gvkeys"),
-                     F.max(F.col("name_conflict").cast("int")).alias("name_conflict"),
-                     chosen.alias("c")))
+    found = F.struct(F.countDistinct("gvkey").alias("n_gvkeys"), F.max(F.col("name_conflict").cast("int")).alias("name_conflict"),
+                     chosen.alias("chosen"))
+    own = "registry_candidates"  # one column, under a name that no deal column has
+    while own in acquirors.columns:
+        own += "_"
+    per_name = cands.groupBy("acquiror_name").agg(found.alias(own))
     rows = acquirors.join(per_name, "acquiror_name", "left")
-    has_cand = F.col("c").isNotNull()
+    has_cand = F.col(own).isNotNull()
+    value = {c: F.col(f"{own}.chosen.{c}") for c in ["conm", *ID_COLUMNS]}
     disagree = F.lit(False)
     for c in ID_COLUMNS:
-        existing = F.trim(F.col(c))
-        disagree = disagree | (~is_blank(F.col(c)) & F.col(f"c.{c}").isNotNull() & (existing != F.col(f"c.{c}")))
-    conflict = has_cand & ((F.col("n_gvkeys") > 1) | (F.col("name_conflict") == 1) | disagree)
+        disagree = disagree | (~is_blank(F.col(c)) & value[c].isNotNull() & (F.trim(F.col(c)) != value[c]))
+    conflict = has_cand & ((F.col(f"{own}.n_gvkeys") > 1) | (F.col(f"{own}.name_conflict") == 1) | disagree)
     fill = has_cand & ~conflict
-    filled = [F.when(fill & is_blank(F.col(c)), F.col(f"c.{c}")).otherwise(F.col(c)).alias(c)
-              for c in ID_COLUMNS]
+    filled = [F.when(fill & is_blank(F.col(c)), value[c]).otherwise(F.col(c)).alias(c) for c in ID_COLUMNS]
     keep = [c for c in acquirors.columns if c not in ID_COLUMNS]
-    return rows.select(*keep, *filled,
-                       F.when(fill, F.col("c.conm")).alias("compustat_name"),
+    return rows.select(*keep, *filled, F.when(fill, value["conm"]).alias("compustat_name"),
                        F.coalesce(conflict, F.lit(False)).alias("id_conflict"))
 
 

@@ -7,6 +7,7 @@ all rows is spread over many tasks before its totals are combined.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -171,13 +172,23 @@ def alias_columns(aliases: DataFrame, width: int) -> DataFrame:
                           *[F.get(F.col("aliases"), i).alias(n) for i, n in enumerate(names)])
 
 
+# Columns that the flow adds to the deal table.
+COMPUTED = re.compile(r"patent_(inventor_)?[0-9]{4}|patent_name(_[0-9]+)?|compustat_name|id_conflict")
+
+
+def without_computed(acquirors: DataFrame) -> DataFrame:
+    """Deal rows without the columns that an earlier run of the flow added."""
+    return acquirors.drop(*[c for c in acquirors.columns if COMPUTED.fullmatch(c)])
+
+
 def attach_statistics(acquirors: DataFrame, wide: DataFrame, alias_cols: DataFrame,
                       years: Sequence[int], width: int) -> DataFrame:
     """Every deal row with yearly figures (0 when absent) and alias columns (null when absent).
 
     Figures join on the exact raw acquiror name; repeated names each get the
-    full figures, and the row count never changes (left joins on unique keys).
+    full figures, and the row count never changes (left joins on unique keys).  Columns of an earlier run are replaced.
     """
+    acquirors = without_computed(acquirors)
     count_cols = [f"patent_{y}" for y in years] + [f"patent_inventor_{y}" for y in years]
     names = alias_column_names(width)
     joined = (acquirors.join(wide, "acquiror_name", "left")

@@ -112,3 +112,32 @@ def apply_reviewed_file(queue: DataFrame, kept_ids: DataFrame) -> DataFrame:
     return (queue.join(kept, "pair_id", "left")
             .withColumn("outcome", F.when(F.col("_kept"), "accepted").otherwise("rejected"))
             .drop("_kept"))
+
+
+def _ids(files: DataFrame) -> DataFrame:
+    """(file_name, pair_id) of the ids in each file: spaces around them, blank lines and repeats don't count."""
+    return (files.select("file_name", F.trim("pair_id").alias("pair_id")).where("pair_id != ''").distinct())
+
+
+def foreign_ids(queues: DataFrame, returned: DataFrame) -> DataFrame:
+    """(file_name, pair_id): ids in returned review files that the queue of that name doesn't have."""
+    known = returned.join(queues.select("file_name").distinct(), "file_name", "left_semi")
+    return _ids(known).join(_ids(queues), ["file_name", "pair_id"], "left_anti")
+
+
+def review_outcomes(queues: DataFrame, returned: DataFrame) -> DataFrame:
+    """Rows of many queues with their outcome, each queue judged by the returned file of the same name alone.
+
+    ``missing``: the file didn't come back.  ``refused``: it holds an id of another queue, so none of it counts.
+    Otherwise rows left in are ``accepted`` and the others ``rejected``; a file without any id rejects all.
+    """
+    refused = foreign_ids(queues, returned).groupBy("file_name").agg(F.count("*").alias("n_foreign"))
+    files = returned.select("file_name").distinct().join(refused, "file_name", "left").select(
+        "file_name", F.lit(True).alias("is_back"), F.coalesce("n_foreign", F.lit(0)).alias("n_foreign"))
+    left_in = _ids(returned).select("file_name", F.col("pair_id").alias("left_in"))
+    outcome = (F.when(F.col("is_back").isNull(), "missing").when(F.col("n_foreign") > 0, "refused")
+               .when(F.col("left_in").isNotNull(), "accepted").otherwise("rejected"))
+    rows = queues.withColumn("own_id", F.trim("pair_id"))
+    return (rows.join(files, "file_name", "left")
+            .join(left_in, (rows["file_name"] == left_in["file_name"]) & (F.col("own_id") == F.col("left_in")), "left")
+            .select(*[rows[c] for c in queues.columns], outcome.alias("outcome")))

@@ -26,12 +26,20 @@ REGISTRY_THRESHOLD = 90
 
 
 class LinkageFlow:
-    """All derived tables of the flow for one input folder."""
+    """All derived tables of the flow for one input folder, or for any object with the tables as attributes.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, tiers: list[Tier] | None = None):
+    ``tiers`` set the thresholds of stage 1, ``registry_threshold`` that of stage 4A.  ``verdicts`` stand in for the
+    folder's reviewer decisions.
+    """
+
+    def __init__(self, spark: SparkSession, tables: str | object, tiers: list[Tier] | None = None,
+                 registry_threshold: int = REGISTRY_THRESHOLD, verdicts: DataFrame | None = None):
         self.spark = apply_job_settings(spark)
-        self.tables = Tables(spark, tables_dir)
+        self.tables = Tables(spark, tables) if isinstance(tables, str) else tables
         self.tiers = list(tiers or DEFAULT_TIERS)
+        self.registry_threshold = registry_threshold
+        if verdicts is not None:
+            self.verdicts = verdicts
 
     # inputs
     @cached_property
@@ -40,7 +48,8 @@ class LinkageFlow:
 
     @cached_property
     def acquirors(self) -> DataFrame:
-        return self.tables.acquirors
+        """The deals; an earlier outcome of the flow serves too, without the columns that the flow computes."""
+        return panel.without_computed(self.tables.acquirors)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -131,7 +140,7 @@ class LinkageFlow:
     @cached_property
     def registry_pairs(self) -> DataFrame:
         return materialize(matching.match_registry_names(self.acquirors, self.registry, self.forms,
-                                                         REGISTRY_THRESHOLD))
+                                                         self.registry_threshold))
 
     @cached_property
     def registry_ids(self) -> DataFrame:

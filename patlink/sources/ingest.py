@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patlink.functions.names import is_blank, typed_year
-from patlink.sources.tables import PATENTS
+from patlink.sources.sinks import csv_reader, first_line
+from patlink.sources.tables import ACQUIRORS, PATENTS, REGISTRY
 
 ACQUIROR_REQUIRED = ("row_id", "acquiror_name", "gvkey", "cusip", "cik")
 PATENT_REQUIRED = ("patent_id", "assignee_name", "patent_year")
+REGISTRY_REQUIRED = ("conm", "gvkey", "cusip", "cik", "record_year")
 
 
 def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFrame:
@@ -38,29 +43,51 @@ def read_acquirors(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns as the types ``schema`` declares for them; columns it doesn't know stay text, missing ones are null.
+
+    A list is read from its JSON form.  What can't be read as its type becomes null.
+    """
+    columns = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.ArrayType):
+            columns.append(F.from_json(field.name, field.dataType).alias(field.name))
+        else:
+            columns.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    return df.select(*columns, *[c for c in df.columns if c not in schema.names])
+
+
 def read_acquirors_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Deal table from CSV with every column read as text (no inference), then checked."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    df = require_columns(df, ACQUIROR_REQUIRED, "acquirors")
-    return df.withColumn("row_id", F.col("row_id").cast("long"))
+    """Deal table from CSV, typed; identifiers are text, never inferred."""
+    return typed(require_columns(csv_reader(spark).csv(path), ACQUIROR_REQUIRED, "acquirors"), ACQUIRORS)
+
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Company registry from CSV, typed; identifiers are text, never inferred."""
+    return typed(require_columns(csv_reader(spark).csv(path), REGISTRY_REQUIRED, "registry"), REGISTRY)
+
+
+def csv_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The files under ``paths`` by their header line, which is all that is read of them here."""
+    layouts: dict[str, list[str]] = defaultdict(list)
+    for file in spark.read.text(list(paths), recursiveFileLookup=True).inputFiles():
+        layouts[first_line(spark, file)].append(file)
+    return layouts
 
 
 def read_patent_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Yearly patent CSV files as one table.
+    """Yearly patent CSV files, or folders of them, as one typed table.
 
-    Each file is scanned on its own with headers checked against the declared
-    schema (``enforceSchema`` off), so a file with reordered columns fails
-    instead of silently swapping values; the scans are then stacked by name.
+    Files may order their columns differently: there is one scan for each header that occurs, and the scans are
+    stacked by name.  A file without a required column is refused.
     """
-    out = None
-    string_schema = ", ".join(f"{f.name} string" for f in PATENTS.fields if f.name != "inventor_ids")
-    for path in paths:
-        df = (spark.read.option("header", True).option("enforceSchema", False)
-              .schema(string_schema).csv(path))
-        out = df if out is None else out.unionByName(df)
-    if out is None:
+    if not paths:
         raise ValueError("no patent files given")
-    return out
+    scans = [typed(require_columns(csv_reader(spark).csv(files), PATENT_REQUIRED, f"patent file {files[0]}"), PATENTS)
+             for _, files in sorted(csv_layouts(spark, paths).items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def split_usable(patents: DataFrame, first: int = 1900, last: int = 2100) -> tuple[DataFrame, DataFrame]:

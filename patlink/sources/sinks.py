@@ -29,14 +29,24 @@ def readable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# How CSV files are written and read, so that no text changes: quotes are doubled, as spreadsheets do; spaces stay; an
+# empty text is written as "" and a null as nothing.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What a reader puts where a file has nothing, before it becomes null: a character that no text may hold.
+NOTHING = "\x00"
+
+
 def csv_writer(df: DataFrame):
-    """A header CSV writer that keeps text as it is: no trimming of leading or trailing spaces.
+    """A header CSV writer that keeps null, empty text, quotes, spaces and line breaks apart."""
+    return df.write.options(**CSV_OPTIONS)
+
 
-    CSV has one spelling for an empty string and a null, so empty text reads
-    back as null; the typed Parquet copy beside a report keeps the difference.
+def csv_reader(spark: SparkSession):
+    """The reader of files that ``csv_writer`` or a spreadsheet wrote; every column is text.
+
+    Quoted line breaks belong to their text, so a file is read by one task; reports are therefore split into files.
     """
-    return (df.write.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    return spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=False, nullValue=NOTHING)
 
 
 def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE,
@@ -67,9 +77,12 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_reviewed(spark: SparkSession, path: str) -> DataFrame:
-    """The pair ids a reviewer left in an edited queue file set: the CSV column of that name, wherever it stands."""
-    return (spark.read.option("header", True).option("inferSchema", False).csv(path)
-            .select("pair_id").where(F.col("pair_id").isNotNull()).distinct())
+    """The pair ids a reviewer left in an edited queue file set: the CSV column of that name, wherever it stands.
+
+    Spaces around an id, blank lines and repeats don't count.  A missing file set is an error.
+    """
+    return (csv_reader(spark).csv(path).select(F.trim("pair_id").alias("pair_id"))
+            .where("pair_id != ''").distinct())
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -78,6 +91,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name in any store that Spark reads."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file in any store that Spark reads."""
+    fs, p, jvm = _hadoop_fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def run_timestamp() -> str:
     """The present time in UTC, as snapshot folders are named."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

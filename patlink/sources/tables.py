@@ -60,12 +60,37 @@ LEGAL_FORMS = T.StructType([
     T.StructField("language", T.StringType()),
 ])
 
+MATCH_FILES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("first_year", T.IntegerType()),
+    T.StructField("last_year", T.IntegerType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("pair_id", T.StringType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("target_name", T.StringType()),
+    T.StructField("match_type", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("n_records", T.LongType()),
+    T.StructField("ambiguous", T.BooleanType()),
+])
+
+REVIEW_EXPORTS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("pair_id", T.StringType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("target_name", T.StringType()),
+])
+
 SCHEMAS = {
     "acquirors": ACQUIRORS,
     "patents": PATENTS,
     "registry": REGISTRY,
     "review_verdicts": REVIEW_VERDICTS,
     "legal_forms": LEGAL_FORMS,
+    "match_files": MATCH_FILES,
+    "review_exports": REVIEW_EXPORTS,
 }
 
 
@@ -76,6 +101,8 @@ REQUIRED = {
     "registry": ("conm", "gvkey", "cusip", "cik", "record_year"),
     "review_verdicts": ("review_id", "stage", "pair_id", "source_name", "target_name", "keep", "decided_at"),
     "legal_forms": ("form",),
+    "match_files": ("file_name", "first_year", "route", "pair_id", "source_name", "target_name", "match_type", "score"),
+    "review_exports": ("file_name", "pair_id"),
 }
 
 

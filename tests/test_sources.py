@@ -5,42 +5,77 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import data_dir
+from compare import data_dir, normalised
+from pyspark.sql import functions as F
 
 from patlink.plans.flow import LinkageFlow
 from patlink.sources.ingest import read_acquirors_csv, read_patent_csvs
-from patlink.sources.sinks import csv_writer, read_reviewed, readable, write_report
+from patlink.sources.sinks import csv_reader, csv_writer, read_reviewed, readable, write_report
 
 ODD = data_dir("odd")
 
 
-def test_yearly_patent_csvs_read_as_text_and_stack(spark, tmp_path):
-    patents = LinkageFlow(spark, ODD).patents.drop("inventor_ids")
-    a, b = str(tmp_path / "p1994"), str(tmp_path / "p1995")
-    readable(patents.where("source_file = 'patents_1994.csv'")).write.option("header", True).csv(a)
-    readable(patents.where("source_file = 'patents_1995.csv'")).write.option("header", True).csv(b)
-    got = read_patent_csvs(spark, [a, b])
-    assert got.count() == patents.where("source_file in ('patents_1994.csv', 'patents_1995.csv')").count()
-    assert dict(got.dtypes)["patent_year"] == "string"
+# Made-up names with what spreadsheets and parsers stumble over.
+AWKWARD = ['say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", " spaced ", "", None, "back\\slash", "\\", "#no comment", "null", "\\N",
+           "003916E11", "삼성전자", '""', "tab\t", "'"]
 
 
-def test_reordered_csv_header_is_refused(spark, tmp_path):
-    patents = LinkageFlow(spark, ODD).patents.drop("inventor_ids").limit(5)
-    cols = patents.columns
-    swapped = str(tmp_path / "swapped")
-    readable(patents.select(cols[1], cols[0], *cols[2:])).write.option("header", True).csv(swapped)
-    with pytest.raises(Exception):
-        read_patent_csvs(spark, [swapped]).collect()
+def test_files_keep_every_text(spark, tmp_path):
+    rows = [(i, name, AWKWARD[i - 1]) for i, name in enumerate(AWKWARD)]
+    path = str(tmp_path / "names")
+    csv_writer(readable(spark.createDataFrame(rows, "i int, name string, other string")).repartition(3)).csv(path)
+    assert sorted((int(r.i), r.name, r.other) for r in csv_reader(spark).csv(path).collect()) == rows
 
 
-def test_deal_csv_keeps_leading_zeros(spark, tmp_path):
+def test_patent_files_with_different_column_orders(spark, tmp_path):
+    patents = LinkageFlow(spark, ODD).patents
+    columns, years = patents.columns, ["patents_1994.csv", "patents_1995.csv", "patents_1996.csv"]
+    for i, year in enumerate(years):
+        rows = readable(patents.where(F.col("source_file") == year).select(columns[i:] + columns[:i]))
+        csv_writer(rows).csv(str(tmp_path / "files" / year))
+    got = read_patent_csvs(spark, [str(tmp_path / "files")])
+    want = patents.where(F.col("source_file").isin(years))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert normalised(map(tuple, got.collect())) == normalised(map(tuple, want.collect()))
+    readable(patents.limit(5).drop("patent_id")).write.option("header", True).csv(str(tmp_path / "lacking"))
+    with pytest.raises(ValueError, match="patent_id"):
+        read_patent_csvs(spark, [str(tmp_path / "lacking")])
+
+
+def test_deal_csv_keeps_every_value(spark, tmp_path):
     deals = LinkageFlow(spark, ODD).acquirors
     path = str(tmp_path / "deals")
     csv_writer(readable(deals)).csv(path)
-    got = read_acquirors_csv(spark, path)
-    # CSV has one spelling for an empty string and a null, so empty text reads back as null
-    want = {r.row_id: (r.gvkey or None) for r in deals.collect()}
-    assert {r.row_id: r.gvkey for r in got.collect()} == want
+    assert normalised(map(tuple, read_acquirors_csv(spark, path).collect())) == normalised(map(tuple, deals.collect()))
+
+
+def test_edited_queues_from_files_are_checked(spark, tmp_path):
+    from patlink.plans.file_jobs import decisions_of
+
+    queue = spark.createDataFrame([("p1", "a"), ("p2", "b")], "pair_id string, source_name string")
+    with pytest.raises(FileNotFoundError):
+        decisions_of(spark, queue, str(tmp_path / "absent"))
+    csv_writer(spark.createDataFrame([("two\nlines", " p2"), ("", "")], "source_name string, pair_id string")).csv(str(tmp_path / "edited"))
+    assert {tuple(r) for r in decisions_of(spark, queue, str(tmp_path / "edited")).collect()} == {("p1", False), ("p2", True)}
+    csv_writer(spark.createDataFrame([("p9",)], "pair_id string")).csv(str(tmp_path / "foreign"))
+    with pytest.raises(ValueError):
+        decisions_of(spark, queue, str(tmp_path / "foreign"))
+
+
+def test_an_outcome_serves_as_the_next_deal_table(spark):
+    from patlink.operators.identifiers import fill_identifiers
+    from patlink.operators.panel import attach_statistics
+
+    deals = spark.createDataFrame([(1, "A", "old", "name", 7, "x", None, None)], "row_id long, acquiror_name string, patent_name string, "
+                                  "compustat_name string, patent_1993 long, gvkey string, cusip string, cik string")
+    wide = spark.createDataFrame([("A", 2, 3)], "acquiror_name string, patent_1993 long, patent_inventor_1993 long")
+    aliases = spark.createDataFrame([("A", "new")], "acquiror_name string, patent_name string")
+    row = attach_statistics(deals, wide, aliases, [1993], 1).collect()[0]
+    assert (row.patent_1993, row.patent_name) == (2, "new") and len(set(row.__fields__)) == len(row.__fields__)
+    accepted = spark.createDataFrame([("A", "A CORP")], "source_name string, target_name string")
+    ids = spark.createDataFrame([("A CORP", "x", "c", "k", False)], "conm string, gvkey string, cusip string, cik string, conflict boolean")
+    filled = fill_identifiers(deals.withColumn("c", F.lit(1)), accepted, ids).collect()[0]
+    assert (filled.compustat_name, filled.cusip, filled.c) == ("A CORP", "c", 1) and filled.__fields__.count("compustat_name") == 1
 
 
 def test_report_round_trip_and_reviewed_ids(spark, tmp_path):
