@@ -13,9 +13,9 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,32 +55,37 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(((a == b) & (a > 0)).sum() / used) if used else 1.0
 
 
+def block_starts(docs: DataFrame, parts: int) -> np.ndarray:
+    """At most ``parts`` identifiers, in order, that cut all of them into ranges of like size; the smallest is the first."""
+    ranges = docs.select("doc_id").repartitionByRange(parts, "doc_id")
+    found = ranges.groupBy(F.spark_partition_id().alias("part")).agg(F.min("doc_id").alias("doc_id")).collect()
+    return np.array(sorted({row["doc_id"] for row in found}), np.int64)
+
+
 def with_next_document(docs: DataFrame, parts: int) -> DataFrame:
     """Texts in ``parts`` blocks of rising doc_id, each sorted and followed by the first row of the next block.
 
     That row has ``guest`` set; the last block is followed by the very first row.  Cuts between blocks are
     identifiers that occur, so they fit any distribution of them.  Null identifiers come first.
     """
-    order = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
-    rows = docs.withColumn("place", order)
-    shares = [i / parts for i in range(parts)]
-    cuts = rows.select(F.min("place"), F.percentile_approx("place", shares, 100 * parts)).first()
-    if cuts[0] is None:
-        return rows.select("doc_id", "text", F.lit(False).alias("guest")).limit(0)
-    cuts = sorted({cuts[0], *cuts[1]})
-    number = F.lit(len(cuts))
-    rows = Bucketizer(splits=[*cuts, float("inf")] if len(cuts) > 1 else [cuts[0], cuts[0] + 1, float("inf")],
-                      inputCol="place", outputCol="block", handleInvalid="error").transform(rows)
-    block = F.col("block").cast("int")
-    opens = F.element_at(F.array(*[F.lit(c) for c in cuts]), block + 1) == F.col("place")
-    if len(cuts) == 1:
-        block, opens = F.lit(0), F.lit(True)
-    own = F.struct(block.alias("block"), F.lit(False).alias("guest"))
-    guest = F.struct(F.pmod(block - 1, number).cast("int").alias("block"), F.lit(True).alias("guest"))
-    return (rows.select("doc_id", "text", "place", F.explode(F.when(opens, F.array(own, guest)).otherwise(F.array(own))).alias("to"))
+    rows = docs.withColumn("known", F.col("doc_id").isNotNull()).withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    starts = block_starts(rows, parts)
+    own_id = F.when(F.col("known"), F.col("doc_id"))
+    if not len(starts):
+        return rows.select(own_id.alias("doc_id"), "text", F.lit(False).alias("guest"))
+
+    @F.pandas_udf("int")
+    def block_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids.to_numpy(), "right") - 1)
+
+    rows = rows.withColumn("block", block_of("doc_id"))
+    opens = F.element_at(F.lit(starts.tolist()), F.col("block") + 1) == F.col("doc_id")
+    own = F.struct("block", F.lit(False).alias("guest"))
+    guest = F.struct(F.pmod(F.col("block") - 1, F.lit(len(starts))).alias("block"), F.lit(True).alias("guest"))
+    return (rows.select("doc_id", "known", "text", F.explode(F.when(opens, F.array(own, guest)).otherwise(F.array(own))).alias("to"))
             .repartitionById(parts, F.col("to.block"))
-            .sortWithinPartitions("to.guest", "place", "text")
-            .select("doc_id", "text", F.col("to.guest").alias("guest")))
+            .sortWithinPartitions("to.guest", "doc_id", "known", "text")
+            .select(own_id.alias("doc_id"), "text", F.col("to.guest").alias("guest")))
 
 
 def compare_edits(docs: DataFrame, parts: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:

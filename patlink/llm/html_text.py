@@ -33,6 +33,9 @@ ASIDE_WORDS = frozenset(
     "pager pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split())
 
+# Those of them that also name parts of an article.
+SUBJECT_WORDS = frozenset("form login recommended related search share sharing social".split())
+
 # Labelled page parts under such names: place (1 in an article, 0 not), how often one of the words names the part and
 # what it stands in, words, share of linked words, and whether the part may hold main text.
 PARTS = """
@@ -119,7 +122,8 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text blocks in page order: text, place, words, linked words.
 
     A block ends at every tag that is not inline.  Inside an article or the page's main element a header is part
-    of it; elsewhere a header stands beside the text.  Parts under ASIDE_WORDS stand beside it if PARTS says so.
+    of it; elsewhere a header stands beside the text.  So do parts that are named so in full; for others with ASIDE_WORDS in
+    their names PARTS decides.
     """
     found, inside, stack, parts, linked = [], [], [], [], []
     place, link, at = 0, 0, 0
@@ -170,7 +174,7 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             stack.append((name, place, around, words_around))
             if name in CONTENT and place == 0:  # names of what holds the whole article say nothing of it
                 around, words_around = (), ()
-            place = place_of(name, place)
+            place = -1 if piece[5] and stands_beside(name, piece[5]) else place_of(name, place)
             if place >= 0 and piece[5] and (names := aside_words(name, piece[5])):
                 words_around += names
                 around += (len(named),)
@@ -192,6 +196,21 @@ def place_of(name: str, place: int) -> int:
     return 1 if name in CONTENT else place
 
 
+def stands_beside(name: str, attributes: str) -> bool:
+    """Whether a class, id or role says in full what a part is, such as ``comments``, ``sidebar`` or ``cookie-notice``.
+
+    Names that hold other words as well (``has-sidebar``, ``share-price``) or only SUBJECT_WORDS don't.
+    """
+    if name in HEADINGS or name in CONTENT or name in ("body", "html", "head"):
+        return False
+    for match in NAMED.finditer(attributes):
+        for token in match[1].strip("\"'").split():
+            words = [word.lower() for word in PART.findall(token)]
+            if words and all(map(ASIDE_WORDS.__contains__, words)) and not all(map(SUBJECT_WORDS.__contains__, words)):
+                return True
+    return False
+
+
 def aside_words(name: str, attributes: str) -> tuple[str, ...]:
     """The ASIDE_WORDS in a tag's class, id and role, in the singular; a heading's names tell its subject instead."""
     if name in HEADINGS or name in ("body", "html", "head"):

@@ -74,6 +74,19 @@ def test_fingerprints_compare_with_the_next_document(spark):
     assert fingerprints.compare_edits(spark.createDataFrame([], DOCS), parts=4).count() == 0
 
 
+@pytest.mark.parametrize("first", [1 << 60, -(1 << 62), (1 << 53) - 20])
+def test_next_document_of_large_identifiers(spark, first):
+    texts = [f"text {i} of some made-up words " * (1 + i % 3) for i in range(60)]
+    docs = spark.createDataFrame([(first + i, text) for i, text in enumerate(texts)] + [(None, "without a key")], DOCS)
+    found = {r.doc_id: r for r in fingerprints.compare_edits(docs.repartition(3), parts=4).collect()}
+    for i, (text, after) in enumerate(zip(texts, [*texts[1:], "without a key"])):
+        cut = len(text) // 4
+        row = found[first + i]
+        assert row.edited_sha256 == hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
+        assert row.near_next == fingerprints.likeness(fingerprints.signature(text), fingerprints.signature(after))
+    assert len(found) == 61
+
+
 @pytest.mark.parametrize("width", [12, 50])
 def test_repeated_windows_equal_brute_force(spark, width):
     rows = edited_copies(200, 2) + [(200, None), (201, "é" * 80), (202, "x" + "é" * 80)]
@@ -236,6 +249,16 @@ def test_article_parts_under_names_of_surroundings():
     assert html_text.main_text(wrapped) == "\n".join(["Title"] + [long] * 5)
 
 
+@pytest.mark.parametrize("name", ["comments", "sidebar", "ad", "newsletter", "cookie-notice", "notice", "advert", "widget sidebar"])
+@pytest.mark.parametrize("words", [10, 36, 120, 600])
+def test_surroundings_of_any_length_go(name, words):
+    part = f'<div class="{name}"><p>{"other " * words}</p></div>'
+    text = ("word " * 40).strip()
+    for page in (f"<article><p>{text}</p>{part}<p>{text}</p></article>", f"<article><p>{text}</p><p>{text}</p></article>{part}",
+                 f"<body>{part}<p>{text}</p><p>{text}</p></body>"):
+        assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_byte_pairs_equal_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     definition = byte_pairs.read_definition(spark, queries.vocabulary())
