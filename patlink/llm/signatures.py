@@ -106,8 +106,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
 
     placed = lists.join(labels, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = (placed.join(mixed.select("key"), "key").join(classes, "node")
-               .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks"))
+    placed = placed.join(mixed.select("key"), "key")
+    own = placed.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("lists"))
+    members = (placed.join(own, "node").join(classes, "node")
+               .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks", "lists"))
     more = materialize(across(members, percent, matches).join(pairs, ["a", "b"], "left_anti"))
     if more.limit(1).count():
         more = materialize(confirmed(more, texts, None, words, percent))
