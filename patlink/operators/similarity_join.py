@@ -15,7 +15,8 @@ Xiao, Wang and Lin, VLDB 2008; q-grams after Gravano et al., VLDB 2001):
   needed.  A length filter and the bounded ``levenshtein`` then verify it.
 
 Rare trigrams come first in every prefix, so common words seldom enter the
-join and the hot-trigram product stays small.
+join.  A trigram that very many keys hold is split into a grid of blocks, sized
+by the counts known beforehand.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from patlink.functions.similarity import bounded_distance, edit_score, max_edits
 from patlink.operators.joins import lookup_join
 
 MIN_THRESHOLD = 67
+HEAVY = 2000  # keys with one trigram that may meet in one place
 
 
 def _grams(key: str) -> F.Column:
@@ -37,7 +39,7 @@ def _grams(key: str) -> F.Column:
 
 
 def _prefixes(keys: DataFrame, freq: DataFrame) -> DataFrame:
-    """(key, t, n, prefix): each key with its 3*tau+1 rarest trigrams, rarest first.
+    """(key, t, n, pieces, prefix): each key with its 3*tau+1 rarest trigrams, rarest first; pieces have their counts too.
 
     ``keys`` has distinct ``key`` values and their threshold ``t``.  Trigrams
     are ordered globally by (frequency, trigram), the same order on both
@@ -49,8 +51,20 @@ def _prefixes(keys: DataFrame, freq: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("cnt", "gram"))).alias("grams"))
     n = F.char_length("key")
     tau = F.floor((F.lit(100) - F.col("t")) * n / F.col("t")).cast("int")
-    return per_key.select("key", "t", n.alias("n"),
-                          F.transform(F.slice("grams", 1, F.lit(3) * tau + 1), lambda x: x["gram"]).alias("prefix"))
+    kept = per_key.select("key", "t", n.alias("n"), F.slice("grams", 1, F.lit(3) * tau + 1).alias("pieces"))
+    return kept.withColumn("prefix", F.transform("pieces", lambda x: x["gram"]))
+
+
+def _dealt(tokens: DataFrame, key: str, by_row: bool) -> DataFrame:
+    """Token rows with the ``cell`` of their trigram's grid in which they meet those of the other side.
+
+    A trigram of more than HEAVY keys has a grid of blocks.  A left key stands in one row of it and all columns, a
+    right key in one column and all rows, so each pair still meets once and no join key holds more than a block.
+    """
+    side = F.ceil(F.col("piece.cnt") / HEAVY).cast("int")
+    own, other = F.pmod(F.xxhash64(key), side).cast("int"), F.sequence(F.lit(0), side - 1)
+    cells = F.transform(other, lambda i: own * side + i if by_row else i * side + own)
+    return tokens.withColumn("cell", F.explode(cells))
 
 
 def _length_band(lowest: int | None):
@@ -113,14 +127,16 @@ def similarity_join(left: DataFrame, right: DataFrame | None, threshold_col: str
         rp = _prefixes(rkeys, freq)
 
     l_tok = lp.select(F.col("key").alias("lkey"), F.col("n").alias("ln"), "t", F.col("prefix").alias("lprefix"),
-                      F.posexplode("prefix").alias("lpos", "lgram"))
+                      F.posexplode("pieces").alias("lpos", "piece"))
     r_tok = rp.select(F.col("key").alias("rkey"), F.col("n").alias("rn"), F.col("prefix").alias("rprefix"),
-                      F.explode("prefix").alias("rgram"))
+                      F.explode("pieces").alias("piece"))
+    l_tok = _dealt(l_tok, "lkey", by_row=True).select("*", F.col("piece.gram").alias("lgram")).drop("piece")
+    r_tok = _dealt(r_tok, "rkey", by_row=False).select("*", F.col("piece.gram").alias("rgram"), F.col("cell").alias("rcell")).drop("piece", "cell")
 
     shorter = F.least(F.col("ln"), F.col("rn"))
     longer = F.greatest(F.col("ln"), F.col("rn"))
     length_ok = F.lit(100) * shorter >= F.col("t") * longer
-    on = F.col("lgram") == F.col("rgram")
+    on = (F.col("lgram") == F.col("rgram")) & (F.col("cell") == F.col("rcell"))
     band_of = _length_band(lowest)
     if band_of is not None:
         # Length bands join only keys of compatible lengths, so a frequent

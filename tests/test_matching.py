@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 import brute_force as ref
 from compare import data_dir, normalised
 
-from patlink.operators import names
+from patlink.operators import matching, names
 from patlink.plans import matching_jobs
 from patlink.plans.flow import LinkageFlow
 
@@ -106,3 +107,20 @@ def test_route_and_queue_partition_stage1(spark):
     ordered = sorted(queue, key=lambda r: r.position)
     keys = [(not r.ambiguous, r.score, r.pair_id) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_heavy_trigrams_split_into_blocks(spark, monkeypatch):
+    from patlink.operators import similarity_join
+
+    pick = random.Random(9)
+    # Made-up names, a third of which begin with the same words.
+    names = sorted({("GENERAL UNITED " if i % 3 == 0 else "") + "".join(pick.choices("ABCD", k=pick.randint(3, 9))) for i in range(400)})
+    left = spark.createDataFrame([(n,) for n in names[::2]], "key string")
+    right = spark.createDataFrame([(n,) for n in names[1::2]], "key string")
+    want = {(s, t, d) for (s, t), (d, _) in ref.fuzzy_pairs(set(names[::2]), set(names[1::2]), 80).items()}
+    assert want
+    for heavy in (2000, 7):
+        monkeypatch.setattr(similarity_join, "HEAVY", heavy)
+        found = matching.fuzzy_pairs(left, right, 80)
+        rows = [(r.source_key, r.target_key, r.distance) for r in found.collect()]
+        assert len(rows) == len(want) and set(rows) == want
