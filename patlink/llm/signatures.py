@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patlink.llm.batches import forget_others, text_frame
-from patlink.llm.jaccard_join import NO_KEY, across, confirmed, profile, shingles, texts_of
+from patlink.llm.jaccard_join import NO_KEY, across, confirmed, profile, shingles, stored, texts_of
 from patlink.operators.components import connected_components
 from patlink.session import materialize
 
@@ -81,12 +81,12 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
     """
     rows = text_frame(docs, key, text).select(F.coalesce("doc_id", F.lit(NO_KEY)).alias("doc_id"),
                                               F.xxhash64("text").alias("version"), "text")
-    made = materialize(signed(rows, words))
-    classes = materialize(made.where("n > 0").groupBy("name")
-                          .agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("profile").alias("profile"),
-                               F.min(F.struct("doc_id", "version")).alias("row"))
-                          .withColumn("node", F.monotonically_increasing_id()))
-    lists = materialize(posted(classes, matches))
+    made = stored(signed(rows, words))
+    classes = stored(made.where("n > 0").groupBy("name")
+                     .agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("profile").alias("profile"),
+                          F.min(F.struct("doc_id", "version")).alias("row"))
+                     .withColumn("node", F.monotonically_increasing_id()))
+    lists = stored(posted(classes, matches))
 
     # Lists with the same members have one of LEADERS leaders each, so that chains of near copies soon hang together.
     turn = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))
