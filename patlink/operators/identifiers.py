@@ -58,6 +58,17 @@ def fill_identifiers(acquirors: DataFrame, accepted: DataFrame, reg_ids: DataFra
                        F.coalesce(conflict, F.lit(False)).alias("id_conflict"))
 
 
+def companies_of_names(filled: DataFrame) -> DataFrame:
+    """(acquiror_name, gvkey): names whose deal rows without a conflict agree on one company.
+
+    ``filled``: deal rows as ``fill_identifiers`` returns them.
+    """
+    known = filled.where(F.col("acquiror_name").isNotNull() & ~F.col("id_conflict") & ~is_blank(F.col("gvkey")))
+    gvkey = F.trim("gvkey")
+    return (known.groupBy("acquiror_name").agg(F.min(gvkey).alias("gvkey"), F.max(gvkey).alias("other"))
+            .where("gvkey = other").drop("other"))
+
+
 def registry_name_conflicts(registry: DataFrame) -> DataFrame:
     """(conm, gvkey) pairs of registry names carried by more than one gvkey."""
     per_pair = (registry.where(F.col("gvkey").isNotNull())

@@ -27,15 +27,20 @@ def keyed_by_name(df: DataFrame, columns: dict[str, str], forms: Iterable[str])
     return df
 
 
+def entered_once(deals: DataFrame) -> DataFrame:
+    """Of deal rows that share a deal_id, the one with the lowest row_id; a row without a deal_id is a deal of its own."""
+    alone = F.when(F.col("deal_id").isNull(), F.col("row_id"))
+    return (deals.groupBy("deal_id", alone.alias("alone")).agg(F.min_by(F.struct(*deals.columns), F.col("row_id")).alias("d"))
+            .select("d.*"))
+
+
 def effective_deals(acquirors: DataFrame, forms: Iterable[str]) -> DataFrame:
     """(row_id, at, year, buyer, target): deals between two different known companies, each entered once.
 
     Of rows that share a deal_id the one with the lowest row_id counts; deals without a date can't be placed in time
     and are left out.  ``at`` orders deals.
     """
-    alone = F.when(F.col("deal_id").isNull(), F.col("row_id"))  # a row without a deal_id is a deal of its own
-    once = acquirors.groupBy("deal_id", alone.alias("alone")).agg(
-        F.min_by(F.struct("row_id", "announce_date", "acquiror_name", "target_name"), F.col("row_id")).alias("d")).select("d.*")
+    once = entered_once(acquirors.select("row_id", "deal_id", "announce_date", "acquiror_name", "target_name"))
     return (keyed_by_name(once, {"acquiror_name": "buyer", "target_name": "target"}, forms)
             .where("buyer != target AND announce_date IS NOT NULL")
             .select("row_id", F.struct("announce_date", "row_id").alias("at"), F.year("announce_date").alias("year"), "buyer", "target"))
@@ -131,3 +136,36 @@ def around_deals(resolved: DataFrame, acquirors: DataFrame, known_years: DataFra
     return (deals.join(patents, by, "left").join(people, by, "left").crossJoin(F.broadcast(known_years))
             .select("row_id", "year_offset", "acquiror_name", "patent_year",
                     *[F.when(known, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("n_patents", "n_inventors")]))
+
+
+def company_years(registry: DataFrame, companies: DataFrame, resolved: DataFrame, acquirors: DataFrame,
+                  known_years: DataFrame) -> DataFrame:
+    """Patents, inventors and deals of each company (gvkey) in each year that the registry lists it.
+
+    ``companies``: acquiror_name and its gvkey; ``resolved``: usable patent rows with acquiror_name; ``known_years``: one
+    row with the ``first`` and ``last`` year of all usable rows.  Counts are 0 where there is nothing, and null in years
+    outside those of all patents (for deals: of all deals), where nothing is known.
+    """
+    listed = (registry.select(F.trim("gvkey").alias("key"), F.col("record_year").alias("year")).distinct()
+              .join(companies.select(F.col("gvkey").alias("key")).distinct(), "key", "left_semi"))
+    names = companies.withColumnRenamed("gvkey", "key")
+    rows = resolved.join(names, "acquiror_name").select("key", F.col("patent_year").alias("year"), "patent_id", "inventor_ids")
+    by = ["key", "year"]
+    patents = rows.select(*by, "patent_id").distinct().groupBy(*by).agg(F.count("*").alias("n_patents"))
+    people = (rows.select(*by, F.explode("inventor_ids").alias("person")).where("person IS NOT NULL").distinct()
+              .groupBy(*by).agg(F.count("*").alias("n_inventors")))
+    # New patents of years that the registry doesn't list still count in the sums of later years.
+    new = first_seen(rows, F.col("patent_id"))
+    upto = Window.partitionBy("key").orderBy("year")  # over a company's few years
+    sums = (new.withColumn("listed", F.lit(False)).unionByName(listed.withColumn("n", F.lit(0)).withColumn("listed", F.lit(True)))
+            .select(*by, "listed", F.sum("n").over(upto).alias("patents_to_date")).where("listed"))
+    deals = (entered_once(acquirors.select("row_id", "deal_id", "acquiror_name", "announce_date", "deal_value_musd"))
+             .join(names, "acquiror_name").groupBy("key", F.year("announce_date").alias("year"))
+             .agg(F.count("*").alias("n_deals"), F.sum("deal_value_musd").alias("deal_value_musd")))
+    deal_years = acquirors.agg(F.year(F.min("announce_date")).alias("first_deal"), F.year(F.max("announce_date")).alias("last_deal"))
+    count = lambda c, first, last: F.when(F.col("year").between(F.col(first), F.col(last)), F.coalesce(c, F.lit(0))).cast("long").alias(c)
+    return (sums.join(patents, by, "left").join(people, by, "left").join(deals, by, "left")
+            .crossJoin(F.broadcast(known_years)).crossJoin(F.broadcast(deal_years))
+            .select(F.col("key").alias("gvkey"), F.col("year").alias("record_year"),
+                    *[count(c, "first", "last") for c in ("n_patents", "patents_to_date", "n_inventors")],
+                    count("n_deals", "first_deal", "last_deal"), "deal_value_musd"))

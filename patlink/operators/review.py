@@ -141,3 +141,20 @@ def review_outcomes(queues: DataFrame, returned: DataFrame) -> DataFrame:
     return (rows.join(files, "file_name", "left")
             .join(left_in, (rows["file_name"] == left_in["file_name"]) & (F.col("own_id") == F.col("left_in")), "left")
             .select(*[rows[c] for c in queues.columns], outcome.alias("outcome")))
+
+
+def proposals(outcomes: DataFrame, source_key: str = "source_key", target_key: str = "target_key") -> DataFrame:
+    """Queue rows still to be reviewed, with what was decided elsewhere about the same two companies.
+
+    ``outcomes``: ``review_outcomes`` with the clean keys of both names; null keys never match.  ``proposal`` is
+    ``keep`` or ``delete`` where all decisions agree, ``disputed`` where they don't and ``new`` where there is none.  It
+    approves nothing.
+    """
+    keys = [source_key, target_key]
+    # Counted before the join, so that a pair decided in very many files is one row there.
+    decided = (outcomes.where("outcome IN ('accepted', 'rejected')").groupBy(*keys)
+               .agg(F.count_if(F.col("outcome") == "accepted").alias("n_accepted"),
+                    F.count_if(F.col("outcome") == "rejected").alias("n_rejected")))
+    rows = outcomes.where("outcome IN ('missing', 'refused')").join(decided, keys, "left").fillna(0, ["n_accepted", "n_rejected"])
+    kept, deleted = F.col("n_accepted") > 0, F.col("n_rejected") > 0
+    return rows.withColumn("proposal", F.when(kept & deleted, "disputed").when(kept, "keep").when(deleted, "delete").otherwise("new"))

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patlink.functions.names import legal_form_words
 from patlink.operators import dictionary as dic
 from patlink.operators import review
+from patlink.operators.ownership import keyed_by_name
 from patlink.plans.dictionary_jobs import write_dictionary_stage
 from patlink.session import apply_job_settings, new_run_dir
-from patlink.sources.sinks import write_report
+from patlink.sources.sinks import csv_writer, readable, store_table, write_report
 from patlink.sources.tables import Tables
 
 
@@ -47,3 +49,21 @@ def dictionary_from_reviewed_files(spark: SparkSession, tables_dir: str) -> Data
     targets = (spark.read.parquet(os.path.join(out, "mappings")).groupBy("alias")
                .agg(F.countDistinct("acquiror_name").alias("n_targets")))
     return dictionary.join(targets, "alias").select(*dic.DICTIONARY_COLUMNS, "n_targets")
+
+
+def prefilled_review_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored queue row still to be reviewed, with a proposal from decisions on the same companies elsewhere.
+
+    Writes the queues for the reviewers, one folder of CSV files each, disputed and undecided pairs first.
+    """
+    tables = Tables(apply_job_settings(spark), tables_dir)
+    keyed = keyed_by_name(reviewed_queues(tables), {"source_name": "source_key", "target_name": "target_key"},
+                          legal_form_words(tables.legal_forms))
+    out = new_run_dir(spark, "prefilled_review_queues")
+    rows = store_table(review.proposals(keyed).select("line_id", "file_name", "pair_id", "source_name", "target_name", "n_accepted",
+                                                      "n_rejected", "proposal"), os.path.join(out, "typed"))
+    # Ordered by range, so that a long queue is written by several tasks and its files follow one another.
+    settled = F.col("proposal").isin("keep", "delete")
+    files = readable(rows.withColumn("queue", F.col("file_name"))).orderBy("queue", settled, "proposal", "pair_id")
+    csv_writer(files).partitionBy("queue").csv(os.path.join(out, "queues"))
+    return rows

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import brute_force as ref
 import duckdb
 from compare import data_dir
+from pyspark.sql import functions as F
 
+from patlink.functions.names import clean_name, legal_form_words
 from patlink.operators import review
 from patlink.operators.snapshots import changed_values
 from patlink.plans import comparison_jobs, outcome_jobs, reviewed_file_jobs
@@ -42,6 +44,31 @@ def test_stored_queues_split_by_their_own_files(spark):
     assert set(expected.values()) == {"missing", "refused", "accepted", "rejected"}
 
 
+def test_open_queues_with_proposals(spark):
+    lines, judged = outcomes(ODD)
+    names = {x[c] for x in lines for c in ("source_name", "target_name")}
+    key = {r.name: r.key for r in spark.createDataFrame([(x,) for x in names], "name string")
+           .withColumn("key", clean_name(F.col("name"), legal_form_words(spark.read.parquet(f"{ODD}/legal_forms.parquet")))).collect()}
+    pair = {x["line_id"]: (key[x["source_name"]], key[x["target_name"]]) for x in lines}
+    decided = Counter((pair[line], outcome) for line, outcome in judged.items() if None not in pair[line])
+    expected = {}
+    for line, outcome in judged.items():
+        if outcome in ("missing", "refused"):
+            counts = decided[pair[line], "accepted"], decided[pair[line], "rejected"]
+            expected[line] = (*counts, {(0, 0): "new", (1, 0): "keep", (0, 1): "delete", (1, 1): "disputed"}[tuple(min(x, 1) for x in counts)])
+    found = reviewed_file_jobs.prefilled_review_queues(spark, ODD).collect()
+    assert len(found) == len(expected) and {r.line_id: (r.n_accepted, r.n_rejected, r.proposal) for r in found} == expected
+    assert len({x[2] for x in expected.values()}) > 1
+
+
+def test_proposals_never_match_null_keys(spark):
+    rows = [(1, "accepted", "A", "B"), (2, "rejected", "A", "B"), (3, "missing", "A", "B"), (4, "accepted", None, "B"),
+            (5, "refused", None, "B"), (6, "rejected", "C", "B"), (7, "missing", "C", "B"), (8, "missing", "C", "B")]
+    found = review.proposals(spark.createDataFrame(rows, "line_id long, outcome string, source_key string, target_key string"))
+    assert {r.line_id: (r.n_accepted, r.n_rejected, r.proposal) for r in found.collect()} == {
+        3: (1, 1, "disputed"), 5: (0, 0, "new"), 7: (0, 1, "delete"), 8: (0, 1, "delete")}
+
+
 def test_refused_missing_and_blank_files(spark):
     queues = spark.createDataFrame([(1, "a", "p1"), (2, "a", " p2"), (3, "b", "p1"), (4, "c", "p3"), (5, "d", "p4")], QUEUE)
     back = spark.createDataFrame([(1, "a", "p2 "), (2, "a", "p2"), (3, "a", None), (4, "b", "p1"), (5, "b", "p2"), (6, "c", " "),
