@@ -270,8 +270,9 @@ class Members:
             np.concatenate([p.column(i).to_numpy() for p in parts]) for i in range(1, 8))
         self.marks = np.concatenate([p.column(9).flatten().to_numpy() for p in parts])
         self.marks = self.marks.reshape(len(self.node), len(self.marks) // len(self.node))
-        self.key, self.one = parts[0].column(0)[0].as_py(), low[0] == high[0]
-        self.lists = [x for p in parts for x in p.column(10).to_pylist()]
+        self.coordinate, self.one = parts[0].column(0)[0].as_py() >> 32, low[0] == high[0]
+        posted = np.concatenate([p.column(10).to_numpy() for p in parts]).astype("<i8")
+        self.posted = np.unpackbits(posted.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :self.marks.shape[1]].view(bool)
         self.first, self.second = (np.flatnonzero(own == x[0]) for x in (low, high))
         found = [x for p in parts for x in p.column(8).to_pylist()]
         self.sizes = np.array(list(map(len, found)))
@@ -294,35 +295,32 @@ class Members:
             near = near[(self.component[near] != self.component[i]) & (
                 (100 + percent) * np.minimum(self.rest[near], self.rest[i]) >= percent * (self.n[near] + self.n[i]))]
             if matches:
-                near = near[(self.marks[near] == self.marks[i]).sum(axis=1) >= matches]
+                equal = self.marks[near] == self.marks[i]
+                # A pair leaves one task only: that of the first list which both are in.
+                here = (equal & self.posted[near] & self.posted[i]).argmax(axis=1) == self.coordinate
+                near = near[here & (equal.sum(axis=1) >= matches)]
             for size in np.unique(self.sizes[near]).tolist():
                 some, ranges = near[self.sizes[near] == size], min(size, int(self.sizes[i]))
                 shared = np.minimum(self.folded(size, ranges)[self.row[some]],
                                     self.folded(int(self.sizes[i]), ranges)[self.row[i]]).sum(axis=1, dtype=np.int64)
                 some = some[100 * shared >= percent * (self.n[some] + self.n[i] - shared)]
-                if self.lists[i]:
-                    some = some[[self.meet_here(i, j) for j in some.tolist()]] if len(some) else some
                 yield np.full(len(some), self.node[i]), self.node[some]
 
-    def meet_here(self, i: int, j: int) -> bool:
-        """Whether this is the first list that two members share, so that a pair leaves one task only."""
-        other = set(self.lists[j])
-        return next(key for key in self.lists[i] if key in other) == self.key
-
 
 def across(members: DataFrame, percent: int, matches: int = 0) -> DataFrame:
     """Pairs (a < b) of members of one list and different components that may be alike enough.
 
     ``members``: key, size (of the list), node, component, ``n`` (size of the set), ``rest`` (how much of it a partner
-    met in this list can share), profile and marks; partners agree in at least ``matches`` marks.  ``lists`` are all lists
-    of a member, in one order for all, or empty.  A list's members are dealt into blocks, and every two blocks meet in
+    met in this list can share), profile and marks.  If ``matches`` isn't 0, partners agree in at least so many of up to 64
+    marks, a list's key is a mark's coordinate in its upper half and its value in the lower, and ``posted`` has a bit for
+    each coordinate under which the member is in a list.  A list's members are dealt into blocks, and every two blocks meet in
     one task, so that a long list is nobody's alone.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = (members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node",
-                   "component", "n", "rest", "profile", "marks", "lists"))
+                   "component", "n", "rest", "profile", "marks", "posted"))
     rows = met.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
 
     def made(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,7 +393,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
              .where("low < high").select("shingle", "size"))
     mixed_members = (placed.join(mixed, "shingle").join(profiles, "class")
                      .select(F.col("shingle").alias("key"), "size", F.col("class").alias("node"), "component", "n", "rest",
-                             "profile", F.array().cast("array<int>").alias("marks"), F.array().cast("array<long>").alias("lists")))
+                             "profile", F.array().cast("array<int>").alias("marks"), F.lit(0).cast("long").alias("posted")))
     more = materialize(across(mixed_members, percent).join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
     if more.limit(1).count():
         more = materialize(confirmed(more, texts, None, words, percent))

@@ -61,7 +61,7 @@ def signed(rows: DataFrame, words: int) -> DataFrame:
 def posted(classes: DataFrame, matches: int) -> DataFrame:
     """(node, n, key): texts under those coordinate-value pairs that a partner with enough matches must share."""
     keys = classes.select("node", F.posexplode("marks")).select(
-        "node", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col")).alias("key"))
+        "node", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     lists = (keys.join(shared, "key").groupBy("node")
              .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("lists"))
@@ -107,9 +107,9 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
     placed = lists.join(labels, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(mixed.select("key"), "key")
-    own = placed.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("lists"))
+    own = placed.groupBy("node").agg(F.expr("bit_or(shiftleft(1L, cast(shiftright(key, 32) AS int)))").alias("posted"))
     members = (placed.join(own, "node").join(classes, "node")
-               .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks", "lists"))
+               .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks", "posted"))
     more = materialize(across(members, percent, matches).join(pairs, ["a", "b"], "left_anti"))
     if more.limit(1).count():
         more = materialize(confirmed(more, texts, None, words, percent))
