@@ -88,8 +88,8 @@ def yearly_distinct_inventors(resolved: DataFrame, patents: DataFrame) -> DataFr
     """Distinct inventor people per acquiror and year, from the inventor lists of all rows
     of the resolved patents; groups without any listed person get 0."""
     keys = resolved.select("acquiror_name", "patent_year", "patent_id").distinct()
-    people = (patents.select("patent_id", F.explode("inventor_ids").alias("person"))
-              .where(F.col("person").isNotNull()).distinct())
+    listed = patents.select("patent_id", "inventor_ids").join(keys.select("patent_id").distinct(), "patent_id", "left_semi")
+    people = listed.select("patent_id", F.explode("inventor_ids").alias("person")).where(F.col("person").isNotNull()).distinct()
     counted = (keys.join(people, "patent_id")
                .groupBy("acquiror_name", "patent_year")
                .agg(F.countDistinct("person").alias("n_people")))

@@ -97,6 +97,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of the folders ``name=n`` under ``path``, which may be absent."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    found = [s.getPath().getName().split("=", 1) for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(x[1]) for x in found if x[0] == name and len(x) == 2)
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file in any store that Spark reads."""
     fs, p, jvm = _hadoop_fs(spark, path)
