@@ -158,7 +158,8 @@ def rates_by_type(keys: DataFrame, key_types: DataFrame, tiers) -> DataFrame:
     """Keys and rows per (tier, match type), plus a total row per tier, with their shares.
 
     ``keys`` holds (key, n_records); ``key_types`` (key, match_type) for keys
-    that got a pair.  Keys without a pair count as 'none'.
+    that got a pair.  Keys without a pair count as 'none'.  A match type or
+    tier that no key has gets no row.
     """
     label, _ = names.tier_columns(F.col("n_records"), tiers)
     typed = (keys.withColumn("tier", label)

@@ -214,3 +214,11 @@ def test_registry_coverage_by_year(spark):
             by[y][1] += (g, y) in listed
     got = {r.announce_year: (r.n_with_gvkey, r.n_listed) for r in registry_jobs.registry_coverage_by_year(spark, ODD).collect()}
     assert got == {y: tuple(v) for y, v in by.items()}
+
+
+def test_match_types_without_keys_get_no_row(spark):
+    keys = spark.createDataFrame([("A", 3), ("B", 1)], "key string, n_records long")
+    types = spark.createDataFrame([("A", "strict")], "key string, match_type string")
+    rates = lambda keys: {tuple(r) for r in matching_jobs.rates_by_type(keys, types, [("Tier 1", 1, 90)]).collect()}
+    assert rates(keys) == {("Tier 1", "strict", 1, 3, 0.5, 0.75), ("Tier 1", "none", 1, 1, 0.5, 0.25), ("Tier 1", None, 2, 4, 1.0, 1.0)}
+    assert rates(keys.limit(0)) == set()
