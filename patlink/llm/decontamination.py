@@ -3,7 +3,7 @@
 The benchmark's TF-IDF vectors, weighted by how rare words are in the whole corpus, are reduced by a randomised
 singular value decomposition.  Every stretch of a document is projected into that space; where its cosine with an item
 is high, or it holds much of the item beside other text, the longest common subsequence of words and the item's closing
-words decide.
+words decide.  Of a passage with many words replaced or its parts in another order, each part is looked for by itself.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ HELD = COSINE ** 2         # share of an item's weight in a stretch: its cosine
 LEAST_TELLING = 3          # such words in a stretch worth a look, unless an item has fewer
 SHARED, SHARED_WITH_END = 0.75, 0.6   # share of an item's words in order, without and with its closing words
 CLOSING = 5
+# Of a reworded or reordered item: its words found in order within each PIECE of it, and its telling words found at all.
+PIECE = 8
+REWORDED, REWORDED_TELLING = 0.6, 0.4
 
 
 def words_of(text: str | None) -> list[str]:
@@ -92,6 +95,7 @@ class Retriever:
         self.enough = norms * np.array([HELD * min(1.0, STRETCH * STRIDE / len(words)) for _, words in items], np.float32)
         self.least = min([LEAST_TELLING, *(sum(self.telling[codes[w]] for w in words) for _, words in items)])
         self.item_codes = [np.array(sorted({codes[w] for w in words})) for _, words in items]
+        self.weights = weights
         self.marks = np.zeros(len(codes) + 1, bool)   # the last one stands for words of no item
         self.places = [{} for _ in items]
         for places, (_, words) in zip(self.places, items):
@@ -105,16 +109,28 @@ class Retriever:
         self.marks[self.item_codes[item]] = False
         return count
 
-    def in_order(self, item: int, words: list[str]) -> int:
-        """Words of the longest common subsequence, with one bit for each word of the item."""
-        places, full = self.places[item], (1 << len(self.items[item][1])) - 1
-        rest = full
-        for word in words:
-            here = places.get(word)
-            if here:
-                common = rest & here
-                rest = (rest + common | rest - common) & full
-        return (full & ~rest).bit_count()
+    def telling_shared(self, item: int, codes: np.ndarray) -> float:
+        """The part of the item's telling words, by weight, that a stretch has anywhere."""
+        own = self.item_codes[item]
+        return float(self.weights[own] @ np.isin(own, codes) / max(self.weights[own].sum(), 1e-9))
+
+    def in_order(self, item: int, words: list[str], size: int | None = None) -> int:
+        """Words of the longest common subsequence, with one bit for each word of the item.
+
+        With ``size``, every so many words of the item have a subsequence of their own, so their order is free.
+        """
+        places, length = self.places[item], len(self.items[item][1])
+        known = [here for here in map(places.get, words) if here]
+        count, size = 0, size or length
+        for start in range(0, length, size):
+            full = (1 << min(size, length - start)) - 1
+            rest = full
+            for here in known:
+                common = rest & here >> start
+                if common:
+                    rest = (rest + common | rest - common) & full
+            count += (full & ~rest).bit_count()
+        return count
 
     def search(self, text: str | None) -> list[dict]:
         words = words_of(text)
@@ -144,7 +160,11 @@ class Retriever:
                 continue
             near = words[first:last]
             share = self.in_order(item, near) / len(own)
-            if share >= SHARED or share >= SHARED_WITH_END and self.closes(own, near):
+            same = share >= SHARED or share >= SHARED_WITH_END and self.closes(own, near)
+            if not same and self.telling_shared(item, codes[first:last]) >= REWORDED_TELLING:
+                share = self.in_order(item, near, PIECE) / len(own)
+                same = share >= REWORDED
+            if same:
                 if item not in found or share > found[item]["shared"]:
                     found[item] = {"item_id": number, "cosine": float(likely[row, item] / norms[row]), "shared": share,
                                    "first_word": first}
@@ -158,9 +178,10 @@ class Retriever:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
                item_text: str = "text") -> DataFrame:
-    """``docs`` with ``leaks``: the benchmark items that each whole text holds, literally or slightly reworded.
+    """``docs`` with ``leaks``: the benchmark items that each whole text holds, literally, reworded or reordered.
 
-    Each is a struct of item_id, cosine, shared (share of the item's words found in order) and first_word (where the
+    Each is a struct of item_id, cosine, shared (share of the item's words found in order, at least within each part)
+    and first_word (where the
     stretch begins, in words).  Null and empty texts, and items without words, have no matches.
     """
     leak = "array<struct<item_id: long, cosine: double, shared: double, first_word: long>>"

@@ -218,6 +218,30 @@ def test_leaks_in_a_row_and_longer_than_a_stretch(spark):
     assert leaks == {100: set(range(30)), 101: {30}}
 
 
+def test_paraphrased_leaks_are_found_and_clean_texts_left_alone(spark):
+    pick = random.Random(12)
+    words = ["".join(pick.choice("bcdfgaeiou") for _ in range(6)) for _ in range(4000)]
+    common = words[:40]  # a third of all words, as in usual prose
+
+    def prose(count: int) -> list[str]:
+        return [pick.choice(common if pick.random() < 0.35 else words) for _ in range(count)]
+
+    items = [prose(pick.randint(15, 60)) for _ in range(60)]
+    rows = [(i, " ".join(prose(300))) for i in range(400)]
+    for i, own in enumerate(items):
+        reworded, middle = list(own), len(own) // 2
+        for at in pick.sample(range(len(own)), round(0.3 * len(own))):
+            reworded[at] = pick.choice(words)
+        for first, changed in ((1000, reworded), (2000, own[middle:] + own[:middle])):
+            rows.append((first + i, " ".join(prose(100) + changed + prose(100))))
+    benchmark = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(items)], "item_id long, text string")
+    leaks = {(r.doc_id, x.item_id) for r in decontamination.find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
+             for x in r.leaks}
+    for first in (1000, 2000):
+        assert len(leaks & {(first + i, i) for i in range(len(items))}) >= 0.9 * len(items)
+    assert all(doc >= 1000 and doc % 1000 == item for doc, item in leaks)
+
+
 def test_article_without_its_surroundings():
     page = ("<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Home</a></nav><article><h1>Title"
             "</h1><p>First <a href=1>link</a>\n &amp; more.<p>Second.<aside>Side</aside><div class='comments'>Nice</div>"
