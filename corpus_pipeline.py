@@ -1,8 +1,11 @@
-"""From raw documents to token ids: the corpus operators as stages, each on all that the one before it kept."""
+"""From raw documents to token ids: the corpus operators as stages, each on all that the one before it kept.
+
+Documents may have further columns of any name; all stages but the last keep them as they are.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patlink.llm import byte_pairs, decontamination, jaccard_join, language, personal_data
@@ -12,10 +15,17 @@ from patlink.session import materialize, new_run_dir
 SENT_TO_ALL = 1_000_000  # identifiers, of 8 bytes each
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the ``used`` ones under names that no operator has, and columns that undo this."""
+    names = [name if name in used else f"{name} set aside" for name in docs.columns]
+    return docs.toDF(*names), [F.col(f"`{now}`").alias(name) for now, name in zip(names, docs.columns)]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any text in a language; name the language where the label is missing."""
-    found = language.identify_language(docs, language.reference_texts(docs))
-    return (found.where("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    rows, columns = set_aside(docs, "doc_id", "text", "lang")
+    found = language.identify_language(rows, language.reference_texts(rows))
+    return found.where("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,13 +39,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = decontamination.find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    rows, columns = set_aside(docs, "text")
+    found = decontamination.find_leaks(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.where(F.size("leaks") == 0).select(columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    redacted = personal_data.redact(docs, personal_data.train(docs))
+    """Replace personal data in the texts by its kind; ``n_chars``, if there is such a column, follows."""
+    rows, columns = set_aside(docs, "text")
+    redacted = personal_data.redact(rows, personal_data.train(rows)).select(columns)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
