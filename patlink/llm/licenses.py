@@ -12,6 +12,7 @@ from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patlink.llm.batches import add_columns
 
@@ -178,12 +179,33 @@ class Notices:
                   "first_word": first, "last_word": last, "share": share} for number, first, last, share in chains])
 
 
+MOST_WORDS = 2_000_000  # of all notices together: the automaton goes to every worker
+
+
 @lru_cache(maxsize=1)
-def known_notices() -> Notices:
-    return Notices(NOTICES, PHRASES)
+def known_notices(texts: tuple[tuple[str, tuple[str, ...]], ...] | None = None) -> Notices:
+    return Notices(NOTICES if texts is None else dict(texts), PHRASES)
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", places: str | None = None) -> DataFrame:
+def read_notices(table: DataFrame, label: str = "label", text: str = "text") -> dict[str, list[str]]:
+    """Licence texts from a table with one text a row, for ``scan_licenses``; rows without label or words are left out.
+
+    Full licences can be given whole.  A table of more than MOST_WORDS words is refused, as every worker holds all.
+    """
+    rows = table.select(F.col(label).alias("label"), F.col(text).alias("text")).where("label is not null").distinct()
+    found: dict[str, list[str]] = {}
+    size = 0
+    for row in rows.orderBy("label", "text").toLocalIterator():
+        if count := len(words(row["text"] or "")):
+            found.setdefault(row["label"], []).append(row["text"])
+            size += count
+        if size > MOST_WORDS:
+            raise ValueError(f"the licence texts have more than {MOST_WORDS} words")
+    return found
+
+
+def scan_licenses(docs: DataFrame, text: str = "text", places: str | None = None,
+                  notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``docs`` with what the whole text holds of known licences; a null text counts as empty.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number, first and last place (from 0, else null) of
@@ -191,11 +213,13 @@ def scan_licenses(docs: DataFrame, text: str = "text", places: str | None = None
     least LEAST_COVER; ``score``: the largest share of one notice.  Labels are sorted and joined by commas.
     ``places`` names one more column, with every stretch of a notice that the text holds: its label, which of the
     label's NOTICES it is, its first and last word in the text (from 0), and the share of the notice.
+    ``notices`` takes the place of NOTICES: texts by label, such as the full licences that ``read_notices`` reads.
     """
+    given = None if notices is None else tuple((label, tuple(texts)) for label, texts in sorted(notices.items()))
     names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", places)
 
     def compute(texts: list) -> dict:
-        rows = [known_notices().scan(x or "") for x in texts]
+        rows = [known_notices(given).scan(x or "") for x in texts]
         return dict(zip(names, zip(*rows))) if rows else {name: [] for name in names}
 
     return add_columns(docs, text, "n_words long, n_base long, first_word long, last_word long, "
