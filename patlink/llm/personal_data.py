@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and further spans that weakly supervised labelers agree on.
 
 Addresses, network addresses, card and phone numbers of fixed shape are always reported.  Other candidates (secrets
-in assignments, card and phone numbers written otherwise) get a vote from each of several labelers: shape, checksum,
-nearby cue words and surroundings.  Expectation-maximisation over the vote patterns of the whole corpus estimates how
+in assignments, card and phone numbers written otherwise, people's names) get a vote from each of several labelers:
+shape, checksum, nearby cue words, surroundings, and a gazetteer of given names, card issuers and the like.  Expectation-maximisation over the vote patterns of the whole corpus estimates how
 reliable each labeler is, and a logistic regression trained on the resulting beliefs decides which candidates stay.
 """
 
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from patlink.llm.batches import add_columns
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "name")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+DIGIT = re.compile(r"[0-9@]")
 LOOSE_PHONE = re.compile(r"(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"[=:]\s{0,3}[\"']?([A-Za-z0-9_/+-]{16,})")
 # Words that announce each kind, in the languages of the corpus.
@@ -38,9 +39,37 @@ CUES = {
     "card": re.compile(r"card|visa|credit|karte|carte|tarjeta", re.I),
     "phone": re.compile(r"phone|tel\b|call|fax|mobile|telefon|téléphone", re.I),
     "secret": re.compile(r"token|secret|passw|key|credential|schlüssel|contraseña", re.I),
+    "name": re.compile(r"\b(?:mrs?|ms|dr|prof|dear|name|author|by|herr|frau|liebe[r]?|autor|monsieur|madame|mme|cher|chère|"
+                       r"señora?|sra?|don|doña|nombre|nom)\b", re.I),
 }
+
+# The gazetteer.  Common given names in the languages of the corpus:
+GIVEN_NAMES = """
+Alexander Alice Amanda Andrea Andrew Anna Anthony Antoine Antonio Barbara Benjamin Birgit Brian Camille Carlos Carmen
+Catherine Charles Charlotte Christine Christopher Claire Claudia Cristina Daniel David Diego Dorothy Edward Elena
+Elizabeth Emily Emma Fernando Francisco François Franz Friedrich Gabriele George Gérard Hannah Hans Heike Heinrich Helen
+Henry Isabelle Jack Jacques James Javier Jean Jennifer Jessica Joachim Johannes John Jorge Joseph José Juan Julia Julie
+Jürgen Karen Karl Katharina Kevin Klaus Laura Linda Lisa Louis Lucía Luis Manuel Manfred Marco Margaret Maria María Marie
+Mark Markus Martin Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivier Pablo Patricia Paul Pedro Peter
+Petra Philippe Pierre Rafael Rebecca Renate Richard Robert Ruth Sabine Sandra Sarah Sofía Sophie Stefan Steven Susan Sylvie
+Teresa Thomas Ursula Véronique Werner William Wolfgang
+""".split()
+# Words after a given name that make it the name of a place, a firm or a work:
+NOT_PEOPLE = set("""
+Academy Avenue Bay Bridge Brothers Castle Church City College Company Corporation County Foundation Group Hall Hospital Inc
+Institute Island Lake Library Ltd Museum Park Prize Road School Square Station Street University Allee Brücke Kirche Platz
+Schule Stiftung Straße Universität Calle Plaza Universidad Rue Université
+""".split())
+# First digits of card numbers by issuer, first characters of keys by service, and public mail services:
+CARD_ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|35|6011|65")
+KEY_STARTS = ("AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+MAIL_SERVICES = ("gmail.com", "gmx.de", "hotmail.com", "icloud.com", "orange.fr", "outlook.com", "web.de", "yahoo.com")
+CAPITAL = "A-ZÀ-ÖØ-ÞŒ"
+NAME = re.compile(rf"(?:{'|'.join(sorted(GIVEN_NAMES, key=len, reverse=True))})(?:[ -][{CAPITAL}]\.)?"
+                  rf"(?: (?:de|del|der|di|du|la|van|von)){{0,2}}(?: [{CAPITAL}][^\W\d_]+(?:[-'’][{CAPITAL}][^\W\d_]+)?){{1,2}}")
+
 YES, NO, SILENT = 1, 2, 0
-LABELERS = 4
+LABELERS = 5
 
 
 def luhn(digits: str) -> bool:
@@ -79,24 +108,46 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def listed_vote(part: str, kind: int) -> int:
+    """What the gazetteer says of a span."""
+    if kind == 0:
+        return YES if part.lower().endswith(MAIL_SERVICES) else SILENT
+    if kind == 2:
+        return SILENT if CARD_ISSUERS.match(part) else NO  # many other numbers begin like a card's, too
+    if kind == 4:
+        return YES if part.startswith(KEY_STARTS) else SILENT
+    return YES if kind == 5 else SILENT  # names are candidates only with a listed given name
+
+
+def worth_a_look(text: str) -> bool:
+    """Whether a text can hold personal data at all."""
+    return bool(DIGIT.search(text) or NAME.search(text))
+
+
 def votes(text: str, start: int, kind: int, end: int) -> tuple[int, ...]:
-    """What each labeler says of a span: its shape, its checksum or mixture, cue words before it, its surroundings."""
+    """What each labeler says of a span.
+
+    In turn: its shape, its checksum or mixture, cue words before it, its surroundings, the gazetteer.
+    """
     part = text[start:end]
     digits = digits_of(part)
     if kind == 2:
         shape = YES if len(digits) in (15, 16) else NO
-        check = YES if luhn(digits) else SILENT
+        check = YES if luhn(digits) else NO
     elif kind == 3:
         shape = YES if 9 <= len(digits) <= 13 else NO
         check = YES if "(" in part or "+" in part else SILENT
     elif kind == 4:
         shape = YES if len(part) >= 20 else SILENT
         check = YES if digits and len(digits) < len(part) and len(set(part)) >= 10 else NO
+    elif kind == 5:
+        words = part.split()
+        shape, check = YES if len(words) <= 4 else SILENT, YES if len(set(words)) == len(words) else NO
     else:
         shape, check = YES, YES  # the pattern itself has checked these
     cue = YES if CUES[KINDS[kind]].search(text, max(0, start - 40), start) else SILENT
     around = text[max(0, start - 1):start] + text[end:end + 1]
-    return shape, check, cue, NO if any(c.isalnum() or c in "$€£_" for c in around) else YES
+    return shape, check, cue, NO if any(c.isalnum() or c in "$€£_" for c in around) else YES, listed_vote(part, kind)
 
 
 def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -108,6 +159,7 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, i
         if m.end() - m.start() >= 13 and 13 <= len(digits_of(m[0])) <= 19:
             more.append((m.start(), 2, m.end()))
     more += [(m.start(), 3, m.end()) for m in LOOSE_PHONE.finditer(text)]
+    more += [(m.start(), 5, m.end()) for m in NAME.finditer(text) if NOT_PEOPLE.isdisjoint(m[0].split())]
     kept, starts = [], [start for start, _, _ in base]
     reach = [0, *accumulate((end for _, _, end in base), max)]  # where the first spans end, for each number of them
     for span in sorted(more, key=lambda s: (s[0], -s[2])):
@@ -122,7 +174,7 @@ def vote_counts(docs: DataFrame, text: str = "text") -> dict[tuple[int, ...], in
         counts: Counter = Counter()
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                if value and DIGIT.search(value):
+                if value and worth_a_look(value):
                     base = base_spans(value)
                     counts.update((kind, *votes(value, start, kind, end))
                                   for start, kind, end in base + candidates(value, base))
@@ -135,9 +187,6 @@ def vote_counts(docs: DataFrame, text: str = "text") -> dict[tuple[int, ...], in
     return {tuple(row["pattern"]): row["n"] for row in sorted(rows)}
 
 
-DIGIT = re.compile(r"[0-9@]")
-
-
 def beliefs(counts: dict[tuple[int, ...], int], rounds: int = 50) -> np.ndarray:
     """Per pattern, how likely the span is personal data: expectation-maximisation over the labelers' reliability."""
     said = np.array([pattern[1:] for pattern in counts])
@@ -178,7 +227,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[float, ...]:
 
 def all_spans(text: str, weights: tuple[float, ...]) -> tuple[list, list]:
     """The fixed spans, and these with the further ones that the classifier takes for personal data."""
-    if not DIGIT.search(text):
+    if not worth_a_look(text):
         return [], []
     base = base_spans(text)
     more = candidates(text, base) if weights else []

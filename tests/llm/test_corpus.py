@@ -178,6 +178,23 @@ def test_redaction_keeps_clean_texts(spark):
     assert [r.text for r in found] == ["write to [EMAIL] now", "nothing here", None]
 
 
+def test_names_of_people_but_not_of_places(spark):
+    # Made-up people and places.
+    people = ["Maria de la Torre", "Thomas Weber", "Julie Dupont-Moreau", "John Q. Sample"]
+    places = ["William Street", "Charles University", "Victoria", "Maria"]
+    rows = [(i, f"a letter to {people[i % 4]} about it") for i in range(40)]
+    rows += [(100 + i, f"on the way to {places[i % 4]} we met") for i in range(40)] + [(200, None), (201, "")]
+    orders = [f"980791576280449{i}" for i in range(10)]
+    rows += [(400 + i, f"order {n} came") for i, n in enumerate(orders) if not personal_data.luhn(n)]
+    rows += [(300 + i, f"write to user{i}@home.example.org or {i}.1.2.3") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r for r in personal_data.redact(docs, personal_data.train(docs)).collect()}
+    assert all(found[i].text == "a letter to [NAME] about it" for i in range(40))
+    assert all(found[100 + i].text == rows[40 + i][1] for i in range(40))
+    assert all(r.text.startswith("order 9") for i, r in found.items() if i >= 400)
+    assert found[200].text is None and found[201].text == ""
+
+
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License."), (2, "the apache-license, mit"), (3, None),
                                   (4, licenses.NOTICES["isc"][0])], DOCS)
@@ -194,6 +211,20 @@ def test_places_of_license_notices(spark):
     assert found == [[("bsd", 1, 2, 9, 1.0), ("bsd", 1, 30, 37, 1.0)], [], []]
 
 
+def test_full_licenses_from_a_table(spark):
+    pick = random.Random(6)
+    full = {label: [pick.choice("abcdefghijklmnopqrstuvwxyz") * pick.randint(1, 3) for _ in range(3000)] for label in "xyz"}
+    table = spark.createDataFrame([(label, " ".join(text)) for label, text in full.items()]
+                                  + [("x", " ".join(full["x"])), ("none", None), (None, "a b c")], "label string, text string")
+    notices = licenses.read_notices(table)
+    assert {label: len(texts) for label, texts in notices.items()} == {"x": 1, "y": 1, "z": 1}
+    docs = spark.createDataFrame([(1, " ".join(["0"] * 5 + full["y"] + ["0"] * 20)), (2, " ".join(full["z"][500:2900])),
+                                  (3, " ".join(full["x"][:300])), (4, licenses.NOTICES["isc"][0]), (5, None)], DOCS)
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs, places="places", notices=notices).collect()}
+    assert [found[i].labels for i in range(1, 6)] == ["y", "z", "", "", ""]
+    assert ("y", 0, 5, 3004, 1.0) in [tuple(x) for x in found[1].places] and found[2].score == 0.8
+
+
 def test_leaks_literal_reworded_and_absent(spark):
     pick = random.Random(4)
     words = ["".join(pick.choice("bcdfgaeiou") for _ in range(6)) for _ in range(3000)]
@@ -317,6 +348,29 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark):
     assert 0 < corpus_pipeline.run(spark, tables).count()
 
 
+def test_stages_keep_and_drop_the_right_documents(spark, tmp_path):
+    # Made-up texts and contact details; the columns beside them have names that the operators use themselves.
+    pick = random.Random(9)
+    words = ["".join(pick.choice("bcdfgaeiou") for _ in range(6)) for _ in range(3000)]
+    texts = {i: " ".join(pick.choices(words, k=80)) for i in range(100)}
+    item = " ".join(pick.choices(words, k=30))
+    texts |= {100: texts[3], 101: texts[4] + " more", 102: f"{texts[5][:200]} {item} {texts[6][:200]}",
+              103: " ".join(pick.choices(words, k=60)) + " me@home.example.org", 104: "12 34", 105: None, 106: ""}
+    rows = [(i, text, "aa" if i % 2 else None, 7.5, "own", "mine", -i, "kept") for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, f"{DOCS}, lang string, score double, lang_pred string, leaks string, "
+                                       "component_id long, redacted_text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).collect(), docs.schema)
+        left.append({r.doc_id for r in docs.collect()})
+    assert left == [texts.keys() - {104, 105, 106}, texts.keys() - {100, 101, 104, 105, 106}] \
+        + [texts.keys() - {100, 101, 102, 104, 105, 106}] * 2
+    for row in docs.collect():
+        text = texts[row.doc_id].replace("me@home.example.org", "[EMAIL]")
+        assert tuple(row) == (row.doc_id, text, "aa", 7.5, "own", "mine", -row.doc_id, "kept")
+
+
 def aligned_one_by_one(texts, coder) -> list[tuple]:
     """The alignment of each text by walking along both token lists, and the links' counts over all texts."""
     tokenizers = pytest.importorskip("tokenizers")
