@@ -36,6 +36,7 @@ GROUP = 200                 # documents compared with one other in one group
 PIVOTS = 8                  # members that lists of the same documents are compared with
 HELD = 1 << 20
 RANGES = 12                 # most ranges of a profile, as a power of two, unless one would hold over 255 shingles
+FOLD = 4                    # ranges of a profile that become one where it is sent to every list
 BLOCK = 1000                # members of a long list that are compared with as many others at once
 SENT_TO_ALL = 1_000_000     # rows of a few numbers each that are sent to every task
 NO_KEY = -(1 << 63)
@@ -190,6 +191,12 @@ def profile(codes: np.ndarray) -> bytes:
         power += 1
 
 
+def coarser(content: bytes) -> bytes:
+    """A profile with FOLD neighbouring ranges in one, unless one would hold over 255 shingles."""
+    counts = np.frombuffer(content, np.uint8).reshape(-1, FOLD).sum(axis=1)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else content
+
+
 def possible(query: bytes, others: list[bytes], percent: int) -> list[int]:
     """Which sets may be ``percent`` like the query's: the smaller counts of all ranges bound what they share."""
     found = []
@@ -252,6 +259,15 @@ def profiles_of(texts: DataFrame, words: int) -> DataFrame:
     return stored(texts.mapInArrow(run, "class long, profile binary"))
 
 
+def coarse_profiles(profiles: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [coarser(content) for content in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["class", "profile"])
+
+    return profiles.mapInArrow(run, "class long, profile binary")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, profiles: DataFrame | None, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are alike enough.
 
@@ -388,15 +404,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     labels = connected_components(nodes, linked)
 
     # Lists that still hold several groups: compare across them, where what is left of both sets can hold the overlap.
+    # The shingles of a passage have lists of the same members, which become one, with the most that is left in any.
     placed = lists.join(labels.withColumnRenamed("node", "class"), "class")
-    mixed = (placed.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle", "size"))
-    mixed_members = (placed.join(mixed, "shingle").join(profiles, "class")
-                     .select(F.col("shingle").alias("key"), "size", F.col("class").alias("node"), "component", "n", "rest",
-                             "profile", F.array().cast("array<int>").alias("marks"), F.lit(0).cast("long").alias("posted")))
+    mixed = (placed.groupBy("shingle").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("class")).alias("members"),
+                                           F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle", "size", F.xxhash64("members", "size").alias("key")))
+    merged = materialize(placed.join(mixed, "shingle").groupBy("key", "size", "class", "component", "n")
+                         .agg(F.max("rest").alias("rest")))
+    # Every list needs its members' profiles, so coarse ones go there and the others judge what is left.
+    mixed_members = (merged.join(coarse_profiles(profiles), "class")
+                     .select("key", "size", F.col("class").alias("node"), "component", "n", "rest", "profile",
+                             F.array().cast("array<int>").alias("marks"), F.lit(0).cast("long").alias("posted")))
     more = materialize(across(mixed_members, percent).join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
     if more.limit(1).count():
-        more = materialize(confirmed(more, texts, None, words, percent))
+        more = materialize(confirmed(more, texts, profiles, words, percent))
         if more.limit(1).count():
             labels = connected_components(nodes, linked.unionByName(more))
 

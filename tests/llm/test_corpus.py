@@ -153,6 +153,8 @@ def test_profiles_never_rule_out_a_link():
         a, b = (np.unique(pick.choice(pool, pick.integers(1, 400))) for _ in range(2))
         if 100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b)):
             assert jaccard_join.possible(jaccard_join.profile(a), [jaccard_join.profile(b)], 60) == [0]
+            coarse = [jaccard_join.coarser(jaccard_join.profile(x)) for x in (a, b)]
+            assert jaccard_join.possible(coarse[0], coarse[1:], 60) == [0]
     close = jaccard_join.profile(np.arange(1000, dtype=np.uint64) << np.uint64(40))
     assert np.frombuffer(close, np.uint8).sum(dtype=int) == 1000
 
