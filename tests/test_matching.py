@@ -124,3 +124,19 @@ def test_heavy_trigrams_split_into_blocks(spark, monkeypatch):
         found = matching.fuzzy_pairs(left, right, 80)
         rows = [(r.source_key, r.target_key, r.distance) for r in found.collect()]
         assert len(rows) == len(want) and set(rows) == want
+
+
+@pytest.mark.parametrize("threshold", [67, 80, 90])
+def test_rows_sent_per_key_do_not_grow_with_the_keys(spark, threshold):
+    from patlink.operators import similarity_join
+
+    pick = random.Random(4)
+    # Made-up names that all end with the same word.
+    names = sorted({"".join(pick.choices("ABCDEFGH", k=9)) + " TECHNOLOGIES" for _ in range(12_000)})
+    keys = spark.createDataFrame([(n,) for n in names], "key string")
+    joined = matching.fuzzy_pairs(keys, keys, threshold)
+    few = keys.where("key < 'B'")
+    for places in (similarity_join._left_places, similarity_join._right_places):
+        rows = [places(k.selectExpr("key", "char_length(key) AS n"), threshold).count() / k.count() for k in (few, keys)]
+        assert rows[0] == pytest.approx(rows[1], rel=0.01) and rows[1] < 150
+    assert joined.columns == ["source_key", "target_key", "distance", "score"]
