@@ -55,9 +55,10 @@ def similar_word_sets(left: DataFrame, right: DataFrame, threshold: float = 0.8,
                                            "band", "bucket")
     rb = _banded(right, bands, rows).select(F.col("key").alias("target_key"), F.col("words").alias("tw"),
                                             "band", "bucket")
-    candidates = lb.join(rb, ["band", "bucket"]).select("source_key", "target_key", "sw", "tw")
-    jaccard = (F.size(F.array_intersect("sw", "tw")).cast("double")
-               / F.size(F.array_union("sw", "tw")).cast("double"))
-    return (candidates.dropDuplicates(["source_key", "target_key"])
-            .select("source_key", "target_key", jaccard.alias("jaccard"))
-            .where(F.col("jaccard") >= F.lit(float(threshold))))
+    smaller, larger = F.least(F.size("sw"), F.size("tw")), F.greatest(F.size("sw"), F.size("tw"))
+    common = F.size(F.array_intersect("sw", "tw")).cast("double")
+    # Candidates are verified where they meet, by their numbers of words first; only true pairs are sent on.
+    jaccard = F.when(smaller >= F.lit(float(threshold)) * larger, common / F.size(F.array_union("sw", "tw")).cast("double"))
+    return (lb.join(rb, ["band", "bucket"]).select("source_key", "target_key", jaccard.alias("jaccard"))
+            .where(F.col("jaccard") >= F.lit(float(threshold)))
+            .dropDuplicates(["source_key", "target_key"]))

@@ -140,3 +140,15 @@ def test_rows_sent_per_key_do_not_grow_with_the_keys(spark, threshold):
         rows = [places(k.selectExpr("key", "char_length(key) AS n"), threshold).count() / k.count() for k in (few, keys)]
         assert rows[0] == pytest.approx(rows[1], rel=0.01) and rows[1] < 150
     assert joined.columns == ["source_key", "target_key", "distance", "score"]
+
+
+def test_only_true_pairs_of_word_sets_are_sent_on(spark):
+    from patlink.operators.minhash import similar_word_sets
+
+    names = [f"{a} {b} INDUSTRIES" for a in ("NORTH", "SOUTH", "EAST") for b in ("ALPHA", "BETA", "GAMMA")]
+    keys = spark.createDataFrame([(n,) for n in names], "key string")
+    found = similar_word_sets(keys, keys)
+    assert sorted((r.source_key, r.target_key, r.jaccard) for r in found.collect()) == sorted((n, n, 1.0) for n in names)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # What verifies pairs lies below what makes them distinct.
+    assert plan.index("Aggregate") < plan.index("array_intersect")
