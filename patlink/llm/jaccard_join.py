@@ -38,7 +38,7 @@ HELD = 1 << 20
 RANGES = 12                 # most ranges of a profile, as a power of two, unless one would hold over 255 shingles
 FOLD = 4                    # ranges of a profile that become one where it is sent to every list
 BLOCK = 1000                # members of a long list that are compared with as many others at once
-SENT_TO_ALL = 1_000_000     # rows of a few numbers each that are sent to every task
+SENT_TO_ALL = 1_000_000     # rows of one or two numbers each that are sent to every task
 NO_KEY = -(1 << 63)
 
 
@@ -173,12 +173,36 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbers(df: DataFrame) -> list[np.ndarray]:
+    """The columns of ``df``, whole numbers, as arrays sorted by the first."""
+    found = df.toArrow()
+    columns = [c.to_numpy() for c in found.columns]
+    order = np.argsort(columns[0], kind="stable")
+    return [c[order] for c in columns]
+
+
+def found_in(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` are in the sorted array ``wanted``, and where."""
+    at = np.minimum(np.searchsorted(wanted, values), max(0, len(wanted) - 1))
+    return (wanted[at] == values if len(wanted) else np.zeros(len(values), bool)), at
+
+
 def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """(class, text): the text that stands for each class, stored.  ``wanted``: class, doc_id and version of its row."""
     wanted = materialize(wanted)
-    # Few enough rows go to every task, so that whole texts need not be shuffled to find them.
-    way = "broadcast" if wanted.count() <= SENT_TO_ALL else "shuffle_hash"
-    return stored(rows.join(wanted.hint(way), ["doc_id", "version"]).select("class", "text"))
+    if wanted.count() > SENT_TO_ALL:
+        return stored(rows.join(wanted.hint("shuffle_hash"), ["doc_id", "version"]).select("class", "text"))
+    # Few enough rows go to every task, as plain arrays, so that whole texts need not be shuffled to find them.
+    row = F.xxhash64("doc_id", "version").alias("row")
+    places, classes = numbers(wanted.select(row, "class"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            here, at = found_in(batch.column(0).to_numpy(), places)
+            yield pa.RecordBatch.from_arrays([pa.array(classes[at[here]], pa.int64()), batch.column(1).filter(pa.array(here))],
+                                             names=["class", "text"])
+
+    return stored(rows.select(row, "text").mapInArrow(pick, "class long, text string"))
 
 
 def profile(codes: np.ndarray) -> bytes:
@@ -381,8 +405,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     members = made.where("class IS NOT NULL").drop("shingle")
     total = members.count()
     often = (made.where("class IS NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(LEAST_COMMON, COMMON / 2 * total)).select("shingle").toPandas())
-    common = np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
+             .where(F.col("n") >= max(LEAST_COMMON, COMMON / 2 * total)).select("shingle"))
+    common = np.sort(numbers(often)[0].view(np.uint64))
     lists = stored(shared_shingles(rows, common, words, percent, parts))
 
     # Lists with the same members have one of PIVOTS leaders each, so that chains of near copies soon hang together.

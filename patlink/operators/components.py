@@ -1,11 +1,12 @@
-"""Connected components of a name-similarity graph, as iterated DataFrame joins.
+"""Connected components of a similarity graph, as iterated DataFrame joins.
 
-Each node starts labelled with itself.  Every round a node takes the lowest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens long chains geometrically.  Labels are
-always nodes of the same component, so at the fixpoint every node carries
-the lowest node of its component.  The loop runs until no label changes; each
-round's labels are checkpointed to the shared folder, so the lineage stays
+Every round each node that still has arcs moves to the lowest node among
+itself and its neighbours, and on to where that one moves, until all have come
+to one that stays; the steps double, so long chains are short work.  The arcs then link
+the places that their ends moved to; those within one place are dropped and
+equal ones become one, so each round works on a smaller graph.  The lowest node
+of a component never moves, and once no arc is left all others have come to
+it.  Each round is checkpointed to the shared folder, so the lineage stays
 short and a lost executor only repeats the current round.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patlink.session import shared_root
+from patlink.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,25 +24,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` columns ``a`` and ``b`` (either
     direction, both must be nodes).  Isolated nodes form their own component.
     """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    arcs = (edges.select("a", "b")
-            .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct()
-            .checkpoint())
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offers = (arcs.join(labels.select(F.col("node").alias("a"), "label"), "a")
-                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("via")),
-                               "label", "left")
-                  .select("node", F.least("label", F.coalesce("via", "label")).alias("label")))
-        compared = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-                    .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
-                    .checkpoint())
-        labels = compared.select("node", "label")
-        if compared.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component"))
+    arcs = materialize(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    while arcs.limit(1).count():
+        # Both ends of an arc are given its lower one.
+        moves = (arcs.select(F.explode(F.array("a", "b")).alias("old"), F.col("a").alias("new"))
+                 .groupBy("old").agg(F.min("new").alias("new")))
+        while True:
+            further = materialize(moves.alias("x").join(moves.alias("y"), F.col("x.new") == F.col("y.old"))
+                                  .select(F.col("x.old").alias("old"), F.col("y.new").alias("new"),
+                                          (F.col("x.new") != F.col("y.new")).alias("moved")))
+            moves = further.select("old", "new")
+            if not further.where("moved").limit(1).count():
+                break
+        labels = materialize(labels.join(moves.withColumnRenamed("old", "component"), "component", "left")
+                             .select("node", F.coalesce("new", "component").alias("component")))
+        arcs = materialize(arcs.join(moves.select(F.col("old").alias("a"), F.col("new").alias("low")), "a")
+                           .join(moves.select(F.col("old").alias("b"), F.col("new").alias("high")), "b").where("low != high")
+                           .select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct())
+    return labels

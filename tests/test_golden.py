@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,19 @@ def test_jobs_compute_in_utc_whatever_the_session_says(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     _, want = duckdb_rows(tables, quality_jobs.LATE_PATENT_ROWS_SQL)
     assert got == normalised(want)
+
+
+def test_components_of_made_up_graphs(spark):
+    pick = random.Random(5)
+    # A long chain, a star around a high node, and scattered edges; some edges twice, in both directions or to themselves.
+    chain = [(i, i + 1) for i in range(0, 300)]
+    star = [(1999, i) for i in range(1000, 1100)]
+    loose = [(pick.randint(3000, 3400), pick.randint(3000, 3400)) for _ in range(180)]
+    edges = chain + star + loose + [(b, a) for a, b in loose[:50]]
+    lowest = {n: n for n in range(3500)}
+    while any(lowest[a] != lowest[b] for a, b in edges):
+        for a, b in edges:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    nodes = spark.createDataFrame([(n,) for n in lowest], "node long")
+    got = connected_components(nodes, spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.component for r in got.collect()} == lowest
