@@ -5,6 +5,9 @@ Documents may have further columns of any name; all stages but the last keep the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +34,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest doc_id."""
     groups = jaccard_join.near_duplicates(docs)
-    kept = materialize(groups.where("doc_id <=> component_id").select("doc_id").distinct())
+    own = F.coalesce(F.col("doc_id").cast("long"), F.lit(jaccard_join.NO_KEY))
+    kept = materialize(groups.where("doc_id <=> component_id").select(own.alias("kept")).distinct())
+    if kept.count() > SENT_TO_ALL:
+        return docs.join(kept.hint("shuffle_hash"), own == F.col("kept"), "left_semi")
     # Few enough identifiers go to every task, so that whole texts need not be shuffled.
-    way = "broadcast" if kept.count() <= SENT_TO_ALL else "shuffle_hash"
-    return docs.join(kept.hint(way), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    wanted, = jaccard_join.numbers(kept)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, keys = batch.columns
+            here = pa.array(jaccard_join.found_in(keys.to_numpy(), wanted)[0])
+            yield pa.RecordBatch.from_arrays([c.filter(here) for c in columns], names=batch.schema.names[:-1])
+
+    return docs.select("*", own.alias("own identifier")).mapInArrow(pick, docs.schema)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
