@@ -1,9 +1,9 @@
 """Documents that share most of their word shingles, and the groups that such links form.
 
 Equal shingle sets are one class from the start.  Two classes can only reach the threshold if they share one of
-their rarest shingles, so only those are put into inverted lists; the classes on a list are first compared with one
-of them and, where that leaves a list in several groups, with one another across groups.  No pair within a group
-needs a look, so large groups of copies stay cheap and no link between groups is lost.
+their rarest shingles, so only those are put into inverted lists; each class is first compared with a few leaders of
+its lists, one after the other, and where that leaves a list in several groups, with the others across groups.  No
+pair within a group needs a look, so large groups of copies stay cheap and no link between groups is lost.
 
 All sets are ordered alike, common shingles last.  At the first shingle that two sets share, what follows in each
 bounds their overlap, so texts that share a common passage and little else are never paired.
@@ -33,10 +33,10 @@ WORDS, PERCENT = 5, 75      # words of a shingle, and the least likeness in per
 COMMON = 0.0005             # share of a batch's documents from which a shingle counts as common
 LEAST_COMMON = 4
 GROUP = 200                 # documents compared with one other in one group
-PIVOTS = 8                  # members that lists of the same documents are compared with
+LEADERS = 3                 # members of a list that others are compared with, one after the other
 HELD = 1 << 20
 RANGES = 12                 # most ranges of a profile, as a power of two, unless one would hold over 255 shingles
-FOLD = 4                    # ranges of a profile that become one where it is sent to every list
+FOLD = 4                    # ranges of a profile that become one in a coarser one
 BLOCK = 1000                # members of a long list that are compared with as many others at once
 SENT_TO_ALL = 1_000_000     # rows of one or two numbers each that are sent to every task
 NO_KEY = -(1 << 63)
@@ -283,15 +283,6 @@ def profiles_of(texts: DataFrame, words: int) -> DataFrame:
     return stored(texts.mapInArrow(run, "class long, profile binary"))
 
 
-def coarse_profiles(profiles: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [coarser(content) for content in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["class", "profile"])
-
-    return profiles.mapInArrow(run, "class long, profile binary")
-
-
 def confirmed(pairs: DataFrame, texts: DataFrame, profiles: DataFrame | None, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are alike enough.
 
@@ -390,6 +381,38 @@ def across(members: DataFrame, percent: int, matches: int = 0) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
+def linked_to_leaders(lists: DataFrame, percent: int, leaders: int,
+                      confirm: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs (a < b) that were compared, those of them that are links, and the components (node, component) that these form.
+
+    ``lists``: key, node and ``n``, the size of its set.  In each of ``leaders`` rounds every list
+    that still holds several components has another leader, and a node is compared with one leader only, the first of
+    all its lists' that may be alike enough.  So a round never has more pairs than nodes, however many lists a large
+    group shares.
+    """
+    spark = lists.sparkSession
+    asked = linked = spark.createDataFrame([], "a long, b long")
+    labels = lists.select("node").distinct().withColumn("component", F.col("node"))
+    left = lists.withColumn("component", F.col("node"))
+    for turn in range(leaders):
+        first = left.groupBy("key").agg(F.min(F.struct(
+            F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "component", "n")).alias("leader"))
+        pairs = materialize(left.join(first, "key")
+                            .where((F.col("component") != F.col("leader.component"))
+                                   & F.expr(f"100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)"))
+                            .groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("leader"))
+                            .select(F.col("leader.node").alias("a"), "b"))
+        if not pairs.limit(1).count():
+            break
+        asked = asked.unionByName(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        linked = linked.unionByName(materialize(confirm(pairs)))
+        labels = connected_components(lists.select("node"), linked)
+        placed = lists.join(labels, "node")
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        left = placed.join(mixed.select("key"), "key")
+    return asked, linked, labels
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, parts: int | None = None,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): each document's group of documents linked by alike shingle sets.
@@ -409,23 +432,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     common = np.sort(numbers(often)[0].view(np.uint64))
     lists = stored(shared_shingles(rows, common, words, percent, parts))
 
-    # Lists with the same members have one of PIVOTS leaders each, so that chains of near copies soon hang together.
-    turn = F.xxhash64("class", F.pmod("shingle", F.lit(PIVOTS)))
-    leaders = lists.groupBy("shingle").agg(F.min(F.struct(turn.alias("turn"), "class", "n")).alias("leader"))
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    pairs = materialize(lists.join(leaders, "shingle")
-                        .select(F.col("leader.class").alias("a"), F.col("leader.n").alias("m"), F.col("class").alias("b"), "n")
-                        .where((F.col("a") != F.col("b")) & F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)"))
-                        .groupBy(low.alias("low"), high.alias("high")).agg(F.min("a").alias("a"))
-                        .select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b")))
     classes = members.where("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "version")).alias("row"))
     wanted = (lists.select("class").distinct().join(classes, "class")
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
     texts = texts_of(rows, wanted)
-    nodes = lists.select(F.col("class").alias("node"))
     profiles = profiles_of(texts, words)
-    linked = materialize(confirmed(pairs, texts, profiles, words, percent))
-    labels = connected_components(nodes, linked)
+    nodes = lists.select(F.col("class").alias("node"))
+    asked, linked, labels = linked_to_leaders(
+        lists.select(F.col("shingle").alias("key"), F.col("class").alias("node"), "n"), percent, LEADERS,
+        lambda pairs: confirmed(pairs, texts, profiles, words, percent))
 
     # Lists that still hold several groups: compare across them, where what is left of both sets can hold the overlap.
     # The shingles of a passage have lists of the same members, which become one, with the most that is left in any.
@@ -435,13 +450,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
              .where("low < high").select("shingle", "size", F.xxhash64("members", "size").alias("key")))
     merged = materialize(placed.join(mixed, "shingle").groupBy("key", "size", "class", "component", "n")
                          .agg(F.max("rest").alias("rest")))
-    # Every list needs its members' profiles, so coarse ones go there and the others judge what is left.
-    mixed_members = (merged.join(coarse_profiles(profiles), "class")
+    mixed_members = (merged.join(profiles, "class")
                      .select("key", "size", F.col("class").alias("node"), "component", "n", "rest", "profile",
                              F.array().cast("array<int>").alias("marks"), F.lit(0).cast("long").alias("posted")))
-    more = materialize(across(mixed_members, percent).join(pairs.select(low.alias("a"), high.alias("b")), ["a", "b"], "left_anti"))
+    more = materialize(across(mixed_members, percent).join(asked, ["a", "b"], "left_anti"))
     if more.limit(1).count():
-        more = materialize(confirmed(more, texts, profiles, words, percent))
+        more = materialize(confirmed(more, texts, None, words, percent))
         if more.limit(1).count():
             labels = connected_components(nodes, linked.unionByName(more))
 

@@ -146,6 +146,25 @@ def test_signature_groups_of_nothing_and_of_repeated_rows(spark):
     assert sorted(found, key=str) == [(7, 2, None, False)] * 2 + [(8, 0, 8, True), (None, 2, None, False)]
 
 
+@pytest.mark.parametrize("module, groups", [(jaccard_join, "near_duplicates")])
+def test_large_groups_are_compared_with_few_leaders(spark, monkeypatch, module, groups):
+    pick, rows = random.Random(8), []
+    for key in range(80):  # made-up texts: copies of one, each with a word of its own somewhere
+        words = [f"w{i}" for i in range(150)]
+        words[pick.randrange(150)] = f"own{key}"
+        rows.append((key, " ".join(words)))
+    sizes, confirmed = [], module.confirmed
+
+    def counted(pairs, *others):
+        sizes.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(module, "confirmed", counted)
+    found = getattr(module, groups)(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(sizes) <= len(rows)
+
+
 def test_profiles_never_rule_out_a_link():
     pick = np.random.default_rng(1)
     for _ in range(300):
