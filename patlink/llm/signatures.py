@@ -5,9 +5,9 @@ posted under their pairs of coordinate and value.  Two sets as alike as asked ag
 but for about one link in a million.  So each text needs posting only under its rarest values: all but MATCHES - 1 of
 those that others have too.  What many texts have in common is rarely among these.
 
-A list's members are first paired with one of them.  Pairs that agree in enough coordinates are confirmed on the full
-sets, and where that leaves a list in several groups, its members are compared across groups, long lists in a grid of
-blocks.  Only pairs that agree often enough leave a task.
+Each text is first paired with a few leaders of its lists, one after the other.  Pairs that agree in enough
+coordinates are confirmed on the full sets, and where that leaves a list in several groups, its members are compared
+across groups, long lists in a grid of blocks.  Only pairs that agree often enough leave a task.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patlink.llm.batches import forget_others, text_frame
-from patlink.llm.jaccard_join import NO_KEY, across, confirmed, profile, shingles, stored, texts_of
+from patlink.llm.jaccard_join import NO_KEY, across, confirmed, linked_to_leaders, profile, shingles, stored, texts_of
 from patlink.operators.components import connected_components
 from patlink.session import materialize
 
 WORDS, PERCENT = 4, 80
 COORDINATES, MATCHES = 64, 35   # at a likeness of 0.8, fewer matches have a probability of 1.2e-6
-LEADERS = 8                     # members that lists of the same texts are paired with
+LEADERS = 3                     # members of a list that others are paired with, one after the other
 SHINGLES = 4096                 # shingles hashed at once
 
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,15 +59,15 @@ def signed(rows: DataFrame, words: int) -> DataFrame:
 
 
 def posted(classes: DataFrame, matches: int) -> DataFrame:
-    """(node, n, key): texts under those coordinate-value pairs that a partner with enough matches must share."""
-    keys = classes.select("node", F.posexplode("marks")).select(
-        "node", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"))
+    """(node, n, key, size): texts under those coordinate-value pairs that a partner with enough matches must share."""
+    keys = classes.select("node", "n", F.posexplode("marks")).select(
+        "node", "n", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    lists = (keys.join(shared, "key").groupBy("node")
+    lists = (keys.join(shared, "key").groupBy("node", "n")
              .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("lists"))
              .where(F.size("lists") >= matches)
-             .select("node", F.explode(F.slice("lists", 1, F.size("lists") - (matches - 1))).alias("list")))
-    return lists.select("node", "list.key", "list.size")
+             .select("node", "n", F.explode(F.slice("lists", 1, F.size("lists") - (matches - 1))).alias("list")))
+    return lists.select("node", "n", "list.key", "list.size")
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, matches: int = MATCHES,
@@ -88,33 +88,30 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
                      .withColumn("node", F.monotonically_increasing_id()))
     lists = stored(posted(classes, matches))
 
-    # Lists with the same members have one of LEADERS leaders each, so that chains of near copies soon hang together.
-    turn = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))
-    leaders = lists.groupBy("key").agg(F.min_by("node", turn).alias("leader"))
-    pairs = (lists.join(leaders, "key").where("node != leader")
-             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-    own = classes.select(F.col("node").alias("a"), F.col("marks").alias("marks_a"))
-    other = classes.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
+    first = classes.select(F.col("node").alias("a"), F.col("marks").alias("marks_a"))
+    second = classes.select(F.col("node").alias("b"), F.col("marks").alias("marks_b"))
     equal = F.size(F.filter(F.arrays_zip("marks_a", "marks_b"), lambda x: x["marks_a"] == x["marks_b"]))
-    pairs = materialize(pairs.join(own, "a").join(other, "b").where(equal >= matches).select("a", "b"))
     wanted = lists.select("node").distinct().join(classes, "node").select(F.col("node").alias("class"), "row.doc_id", "row.version")
     texts = texts_of(rows, wanted)
     profiles = classes.select(F.col("node").alias("class"), "profile")
-    linked = materialize(confirmed(pairs, texts, profiles, words, percent))
-    nodes = lists.select("node")
-    labels = connected_components(nodes, linked)
 
-    placed = lists.join(labels, "node")
+    def confirm(pairs: DataFrame) -> DataFrame:
+        agreeing = materialize(pairs.join(first, "a").join(second, "b").where(equal >= matches).select("a", "b"))
+        return confirmed(agreeing, texts, profiles, words, percent)
+
+    asked, linked, labels = linked_to_leaders(lists, percent, LEADERS, confirm)
+
+    placed = lists.drop("n").join(labels, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(mixed.select("key"), "key")
     own = placed.groupBy("node").agg(F.expr("bit_or(shiftleft(1L, cast(shiftright(key, 32) AS int)))").alias("posted"))
     members = (placed.join(own, "node").join(classes, "node")
                .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks", "posted"))
-    more = materialize(across(members, percent, matches).join(pairs, ["a", "b"], "left_anti"))
+    more = materialize(across(members, percent, matches).join(asked, ["a", "b"], "left_anti"))
     if more.limit(1).count():
         more = materialize(confirmed(more, texts, None, words, percent))
         if more.limit(1).count():
-            labels = connected_components(nodes, linked.unionByName(more))
+            labels = connected_components(lists.select("node"), linked.unionByName(more))
 
     groups = (classes.select("name", "node", "row.doc_id").join(labels, "node", "left")
               .select("name", "doc_id", F.coalesce("component", "node").alias("component")))

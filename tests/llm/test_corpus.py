@@ -146,7 +146,7 @@ def test_signature_groups_of_nothing_and_of_repeated_rows(spark):
     assert sorted(found, key=str) == [(7, 2, None, False)] * 2 + [(8, 0, 8, True), (None, 2, None, False)]
 
 
-@pytest.mark.parametrize("module, groups", [(jaccard_join, "near_duplicates")])
+@pytest.mark.parametrize("module, groups", [(jaccard_join, "near_duplicates"), (signatures, "near_copies")])
 def test_large_groups_are_compared_with_few_leaders(spark, monkeypatch, module, groups):
     pick, rows = random.Random(8), []
     for key in range(80):  # made-up texts: copies of one, each with a word of its own somewhere
