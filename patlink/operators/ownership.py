@@ -15,15 +15,26 @@ from patlink.functions.names import clean_name
 from patlink.operators.panel import usable_in_period
 from patlink.session import materialize
 
+HEAVY = 100_000  # rows of one name that one task may hold
 
-def keyed_by_name(df: DataFrame, columns: dict[str, str], forms: Iterable[str]) -> DataFrame:
+
+def keyed_by_name(df: DataFrame, columns: dict[str, str], forms: Iterable[str], about: DataFrame | None = None) -> DataFrame:
     """``df`` with the clean key of each name column (``columns``: name column to key column).
 
-    Distinct names are cleaned, not rows.
+    Distinct names are cleaned, not rows.  ``about`` has further columns for keys, under the same column name.  A name with
+    more than HEAVY rows has them dealt over several tasks by the first column that isn't a name, and is repeated in each.
     """
+    first = next(F.col(f"`{c}`") for c in df.columns if c not in columns)
     for name, key in columns.items():
-        keys = materialize(df.select(name).distinct().withColumn(key, clean_name(F.col(name), forms)))
-        df = df.join(keys.where(F.col(key).isNotNull()), name, "left")
+        keys = materialize(df.groupBy(name).agg(F.ceil(F.count("*") / HEAVY).alias("cells of name"))
+                           .withColumn(key, clean_name(F.col(name), forms))).where(F.col(key).isNotNull())
+        # At most one name for every HEAVY rows, so this goes to every task.
+        heavy = F.broadcast(keys.where("`cells of name` > 1").select(name, "cells of name"))
+        known = keys if about is None else keys.join(about, key, "left")
+        known = known.withColumn("cell of name", F.explode(F.expr("sequence(0L, `cells of name` - 1)"))).drop("cells of name")
+        dealt = F.pmod(F.xxhash64(first), F.coalesce("cells of name", F.lit(1)))
+        df = (df.join(heavy, name, "left").withColumn("cell of name", dealt).drop("cells of name")
+              .join(known, [name, "cell of name"], "left").drop("cell of name"))
     return df
 
 

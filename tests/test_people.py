@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import brute_force as ref
 import pytest
 from compare import data_dir, duckdb_rows
+from pyspark.sql import functions as F
 from test_deals import SCALES, keys, usable
 
+from patlink.operators import ownership
 from patlink.operators.ownership import company_years
 from patlink.operators.people import inventors_after, names_by_inventors
 from patlink.plans import deal_jobs, registry_jobs
@@ -126,3 +128,21 @@ def test_company_sums_reach_over_years_without_a_listing(spark):
                           frame([(2000, 2005)], "first int, last int"))
     assert {tuple(r)[1:] for r in found.collect()} == {(1999, None, None, None, None, None), (2001, 0, 1, 0, 1, None),
                                                        (2004, 2, 2, 1, 1, 7.0), (2009, None, None, None, None, None)}
+
+
+def test_rows_of_a_frequent_name_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(ownership, "HEAVY", 50)
+    rows = spark.createDataFrame([("Big Corp", i % 500) for i in range(1000)] + [("Small Inc", 1), ("Inc", 2), (None, 3)],
+                                 "name string, i int")
+    about = spark.createDataFrame([("BIG", True)], "key string, known boolean")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # a plan that isn't changed while it runs
+    try:
+        keyed = ownership.keyed_by_name(rows, {"name": "key"}, ["CORP", "INC"], about).withColumn("task", F.spark_partition_id())
+        found = [tuple(r) for r in keyed.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert keyed.columns == ["name", "i", "key", "known", "task"]
+    assert Counter(r[:4] for r in found) == Counter(
+        [("Big Corp", i % 500, "BIG", True) for i in range(1000)] + [("Small Inc", 1, "SMALL", None), ("Inc", 2, "INC", None), (None, 3, None, None)])
+    assert len({r[4] for r in found if r[0] == "Big Corp"}) > 1
