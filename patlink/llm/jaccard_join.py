@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from patlink.llm.batches import forget_others, mix, text_frame, window_hashes
 from patlink.llm.repeated_windows import joined, pack, unpack
-from patlink.operators.components import connected_components
+from patlink.operators.components import merge_components
 from patlink.session import materialize, new_run_dir
 
 WORDS, PERCENT = 5, 75      # words of a shingle, and the least likeness in per cent
@@ -382,35 +382,32 @@ def across(members: DataFrame, percent: int, matches: int = 0) -> DataFrame:
 
 
 def linked_to_leaders(lists: DataFrame, percent: int, leaders: int,
-                      confirm: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Pairs (a < b) that were compared, those of them that are links, and the components (node, component) that these form.
+                      confirm: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a < b) that were compared, and the components (node, component) that the links among them form.
 
     ``lists``: key, node and ``n``, the size of its set.  In each of ``leaders`` rounds every list
     that still holds several components has another leader, and a node is compared with one leader only, the first of
     all its lists' that may be alike enough.  So a round never has more pairs than nodes, however many lists a large
     group shares.
     """
-    spark = lists.sparkSession
-    asked = linked = spark.createDataFrame([], "a long, b long")
+    asked = lists.sparkSession.createDataFrame([], "a long, b long")
     labels = lists.select("node").distinct().withColumn("component", F.col("node"))
-    left = lists.withColumn("component", F.col("node"))
+    placed = lists.withColumn("component", F.col("node"))
     for turn in range(leaders):
-        first = left.groupBy("key").agg(F.min(F.struct(
-            F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "component", "n")).alias("leader"))
-        pairs = materialize(left.join(first, "key")
+        first = placed.groupBy("key").agg(
+            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "component", "n")).alias("leader"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        pairs = materialize(placed.join(first, "key")
                             .where((F.col("component") != F.col("leader.component"))
                                    & F.expr(f"100 * least(n, leader.n) >= {percent} * greatest(n, leader.n)"))
                             .groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("leader"))
                             .select(F.col("leader.node").alias("a"), "b"))
-        if not pairs.limit(1).count():
+        if pairs.isEmpty():
             break
         asked = asked.unionByName(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        linked = linked.unionByName(materialize(confirm(pairs)))
-        labels = connected_components(lists.select("node"), linked)
+        labels = merge_components(labels, confirm(pairs))
         placed = lists.join(labels, "node")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = placed.join(mixed.select("key"), "key")
-    return asked, linked, labels
+    return asked, labels
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, parts: int | None = None,
@@ -437,8 +434,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
               .select("class", F.col("row.doc_id").alias("doc_id"), F.col("row.version").alias("version")))
     texts = texts_of(rows, wanted)
     profiles = profiles_of(texts, words)
-    nodes = lists.select(F.col("class").alias("node"))
-    asked, linked, labels = linked_to_leaders(
+    asked, labels = linked_to_leaders(
         lists.select(F.col("shingle").alias("key"), F.col("class").alias("node"), "n"), percent, LEADERS,
         lambda pairs: confirmed(pairs, texts, profiles, words, percent))
 
@@ -454,10 +450,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                      .select("key", "size", F.col("class").alias("node"), "component", "n", "rest", "profile",
                              F.array().cast("array<int>").alias("marks"), F.lit(0).cast("long").alias("posted")))
     more = materialize(across(mixed_members, percent).join(asked, ["a", "b"], "left_anti"))
-    if more.limit(1).count():
-        more = materialize(confirmed(more, texts, None, words, percent))
-        if more.limit(1).count():
-            labels = connected_components(nodes, linked.unionByName(more))
+    if not more.isEmpty():
+        labels = merge_components(labels, confirmed(more, texts, None, words, percent))
 
     groups = (members.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
               .join(labels.withColumnRenamed("node", "class"), "class", "left")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patlink.llm.batches import forget_others, text_frame
 from patlink.llm.jaccard_join import NO_KEY, across, confirmed, linked_to_leaders, profile, shingles, stored, texts_of
-from patlink.operators.components import connected_components
+from patlink.operators.components import merge_components
 from patlink.session import materialize
 
 WORDS, PERCENT = 4, 80
@@ -99,7 +99,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
         agreeing = materialize(pairs.join(first, "a").join(second, "b").where(equal >= matches).select("a", "b"))
         return confirmed(agreeing, texts, profiles, words, percent)
 
-    asked, linked, labels = linked_to_leaders(lists, percent, LEADERS, confirm)
+    asked, labels = linked_to_leaders(lists, percent, LEADERS, confirm)
 
     placed = lists.drop("n").join(labels, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -108,10 +108,8 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, mat
     members = (placed.join(own, "node").join(classes, "node")
                .select("key", "size", "node", "component", "n", F.col("n").alias("rest"), "profile", "marks", "posted"))
     more = materialize(across(members, percent, matches).join(asked, ["a", "b"], "left_anti"))
-    if more.limit(1).count():
-        more = materialize(confirmed(more, texts, None, words, percent))
-        if more.limit(1).count():
-            labels = connected_components(lists.select("node"), linked.unionByName(more))
+    if not more.isEmpty():
+        labels = merge_components(labels, confirmed(more, texts, None, words, percent))
 
     groups = (classes.select("name", "node", "row.doc_id").join(labels, "node", "left")
               .select("name", "doc_id", F.coalesce("component", "node").alias("component")))

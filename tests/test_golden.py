@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from patlink.functions.names import clean_name, pair_id, typed_year
 from patlink.operators import identifiers as ids
-from patlink.operators import matching, sampling
+from patlink.operators import components, matching, sampling
 from patlink.operators.components import connected_components
 from patlink.operators.ordering import with_position
-from patlink.session import new_run_dir
+from patlink.session import materialize, new_run_dir
 from patlink.sources.ingest import read_acquirors, store_by_year, stored_year_counts
 from patlink.sources.sinks import publish_snapshot, read_latest_snapshot
 
@@ -252,3 +252,12 @@ def test_components_of_made_up_graphs(spark):
     nodes = spark.createDataFrame([(n,) for n in lowest], "node long")
     got = connected_components(nodes, spark.createDataFrame(edges, "a long, b long"))
     assert {r.node: r.component for r in got.collect()} == lowest
+
+
+def test_a_star_becomes_one_component_in_one_round(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(components, "materialize", lambda df: made.append(df) or materialize(df))
+    edges = spark.createDataFrame([(50, i) for i in range(100) if i != 50], "a long, b long")
+    got = connected_components(spark.range(101).withColumnRenamed("id", "node"), edges)
+    assert {tuple(r) for r in got.collect()} == {(i, 0) for i in range(100)} | {(100, 100)}
+    assert len(made) <= 5  # the arcs, one round's moves, labels and arcs, and the result
